@@ -11,9 +11,14 @@ checkpoint folder (see ``aeroload.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aeroload.plans import reports
+from aeroload.functions import day_in_zone, parse_coordinate, parse_date, title_case, transliterate, utc_day
+from aeroload.operators import batching, coverage, integrity, joins, pages, rows, stats
+from aeroload.operators.rows import distinct_rows
+from aeroload.plans import loads, reports, warehouse
 from aeroload.plans.warehouse import build_warehouse
+from aeroload.session import shared_root
 from aeroload.sources.files import read_raw
 
 
@@ -51,3 +56,218 @@ def daily_band_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def worst_level_per_location_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Worst band per day and station name."""
     return reports.worst_level_per_location_day(_warehouse(spark, source_dir))
+
+
+# Text and parsing ------------------------------------------------------------
+
+def transliterate_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station names in Serbian Latin script."""
+    st = read_raw(spark, source_dir).locations
+    return st.select("id", "name", transliterate("name").alias("latin"))
+
+
+def title_case_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transliterated station names, title-cased with words split at spaces only."""
+    st = read_raw(spark, source_dir).locations
+    latin = st.select("id", transliterate("name").alias("latin"))
+    return latin.select("id", "latin", title_case("latin").alias("titled"))
+
+
+def parse_report_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report date text parsed into calendar dates; unreadable text gives NULL."""
+    rp = read_raw(spark, source_dir).reports
+    return rp.select("id", F.col("date").alias("date_text"), parse_date("date").alias("date"))
+
+
+def parse_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station coordinate text parsed into DECIMAL(9,6)."""
+    st = read_raw(spark, source_dir).locations
+    return st.select("id", F.col("longitude").alias("longitude_text"), F.col("latitude").alias("latitude_text"),
+                     parse_coordinate("longitude").alias("longitude"), parse_coordinate("latitude").alias("latitude"))
+
+
+def instant_to_day(spark: SparkSession, source_dir: str, zone: str = "UTC") -> DataFrame:
+    """Page fetch instants as the UTC day and the day on the wall clock of ``zone``."""
+    pg = read_raw(spark, source_dir).pages
+    return pg.select("request_url", "fetched_at", utc_day("fetched_at").alias("utc_day"),
+                     day_in_zone("fetched_at", zone).alias("local_day"))
+
+
+# Raw-row operations ------------------------------------------------------------
+
+def distinct_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw readings without rows that repeat another in every column."""
+    return distinct_rows(read_raw(spark, source_dir).readings)
+
+
+def join_header_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw reading paired with every report row of its pollen id, without de-duplication."""
+    raw = read_raw(spark, source_dir)
+    return joins.join_header_detail(raw.readings, raw.reports,
+                                    header_columns=("location", "date", "concentrations"))
+
+
+def union_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report headers from the stored extract and from landed pages, duplicates kept, source tagged."""
+    raw = read_raw(spark, source_dir)
+    records, _ = pages.parse_page_bodies(raw.pages)
+    return rows.union_batches(raw.reports, pages.report_records(records), source_column="source",
+                              sources=("table", "pages"))
+
+
+# Integrity and data quality ------------------------------------------------------
+
+def join_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings in and rows out of the header-detail join, with orphans and fan-outs."""
+    raw = read_raw(spark, source_dir)
+    return warehouse.reconcile(raw.reports, raw.readings)
+
+
+def reading_list_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading ids listed by a report but not found, or found but not listed."""
+    raw = read_raw(spark, source_dir)
+    return integrity.reading_list_mismatch(raw.reports, raw.readings)
+
+
+def empty_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports no reading points to."""
+    raw = read_raw(spark, source_dir)
+    return integrity.empty_reports(raw.reports, raw.readings)
+
+
+def duplicate_station_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station-days held by two or more report ids."""
+    rp = read_raw(spark, source_dir).reports
+    return integrity.duplicate_station_days(rp.withColumn("date", parse_date("date")))
+
+
+def threshold_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Threshold rows that are incomplete, not increasing, or name no allergen."""
+    raw = read_raw(spark, source_dir)
+    return integrity.threshold_sanity(raw.thresholds, raw.allergens)
+
+
+def quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw readings that break keys or types, one row per reading and reason."""
+    raw = read_raw(spark, source_dir)
+    return integrity.quarantine_readings(raw.readings, raw.reports, raw.allergens)
+
+
+def station_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded station names held by several station ids."""
+    return integrity.station_name_collisions(_warehouse(spark, source_dir).locations)
+
+
+def missing_threshold_allergens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measured allergens without a threshold row."""
+    wh = _warehouse(spark, source_dir)
+    return integrity.missing_threshold_allergens(wh.measurements, wh.allergens, wh.allergen_thresholds)
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or NULL primary keys of the loaded warehouse tables."""
+    return integrity.primary_key_violations(_warehouse(spark, source_dir).tables())
+
+
+def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child values of the loaded warehouse with no parent row."""
+    return integrity.foreign_key_violations(_warehouse(spark, source_dir).tables())
+
+
+def conform_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values that do not fit the warehouse's declared columns."""
+    return integrity.conform_violations(warehouse.checked_rows(read_raw(spark, source_dir)))
+
+
+def report_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station, runs of days without a report between its first and last reported day."""
+    rp = read_raw(spark, source_dir).reports
+    return coverage.report_gaps(rp.select("location", parse_date("date").alias("date")))
+
+
+# Request planning ---------------------------------------------------------------
+
+API_ROOT = "https://pollen-api.example.test/api/v1"
+REPORTS_URL = f"{API_ROOT}/pollens/"
+READINGS_URL = f"{API_ROOT}/concentrations/"
+
+
+def _date_bounds(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    rp = read_raw(spark, source_dir).reports
+    bounds = rp.agg(F.min(parse_date("date")).alias("start"), F.max(parse_date("date")).alias("end"))
+    if start is not None:
+        bounds = bounds.withColumn("start", F.lit(start).cast("date"))
+    if end is not None:
+        bounds = bounds.withColumn("end", F.lit(end).cast("date"))
+    return bounds
+
+
+def date_windows(spark: SparkSession, source_dir: str, start=None, end=None, days: int = 14) -> DataFrame:
+    """14-day request windows that exactly cover the span of report dates (or ``start``..``end``)."""
+    return batching.date_windows(_date_bounds(spark, source_dir, start, end), days=days)
+
+
+def key_batches(spark: SparkSession, source_dir: str, size: int = 20) -> DataFrame:
+    """The distinct report ids cut into request batches of at most ``size``."""
+    rp = read_raw(spark, source_dir).reports
+    return batching.key_batches(rp, "id", size, buckets=_buckets(spark))
+
+
+def request_urls(spark: SparkSession, source_dir: str, reports_url: str = REPORTS_URL,
+                 readings_url: str = READINGS_URL) -> DataFrame:
+    """Request URLs of the report windows and the reading batches."""
+    windows = date_windows(spark, source_dir)
+    batches = key_batches(spark, source_dir)
+    return batching.window_urls(windows, reports_url).unionByName(batching.batch_urls(batches, readings_url))
+
+
+def _buckets(spark: SparkSession) -> int:
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+# Statistics ------------------------------------------------------------------------
+
+def approx_distinct_report_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated number of distinct report ids the readings point to."""
+    return stats.approx_distinct(read_raw(spark, source_dir).readings, "pollen")
+
+
+def approx_concentration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile concentration per allergen."""
+    m = _warehouse(spark, source_dir).measurements
+    return stats.approx_quantiles(m, "allergen_id", "concentration").select(
+        "allergen_id", "rows", *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])
+
+
+# Pages ---------------------------------------------------------------------------------
+
+def parse_page_bodies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed report and reading records of the landed pages (bad pages set aside)."""
+    records, _ = pages.parse_page_bodies(read_raw(spark, source_dir).pages)
+    return records
+
+
+def latest_page_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest landed fetch of every requested page."""
+    return pages.latest_page_fetch(read_raw(spark, source_dir).pages)
+
+
+def page_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each request's chain of ``next`` links: pages, records, completeness and cycles."""
+    shared_root(spark)
+    return pages.page_chains(read_raw(spark, source_dir).pages)
+
+
+def changed_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings whose latest fetched value differs from the stored extract."""
+    raw = read_raw(spark, source_dir)
+    records, _ = pages.parse_page_bodies(raw.pages)
+    incoming = records.where(F.col("endpoint") == "concentrations").select("id", "value", "fetched_at")
+    return pages.changed_readings(incoming, distinct_rows(raw.readings))
+
+
+# Previews ------------------------------------------------------------------------------
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 20 transformed station rows, for a person to inspect."""
+    return loads.preview(read_raw(spark, source_dir).locations, loads.LOCATIONS_LOAD, 20)
