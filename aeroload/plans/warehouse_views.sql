@@ -23,6 +23,12 @@ tl_taxa AS (
            'ABVGDĐEŽZIJKLMNOPRSTĆUFHCČŠabvgdđežzijklmnoprstćufhcčš') AS latin
   FROM pollen_taxa
 ),
+allergens_all AS (
+  SELECT id,
+         array_to_string([upper(w[1]) || lower(w[2:]) for w in string_split(name, ' ')], ' ') AS name,
+         array_to_string([upper(w[1]) || lower(w[2:]) for w in string_split(latin, ' ')], ' ') AS localized_name
+  FROM tl_taxa
+),
 allergens AS (
   SELECT DISTINCT CAST(id AS INTEGER) AS id,
          array_to_string([upper(w[1]) || lower(w[2:]) for w in string_split(name, ' ')], ' ') AS name,
