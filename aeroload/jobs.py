@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from aeroload.functions import day_in_zone, parse_coordinate, parse_date, title_case, transliterate, utc_day
 from aeroload.operators import batching, coverage, integrity, joins, pages, rows, stats
 from aeroload.operators.rows import distinct_rows
-from aeroload.plans import loads, reports, warehouse
+from aeroload import schemas as S
+from aeroload.plans import daily, incremental, loads, reports, warehouse
 from aeroload.plans.warehouse import build_warehouse
-from aeroload.session import shared_root
-from aeroload.sources.files import read_raw
+from aeroload.session import scratch_dir, shared_root
+from aeroload.sources.files import land_json, read_json, read_raw
+from aeroload.sources.store import WarehouseStore
 
 
 def _warehouse(spark: SparkSession, source_dir: str):
@@ -271,3 +273,99 @@ def changed_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first 20 transformed station rows, for a person to inspect."""
     return loads.preview(read_raw(spark, source_dir).locations, loads.LOCATIONS_LOAD, 20)
+
+
+# Loads into a fresh warehouse store ------------------------------------------------
+
+def _fresh_store(spark: SparkSession, name: str) -> WarehouseStore:
+    return WarehouseStore(spark, scratch_dir(spark, name))
+
+
+def _load_into_empty(spark: SparkSession, source_dir: str, table: str, raw_field: str) -> DataFrame:
+    raw = read_raw(spark, source_dir)
+    store = _fresh_store(spark, f"load-{table}")
+    return warehouse.load_table(table, getattr(raw, raw_field), store, "initial")
+
+
+def load_allergen_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load allergen groups into an empty table; returns the rows added."""
+    return _load_into_empty(spark, source_dir, "allergen_types", "allergen_types")
+
+
+def load_allergens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load allergens into an empty table; returns the rows added."""
+    return _load_into_empty(spark, source_dir, "allergens", "allergens")
+
+
+def load_thresholds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the thresholds table with the seed rows; returns the table after the load."""
+    return _load_into_empty(spark, source_dir, "allergen_thresholds", "thresholds")
+
+
+def load_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load stations into an empty table; returns the rows added."""
+    return _load_into_empty(spark, source_dir, "locations", "locations")
+
+
+def assemble_measurements(spark: SparkSession, source_dir: str, proceed: bool = True) -> DataFrame:
+    """Join reports to readings, reconcile and stage; returns the staged rows.
+
+    The raw extracts are known to hold orphan and fanned-out readings, so the
+    job proceeds past them by default; the counts are written beside the staging.
+    """
+    raw = read_raw(spark, source_dir)
+    staged, _ = warehouse.assemble_measurements(raw.reports, raw.readings, scratch_dir(spark, "staged"), proceed)
+    return staged
+
+
+def load_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the assembled readings and load them into an empty measurements table."""
+    raw = read_raw(spark, source_dir)
+    store = _fresh_store(spark, "load-measurements")
+    staged, _ = warehouse.assemble_measurements(raw.reports, raw.readings, f"{store.root}/_staged", proceed=True)
+    return warehouse.load_table("measurements", staged, store, "initial")
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the five warehouse tables from the raw extracts into a new store; rows per table."""
+    store = _fresh_store(spark, "warehouse")
+    return warehouse.refresh_warehouse(read_raw(spark, source_dir), store, "initial", f"{store.root}/_staged")
+
+
+def transform_and_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The generic load, configured by options, loading stations into a named table."""
+    spec = loads.LoadSpec.from_options(
+        "locations", types={"id": "int"}, parsers={"longitude": "coordinate", "latitude": "coordinate"},
+        transliterate=["name"], title_case=["name"], mode="insert_new")
+    store = _fresh_store(spark, "transform-and-load")
+    return loads.transform_and_load(read_raw(spark, source_dir).locations, spec, store, "initial")
+
+
+def land_records_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the report records as JSON Lines and read the landing back with its schema."""
+    path = scratch_dir(spark, "landing-reports")
+    land_json(read_raw(spark, source_dir).reports, path)
+    return read_json(spark, path, S.RAW_REPORTS)
+
+
+def partition_measurements_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the measurements partitioned by date and read the table back."""
+    path = scratch_dir(spark, "measurements-by-day")
+    daily.write_by_day(_warehouse(spark, source_dir).measurements, path)
+    return daily.read_by_day(spark, path)
+
+
+def incremental_page_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a new warehouse, then insert the landed run's measurements with unstored ids."""
+    raw = read_raw(spark, source_dir)
+    store = _fresh_store(spark, "warehouse")
+    warehouse.refresh_warehouse(raw, store, "initial", f"{store.root}/_staged")
+    return incremental.incremental_page_load(raw.pages, store, "pages", f"{store.root}/_staged_pages")
+
+
+def upsert_revised_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a new warehouse, then merge the landed run: new ids inserted, stored ids revised."""
+    raw = read_raw(spark, source_dir)
+    store = _fresh_store(spark, "warehouse")
+    warehouse.refresh_warehouse(raw, store, "initial", f"{store.root}/_staged")
+    return incremental.upsert_revised_readings(raw.pages, store, "pages")

@@ -49,6 +49,23 @@ class LoadSpec:
     def schema(self) -> T.StructType:
         return S.WAREHOUSE[self.table]
 
+    @classmethod
+    def from_options(cls, table: str, rename=None, types=None, parsers=None, transliterate=(), title_case=(),
+                     drop=(), mode: str = "insert_new", keys=("id",)) -> LoadSpec:
+        """A specification from plain options, as a scheduler passes them.
+
+        ``parsers`` names a parser per column: ``date`` or ``coordinate``. Integer
+        columns of the table's declared schema are range-checked.
+        """
+        named = {"date": parse_date, "coordinate": parse_coordinate}
+        if mode not in ("append", "insert_new", "overwrite"):
+            raise ValueError(f"unknown load mode {mode!r}")
+        return cls(table=table, rename=dict(rename or {}), types=dict(types or {}),
+                   parsers={c: named[p] for c, p in (parsers or {}).items()},
+                   transliterate=tuple(transliterate), title_case=tuple(title_case), drop=tuple(drop),
+                   mode=mode, keys=tuple(keys),
+                   int_checked=tuple(c for c in S.INT_COLUMNS[table] if (table, c) != ("measurements", "id")))
+
 
 ALLERGEN_TYPES_LOAD = LoadSpec(
     table="allergen_types",

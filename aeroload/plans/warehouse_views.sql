@@ -100,3 +100,34 @@ banded AS (
   LEFT JOIN allergen_thresholds t ON m.allergen_id = t.allergen_id
   WHERE m.date IS NOT NULL
 ),
+page_good AS (
+  SELECT endpoint, fetched_at, body FROM api_pages
+  WHERE json_valid(body) AND json_type(body, '$.results') = 'ARRAY'
+),
+page_recs AS (SELECT endpoint, fetched_at, unnest(json_extract(body, '$.results[*]')) AS rec FROM page_good),
+page_fields AS (
+  SELECT endpoint, fetched_at, rec,
+    CASE WHEN regexp_full_match(trim(json_extract_string(rec, '$.id')), '-?[0-9]+') THEN TRY_CAST(trim(json_extract_string(rec, '$.id')) AS BIGINT) END AS id,
+    CASE WHEN regexp_full_match(trim(json_extract_string(rec, '$.location')), '-?[0-9]+') THEN TRY_CAST(trim(json_extract_string(rec, '$.location')) AS BIGINT) END AS location,
+    json_extract_string(rec, '$.date') AS date,
+    list_transform(json_extract(rec, '$.concentrations[*]'), lambda x: CASE WHEN regexp_full_match(trim(json_extract_string(x, '$')), '-?[0-9]+') THEN TRY_CAST(trim(json_extract_string(x, '$')) AS BIGINT) END) AS concentrations,
+    CASE WHEN regexp_full_match(trim(json_extract_string(rec, '$.pollen')), '-?[0-9]+') THEN TRY_CAST(trim(json_extract_string(rec, '$.pollen')) AS BIGINT) END AS pollen,
+    CASE WHEN regexp_full_match(trim(json_extract_string(rec, '$.allergen')), '-?[0-9]+') THEN TRY_CAST(trim(json_extract_string(rec, '$.allergen')) AS BIGINT) END AS allergen,
+    CASE WHEN regexp_full_match(trim(json_extract_string(rec, '$.value')), '-?[0-9]+') THEN TRY_CAST(trim(json_extract_string(rec, '$.value')) AS BIGINT) END AS value
+  FROM page_recs
+),
+page_reports AS (SELECT DISTINCT id, location, date, concentrations FROM page_fields WHERE endpoint = 'pollens'),
+page_readings AS (SELECT id, pollen, allergen, value, fetched_at FROM page_fields WHERE endpoint = 'concentrations'),
+page_rows AS (
+  SELECT r.id, r.fetched_at,
+         CASE WHEN regexp_matches(trim(p.date), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?$')
+              THEN TRY_CAST(regexp_extract(trim(p.date), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 1) || '-' ||
+                            lpad(regexp_extract(trim(p.date), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 2), 2, '0') || '-' ||
+                            lpad(regexp_extract(trim(p.date), '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', 3), 2, '0') AS DATE) END AS date,
+         CAST(r.value AS INTEGER) AS concentration, CAST(p.location AS INTEGER) AS location_id,
+         CAST(r.allergen AS INTEGER) AS allergen_id
+  FROM (SELECT DISTINCT * FROM page_readings) r JOIN page_reports p ON r.pollen = p.id
+  WHERE (r.value IS NULL OR r.value BETWEEN -2147483648 AND 2147483647)
+    AND (p.location IS NULL OR p.location BETWEEN -2147483648 AND 2147483647)
+    AND (r.allergen IS NULL OR r.allergen BETWEEN -2147483648 AND 2147483647)
+),
