@@ -1,0 +1,2 @@
+-- The measurements table after a stopped and restarted load: one clean load's rows.
+WITH /*warehouse*/ x AS (SELECT 1) SELECT * FROM measurements

@@ -21,15 +21,19 @@ def _find(name: str) -> Path:
     return hits[0]
 
 
-def reference_sql(name: str) -> str:
-    """The SQL text of one job, with the warehouse definitions expanded."""
-    text = _find(name).read_text()
+def with_warehouse_views(text: str) -> str:
+    """Expand the warehouse marker of a SQL text into the warehouse view definitions."""
     if MARKER in text:
         views = (PACKAGE / "plans" / "warehouse_views.sql").read_text().strip().rstrip(",")
         text = text.replace(MARKER, views + ",")
     return text
 
 
+def reference_sql(name: str) -> str:
+    """The SQL text of one job, with the warehouse definitions expanded."""
+    return with_warehouse_views(_find(name).read_text())
+
+
 def available() -> list[str]:
     """Names of all jobs that have reference SQL."""
     return sorted(p.stem for p in PACKAGE.rglob("*.sql") if p.stem != "warehouse_views")
