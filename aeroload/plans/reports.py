@@ -1,15 +1,16 @@
 """Reports over the warehouse: the daily table and map panels, banding and their summaries.
 
-The map panel's worst level per station name is an aggregate per name joined
-back to the rows rather than a window, so a name holding a third of a day's rows
-is merged map-side instead of sorted in one task.
+The map panel's worst level per station name is a window over one day's rows,
+which the number of stations bounds; the all-days summaries aggregate with
+partial (map-side) merging instead, so a busy station never gathers its whole
+history in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroload.functions import load_label, load_level, strength_label
@@ -53,9 +54,8 @@ def location_loads(wh: Warehouse, day=DEFAULT_DAY) -> DataFrame:
     Names compare exactly; NULL names form one group.
     """
     rows = banded_rows(wh, day)
-    worst = _worst_per_name(rows, ["location_name"]).select(F.col("location_name").alias("_name"), "max_load")
-    joined = rows.join(worst, rows["location_name"].eqNullSafe(worst["_name"]), "inner")
-    return joined.select(
+    worst = F.max("load_int").over(Window.partitionBy("location_name"))
+    return rows.withColumn("max_load", worst).select(
         "longitude", "latitude",
         F.col("concentration").alias("Concentration"),
         F.col("allergen_name").alias("name"),

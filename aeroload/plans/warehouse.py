@@ -89,13 +89,19 @@ def measurement_rows(staged: DataFrame) -> DataFrame:
 
 
 def build_warehouse(raw: RawTables) -> Warehouse:
-    """The tables a refresh into an empty warehouse produces, as lazy DataFrames."""
+    """The tables a refresh into an empty warehouse produces, as lazy DataFrames.
+
+    Measurement rows are de-duplicated once, after the per-row transform: that
+    gives the same set as de-duplicating both inputs before the join, and lets a
+    date filter on the reports shrink the readings before any shuffle.
+    """
+    facts = join_header_detail(raw.readings, raw.reports).select(*STAGED_COLUMNS)
     return Warehouse(
         allergen_types=rows_to_load(raw.allergen_types, SPECS["allergen_types"]),
         allergens=rows_to_load(raw.allergens, SPECS["allergens"]),
         allergen_thresholds=rows_to_load(raw.thresholds, SPECS["allergen_thresholds"]),
         locations=rows_to_load(raw.locations, SPECS["locations"]),
-        measurements=rows_to_load(assemble(raw.reports, raw.readings), SPECS["measurements"]),
+        measurements=rows_to_load(facts, SPECS["measurements"]),
     )
 
 
