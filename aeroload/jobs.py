@@ -22,6 +22,8 @@ from aeroload.plans.warehouse import build_warehouse
 from aeroload.session import scratch_dir, shared_root
 from aeroload.sources.files import land_json, read_json, read_raw
 from aeroload.sources.store import WarehouseStore
+from aeroload.streaming import late_reports as late
+from aeroload.streaming.ingest import PageIngest, page_stream, start_ingest
 
 
 def _warehouse(spark: SparkSession, source_dir: str):
@@ -369,3 +371,38 @@ def upsert_revised_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark, "warehouse")
     warehouse.refresh_warehouse(raw, store, "initial", f"{store.root}/_staged")
     return incremental.upsert_revised_readings(raw.pages, store, "pages")
+
+
+# Streams over the landed pages ------------------------------------------------------
+
+PAGES_GLOB = "api_pages*.parquet"
+
+
+def _ingest(spark: SparkSession, source_dir: str, track_worst_levels: bool):
+    raw = read_raw(spark, source_dir)
+    root = scratch_dir(spark, "page-stream")
+    store = WarehouseStore(spark, f"{root}/warehouse")
+    warehouse.refresh_warehouse(raw, store, "initial", f"{root}/staged")
+    ingest = PageIngest(store, f"{root}/state", track_worst_levels)
+    query = start_ingest(ingest, page_stream(spark, source_dir, PAGES_GLOB), f"{root}/checkpoint")
+    query.awaitTermination()
+    return ingest
+
+
+def stream_page_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landed pages into a refreshed warehouse; returns the rows inserted over the stream."""
+    return _ingest(spark, source_dir, False).inserted()
+
+
+def stream_daily_worst_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Worst band per day and station name, kept current while the landed pages stream in."""
+    return _ingest(spark, source_dir, True).daily_worst_levels()
+
+
+def stream_late_reports(spark: SparkSession, source_dir: str, max_days: int = 7) -> DataFrame:
+    """Reports whose first arrival in the page stream is more than ``max_days`` after the day measured."""
+    root = scratch_dir(spark, "late-reports")
+    query = late.start_first_arrivals(page_stream(spark, source_dir, PAGES_GLOB), f"{root}/first",
+                                      f"{root}/checkpoint")
+    query.awaitTermination()
+    return late.late_reports(spark, f"{root}/first", max_days)
