@@ -406,3 +406,12 @@ def stream_late_reports(spark: SparkSession, source_dir: str, max_days: int = 7)
                                       f"{root}/checkpoint")
     query.awaitTermination()
     return late.late_reports(spark, f"{root}/first", max_days)
+
+
+# Response bodies ----------------------------------------------------------------------
+
+def wrap_single_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each landed page body, a lone JSON object, read as a one-row dataset of its envelope."""
+    bodies = read_raw(spark, source_dir).pages.select("request_url", "body")
+    return pages.wrap_single_record(bodies, "next string, results array<string>, detail string") \
+        .select("request_url", "next", F.size("results").alias("results"), "detail")

@@ -151,3 +151,15 @@ def changed_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     joined = latest.join(stored_values, "id", "inner")
     return joined.where(~F.col("stored_value").eqNullSafe(F.col("value"))).select(
         "id", "stored_value", F.col("value").alias("new_value"), "fetched_at")
+
+
+def wrap_single_record(bodies: DataFrame, schema, body: str = "body") -> DataFrame:
+    """Read each body that is a lone JSON object as a one-row dataset with ``schema``.
+
+    The other columns of ``bodies`` are kept; a body that is not an object gives
+    no row.
+    """
+    keep = [c for c in bodies.columns if c != body]
+    is_object = F.ltrim(F.col(body)).startswith("{")
+    one = F.when(is_object, F.array(F.from_json(F.col(body), schema))).otherwise(F.array())
+    return bodies.select(*keep, F.inline(one))

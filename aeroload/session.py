@@ -59,3 +59,33 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/aeroload/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable by the session's Python workers.
+
+    The package folder is zipped on the driver and distributed with
+    ``addPyFile``, once per application; needed where executors run Python
+    code of the package (the REST fetch) and the package was not shipped with
+    ``--py-files``.
+    """
+    import os
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir)
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), f"{name}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for file in files:
+                if file.endswith(".py") or file.endswith(".sql"):
+                    full = os.path.join(folder, file)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
