@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +70,9 @@ def assemble_measurements(reports: DataFrame, readings: DataFrame, staging_path:
     and returned. Orphan or fanned-out readings raise ``ReconciliationError``
     unless ``proceed`` is set, in which case the rows are staged all the same.
     """
-    counts_df = reconcile(reports, readings)
-    counts = counts_df.first().asDict()
-    counts_df.coalesce(1).write.mode("overwrite").json(f"{staging_path}_reconciliation")
+    spark = reports.sparkSession
+    counts = reconcile(reports, readings).first().asDict()
+    spark.createDataFrame([counts]).coalesce(1).write.mode("overwrite").json(f"{staging_path}_reconciliation")
     if not counts["passed"]:
         message = (f"header-detail join: {counts['orphans']} orphan and {counts['fanned_out']} "
                    f"fanned-out readings ({counts['readings_in']} in, {counts['rows_out']} out)")
@@ -80,7 +81,7 @@ def assemble_measurements(reports: DataFrame, readings: DataFrame, staging_path:
         log.warning("%s; proceeding", message)
     assemble(reports, readings).write.mode("overwrite").parquet(staging_path)
     staged_schema = "id bigint, location bigint, date string, allergen bigint, value bigint"
-    return reports.sparkSession.read.schema(staged_schema).parquet(staging_path), counts
+    return spark.read.schema(staged_schema).parquet(staging_path), counts
 
 
 def measurement_rows(staged: DataFrame) -> DataFrame:
@@ -130,13 +131,26 @@ def checked_rows(raw: RawTables) -> dict[str, DataFrame]:
 
 
 def load_checks(table: str, new_rows: DataFrame, store: WarehouseStore, load_id: str,
-                parents: dict[str, DataFrame]) -> DataFrame:
-    """Key checks of a load before its write: repeated or NULL keys and orphan references, as counts."""
+                parents: dict[str, DataFrame], mode: str) -> DataFrame:
+    """Key checks of a load before its write, as counts, touching only the new rows.
+
+    Repeated or NULL keys are counted within the new rows; in ``append`` mode the
+    new keys already stored are counted too (``insert_new`` excludes them by
+    construction), with a semi join on the key column alone. Orphan references
+    are counted against the parent tables.
+    """
     key = S.PRIMARY_KEYS[table]
-    after = store.read(table, without_load=load_id).unionByName(new_rows)
-    pk = integrity.primary_key_violations({table: after}, {table: key})
-    checks = [pk.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit(table).alias("table_name"), F.lit("primary_key_violations").alias("check_name"), "value")]
+    per_key = new_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    dup = per_key.where(F.col(key).isNull() | (F.col("_n") >= 2)).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("value"))
+    checks = [dup.select(F.lit(table).alias("table_name"), F.lit("rows_with_repeated_or_null_key").alias("check_name"),
+                         "value")]
+    if mode == "append":
+        stored = store.read(table, without_load=load_id).select(F.col(key).alias("_k")).distinct()
+        clash = per_key.join(stored, per_key[key] == stored["_k"], "left_semi").agg(
+            F.count(F.lit(1)).cast("bigint").alias("value"))
+        checks.append(clash.select(F.lit(table).alias("table_name"), F.lit("keys_already_stored").alias("check_name"),
+                                   "value"))
     tables = dict(parents)
     tables[table] = new_rows
     fk = integrity.foreign_key_violations(tables, [f for f in S.FOREIGN_KEYS if f[0] == table])
@@ -151,17 +165,36 @@ def load_checks(table: str, new_rows: DataFrame, store: WarehouseStore, load_id:
 
 def load_table(table: str, raw: DataFrame, store: WarehouseStore, load_id: str,
                check: bool = True) -> DataFrame:
-    """One warehouse load with its key checks recorded first; returns the rows added."""
+    """One warehouse load with its key checks recorded first; returns the rows added.
+
+    The load's rows are computed once and kept (memory, then disk) for the
+    checks and the write.
+    """
     spec = SPECS[table]
-    if check:
-        stored = store.read(table, without_load=load_id) if spec.mode == "insert_new" else None
-        new_rows = rows_to_load(raw, spec, stored)
+    if not check or spec.mode == "overwrite":
+        if check:
+            _record_set_aside(table, raw, store, load_id)
+        return transform_and_load(raw, spec, store, load_id)
+    stored = store.read(table, without_load=load_id) if spec.mode == "insert_new" else None
+    new_rows = rows_to_load(raw, spec, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         parents = {t: store.read(t) for (c, _, t, _) in S.FOREIGN_KEYS if c == table}
-        checks = load_checks(table, new_rows, store, load_id, parents)
-        aside = set_aside_rows(transform(raw, spec), spec).agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit(table).alias("table_name"), F.lit("rows_set_aside").alias("check_name"), "value")
-        store.record_checks(f"{load_id}-{table}", checks.unionByName(aside))
-    return transform_and_load(raw, spec, store, load_id)
+        checks = load_checks(table, new_rows, store, load_id, parents, spec.mode)
+        store.record_checks(f"{load_id}-{table}", checks.unionByName(_set_aside_count(table, raw)))
+        store.write_load(table, new_rows, load_id, spec.cluster_by)
+    finally:
+        new_rows.unpersist()
+    return store.rows_of_load(table, load_id)
+
+
+def _set_aside_count(table: str, raw: DataFrame) -> DataFrame:
+    spec = SPECS[table]
+    return set_aside_rows(transform(raw, spec), spec).agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit(table).alias("table_name"), F.lit("rows_set_aside").alias("check_name"), "value")
+
+
+def _record_set_aside(table: str, raw: DataFrame, store: WarehouseStore, load_id: str) -> None:
+    store.record_checks(f"{load_id}-{table}", _set_aside_count(table, raw))
 
 
 def refresh_warehouse(raw: RawTables, store: WarehouseStore, load_id: str, staging_path: str,
