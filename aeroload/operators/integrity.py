@@ -9,7 +9,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aeroload import schemas as S
 from aeroload.functions import with_default_thresholds
@@ -53,27 +52,29 @@ def primary_key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, s
 def foreign_key_violations(tables: Mapping[str, DataFrame], foreign_keys=S.FOREIGN_KEYS) -> DataFrame:
     """One row per foreign key and child value with no parent row; NULL children pass.
 
-    Children are counted per value first, so the anti join sees one row per value.
+    Each child table is scanned once: its rows are counted per combination of
+    all its foreign-key columns (a partial aggregate), and every key is checked
+    against that small table, so the anti joins see one row per value.
     """
     out = None
+    children: dict[str, list] = {}
     for child, fk, parent, pk in foreign_keys:
-        if child not in tables or parent not in tables:
-            continue
-        counted = tables[child].where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_v")) \
-            .agg(F.count(F.lit(1)).alias("rows"))
-        parents = tables[parent].select(F.col(pk).alias("_p")).distinct()
-        orphans = counted.join(parents, counted["_v"] == parents["_p"], "left_anti") \
-            .select(F.lit(f"{child}.{fk}").alias("fk"), F.col("_v").cast("bigint").alias("key_value"), "rows")
-        out = orphans if out is None else out.unionByName(orphans)
+        if child in tables and parent in tables:
+            children.setdefault(child, []).append((fk, parent, pk))
+    for child, keys in children.items():
+        cols = sorted({fk for fk, _, _ in keys})
+        combos = tables[child].groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+        for fk, parent, pk in keys:
+            counted = combos.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_v")) \
+                .agg(F.sum("_rows").alias("rows"))
+            parents = tables[parent].select(F.col(pk).alias("_p")).distinct()
+            orphans = counted.join(parents, counted["_v"] == parents["_p"], "left_anti").select(
+                F.lit(f"{child}.{fk}").alias("fk"), F.col("_v").cast("bigint").alias("key_value"),
+                F.col("rows").cast("bigint").alias("rows"))
+            out = orphans if out is None else out.unionByName(orphans)
     return out
 
 
-def _violation(df: DataFrame, table: str, id_col: str, column: str, problem: str, condition) -> DataFrame:
-    return df.where(condition).select(
-        F.lit(table).alias("table_name"), F.col(id_col).cast("bigint").alias("id"),
-        F.lit(column).alias("column_name"), F.lit(problem).alias("problem"))
-
-
 def conform_violations(checked: Mapping[str, DataFrame]) -> DataFrame:
     """Values that do not fit the warehouse's declared columns.
 
@@ -81,27 +82,29 @@ def conform_violations(checked: Mapping[str, DataFrame]) -> DataFrame:
     integers under ``<column>`` and, where a column is parsed, the raw text
     under ``<column>_text`` next to the parsed value. Problems: ``too_long``
     (declared length exceeded, counted in characters), ``out_of_range`` (outside
-    32-bit) and ``unparseable`` (non-NULL text that parses to NULL). Each
-    (table, id, column, problem) appears once.
+    32-bit) and ``unparseable`` (non-NULL text that parses to NULL). Each table
+    is scanned once: every row yields the array of its problems, which is
+    exploded; each (table, id, column, problem) appears once.
     """
-    parts = []
+    out = None
     for table, df in checked.items():
-        id_col = S.PRIMARY_KEYS[table]
+        problems = []
         for (t, column), limit in S.MAX_LENGTHS.items():
             if t == table and column in df.columns:
-                parts.append(_violation(df, table, id_col, column, "too_long", F.char_length(column) > limit))
+                problems.append((column, "too_long", F.char_length(column) > limit))
         for column in S.INT_COLUMNS[table]:
             if column in df.columns:
-                parts.append(_violation(df, table, id_col, column, "out_of_range",
-                                        F.col(column).isNotNull() & ~fits_int(column)))
+                problems.append((column, "out_of_range", F.col(column).isNotNull() & ~fits_int(column)))
         for column in df.columns:
             if column.endswith("_text"):
                 parsed = column[: -len("_text")]
-                parts.append(_violation(df, table, id_col, parsed, "unparseable",
-                                        F.col(column).isNotNull() & F.col(parsed).isNull()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+                problems.append((parsed, "unparseable", F.col(column).isNotNull() & F.col(parsed).isNull()))
+        found = F.array_compact(F.array(*[
+            F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem")))
+            for c, p, cond in problems]))
+        part = df.select(F.col(S.PRIMARY_KEYS[table]).cast("bigint").alias("id"), F.explode(found).alias("_v")) \
+            .select(F.lit(table).alias("table_name"), "id", "_v.column_name", "_v.problem")
+        out = part if out is None else out.unionByName(part)
     return out.distinct()
 
 
@@ -211,7 +214,3 @@ def missing_threshold_allergens(measurements: DataFrame, allergens: DataFrame, t
     return (counts.join(names, "allergen_id", "inner")
             .join(with_threshold, "allergen_id", "left_anti")
             .select(F.col("allergen_id").cast("int").alias("allergen_id"), "name", "measurements"))
-
-
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

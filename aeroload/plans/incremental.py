@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from aeroload import schemas as S
 from aeroload.functions import parse_date
 from aeroload.operators import pages as P
 from aeroload.operators.rows import distinct_rows, insert_new_only
-from aeroload.plans.loads import SPECS
+from aeroload.plans.loads import SPECS, stored_in_key_range
 from aeroload.plans.warehouse import assemble_measurements, load_table, measurement_rows
 from aeroload.sources.store import LOAD_COLUMN, WarehouseStore
 
@@ -104,8 +105,10 @@ def load_date_range(staged: DataFrame, store: WarehouseStore, start, end, load_i
     """
     s = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
     e = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
-    candidates = measurement_rows(staged).where(F.col("date").between(F.lit(s), F.lit(e)))
-    stored = store.read("measurements", without_load=load_id)
+    candidates = measurement_rows(staged).where(F.col("date").between(F.lit(s), F.lit(e))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    stored = stored_in_key_range(store.read("measurements", without_load=load_id), candidates, "id")
     rows = distinct_rows(insert_new_only(candidates, stored, ["id"]))
     store.write_load("measurements", rows, load_id, ("date",))
+    candidates.unpersist()
     return store.rows_of_load("measurements", load_id)

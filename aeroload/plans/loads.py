@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,6 +177,45 @@ def rows_to_load(raw: DataFrame, spec: LoadSpec, stored: DataFrame | None = None
     return distinct_rows(df)
 
 
+def stored_in_key_range(stored: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Stored rows whose key lies in the candidates' key range.
+
+    Keys of a new run fall in a narrow range, so the range predicate lets Parquet
+    footer statistics skip the files of older loads: the insert-new anti join
+    then reads recent keys instead of the whole table. Costs one small aggregate
+    over the candidates.
+    """
+    bounds = candidates.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if bounds.lo is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col(key).between(F.lit(bounds.lo), F.lit(bounds.hi)))
+
+
+def new_rows_of(raw: DataFrame, spec: LoadSpec, store: WarehouseStore,
+                load_id: str) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows a load adds to ``store``, and the frames kept to compute them.
+
+    Rows are kept (memory, then disk) because the checks and the write both read
+    them; the caller unpersists the returned frames after the write. For
+    ``insert_new`` the stored table is read without the load's own rows, so a
+    rerun of ``load_id`` after a stop computes exactly the same rows.
+    """
+    kept = []
+    candidates = fitting_rows(transform(raw, spec), spec)
+    if spec.mode == "insert_new":
+        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(candidates)
+        key = spec.keys[0]
+        stored = store.read(spec.table, without_load=load_id)
+        if len(spec.keys) == 1:
+            stored = stored_in_key_range(stored, candidates, key)
+        rows = distinct_rows(insert_new_only(candidates, stored, spec.keys))
+    else:
+        rows = distinct_rows(candidates)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return rows, kept + [rows]
+
+
 def preview(raw: DataFrame, spec: LoadSpec, n: int = 20) -> DataFrame:
     """First ``n`` transformed rows, before key filtering and de-duplication, ordered by all columns."""
     df = transform(raw, spec).drop("_fits")
@@ -192,7 +232,8 @@ def transform_and_load(raw: DataFrame, spec: LoadSpec, store: WarehouseStore, lo
         rows = rows_to_load(raw, spec)
         store.replace_table(spec.table, rows, load_id)
         return store.read(spec.table)
-    stored = store.read(spec.table, without_load=load_id) if spec.mode == "insert_new" else None
-    rows = rows_to_load(raw, spec, stored)
+    rows, kept = new_rows_of(raw, spec, store, load_id)
     store.write_load(spec.table, rows, load_id, spec.cluster_by)
+    for df in kept:
+        df.unpersist()
     return store.rows_of_load(spec.table, load_id)

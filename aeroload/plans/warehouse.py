@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,15 @@ from aeroload.functions import title_case, transliterate
 from aeroload.operators import integrity
 from aeroload.operators.joins import join_header_detail
 from aeroload.operators.rows import distinct_rows
-from aeroload.plans.loads import SPECS, fitting_rows, rows_to_load, set_aside_rows, transform, transform_and_load
+from aeroload.plans.loads import (
+    SPECS,
+    fitting_rows,
+    new_rows_of,
+    rows_to_load,
+    set_aside_rows,
+    transform,
+    transform_and_load,
+)
 from aeroload.sources.files import RawTables
 from aeroload.sources.store import WarehouseStore
 
@@ -175,15 +182,15 @@ def load_table(table: str, raw: DataFrame, store: WarehouseStore, load_id: str,
         if check:
             _record_set_aside(table, raw, store, load_id)
         return transform_and_load(raw, spec, store, load_id)
-    stored = store.read(table, without_load=load_id) if spec.mode == "insert_new" else None
-    new_rows = rows_to_load(raw, spec, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    new_rows, kept = new_rows_of(raw, spec, store, load_id)
     try:
         parents = {t: store.read(t) for (c, _, t, _) in S.FOREIGN_KEYS if c == table}
         checks = load_checks(table, new_rows, store, load_id, parents, spec.mode)
         store.record_checks(f"{load_id}-{table}", checks.unionByName(_set_aside_count(table, raw)))
         store.write_load(table, new_rows, load_id, spec.cluster_by)
     finally:
-        new_rows.unpersist()
+        for df in kept:
+            df.unpersist()
     return store.rows_of_load(table, load_id)
 
 
