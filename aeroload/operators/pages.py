@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeroload.operators.rows import latest_per_key
+from aeroload.session import shared_root
 
 REPORT_FIELDS = ("id", "location", "date", "concentrations")
 READING_FIELDS = ("id", "pollen", "allergen", "value")
@@ -92,6 +93,7 @@ def page_chains(pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     visited (a cycle). Only the count of open chains reaches the driver per round,
     and lineage is cut with ``checkpoint`` every few rounds.
     """
+    shared_root(pages.sparkSession)
     latest = with_results(latest_page_fetch(pages)).select(
         F.col("request_url").alias("_url"), F.col("next").alias("_next"),
         F.col("_results").isNotNull().alias("_ok"),

@@ -22,6 +22,7 @@ from aeroload.operators import pages as P
 from aeroload.operators.rows import distinct_rows, insert_new_only
 from aeroload.plans.loads import SPECS, stored_in_key_range
 from aeroload.plans.warehouse import assemble_measurements, load_table, measurement_rows
+from aeroload.session import shared_root
 from aeroload.sources.store import LOAD_COLUMN, WarehouseStore
 
 MEASUREMENT_COLUMNS = S.MEASUREMENTS.fieldNames()
@@ -54,8 +55,11 @@ def upsert_revised_readings(pages: DataFrame, store: WarehouseStore, load_id: st
 
     Only the store partitions holding a winning id are rewritten (dynamic
     partition overwrite), with repeated rows kept once across them; new ids go
-    to the load's own partition. Merging the same pages again changes nothing.
-    Returns the whole table after the merge.
+    to the load's own partition. Stored ids are looked up within the winners' id
+    range, so file statistics skip older loads. The merged rows are
+    checkpointed before the overwrite, so the rewrite never reads files it is
+    replacing. Merging the same pages again changes nothing. Returns the whole
+    table after the merge.
     """
     records, _ = parse_run(pages, store, load_id)
     reports = distinct_rows(P.report_records(records))
@@ -77,23 +81,27 @@ def upsert_revised_readings(pages: DataFrame, store: WarehouseStore, load_id: st
     order = F.struct(F.col("fetched_at"), F.col("concentration").isNotNull(), F.col("concentration"),
                      F.col("date"), F.col("location_id"), F.col("allergen_id"))
     winners = incoming.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(order).alias("_w")).select(
-        "id", *[F.col(f"_w.{c}").alias(c) for c in ("date", "concentration", "location_id", "allergen_id")])
+        "id", *[F.col(f"_w.{c}").alias(c) for c in ("date", "concentration", "location_id", "allergen_id")]) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
 
     stored = store._read_with_load("measurements")
+    stored_near = stored_in_key_range(stored, winners, "id")
     winner_ids = winners.select(F.col("id").alias("_wid"))
-    touched = stored.join(winner_ids, stored["id"] == winner_ids["_wid"], "left_semi") \
+    touched = stored_near.join(winner_ids, stored_near["id"] == winner_ids["_wid"], "left_semi") \
         .select(F.col(LOAD_COLUMN).alias("_part")).distinct()
     affected = stored.join(touched, stored[LOAD_COLUMN] == touched["_part"], "left_semi")
     w = winners.select(F.col("id").alias("_wid"), *[F.col(c).alias(f"_w_{c}") for c in MEASUREMENT_COLUMNS[1:]])
     updated = affected.join(w, affected["id"] == w["_wid"], "left").select(
         "id", *[F.when(F.col("_wid").isNotNull(), F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c)
                 for c in MEASUREMENT_COLUMNS[1:]], LOAD_COLUMN)
-    inserted = winners.join(stored.select(F.col("id").alias("_sid")), winners["id"] == F.col("_sid"), "left_anti") \
-        .withColumn(LOAD_COLUMN, F.lit(load_id))
+    inserted = winners.join(stored_near.select(F.col("id").alias("_sid")), winners["id"] == F.col("_sid"),
+                            "left_anti").withColumn(LOAD_COLUMN, F.lit(load_id))
     merged = updated.unionByName(inserted).groupBy(*MEASUREMENT_COLUMNS).agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
+    shared_root(store.spark)
     merged = merged.checkpoint()
     (merged.sortWithinPartitions("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(LOAD_COLUMN).parquet(store.path("measurements")))
+    winners.unpersist()
     return store.read("measurements")
 
 
