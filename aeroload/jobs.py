@@ -152,9 +152,13 @@ def threshold_sanity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw readings that break keys or types, one row per reading and reason."""
+    """Raw readings that break keys or types, one row per reading and reason, written as a quarantine table."""
     raw = read_raw(spark, source_dir)
-    return integrity.quarantine_readings(raw.readings, raw.reports, raw.allergens)
+    path = scratch_dir(spark, "quarantined-readings")
+    quarantine = integrity.quarantine_readings(raw.readings, raw.reports, raw.allergens)
+    quarantine.write.mode("overwrite").partitionBy("reason").parquet(path)
+    return spark.read.schema("id bigint, pollen bigint, allergen bigint, value bigint, reason string") \
+        .parquet(path).select("id", "pollen", "allergen", "value", "reason")
 
 
 def station_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -174,6 +174,8 @@ def load_table(table: str, raw: DataFrame, store: WarehouseStore, load_id: str,
                check: bool = True) -> DataFrame:
     """One warehouse load with its key checks recorded first; returns the rows added.
 
+    Rows that do not fit the table are kept under the store's ``_set_aside``
+    folder, and the check counts under ``_load_checks``, both before the write.
     The load's rows are computed once and kept (memory, then disk) for the
     checks and the write.
     """
@@ -186,7 +188,8 @@ def load_table(table: str, raw: DataFrame, store: WarehouseStore, load_id: str,
     try:
         parents = {t: store.read(t) for (c, _, t, _) in S.FOREIGN_KEYS if c == table}
         checks = load_checks(table, new_rows, store, load_id, parents, spec.mode)
-        store.record_checks(f"{load_id}-{table}", checks.unionByName(_set_aside_count(table, raw)))
+        _keep_set_aside(table, raw, store, load_id)
+        store.record_checks(f"{load_id}-{table}", checks.unionByName(_set_aside_count(table, store, load_id)))
         store.write_load(table, new_rows, load_id, spec.cluster_by)
     finally:
         for df in kept:
@@ -194,14 +197,20 @@ def load_table(table: str, raw: DataFrame, store: WarehouseStore, load_id: str,
     return store.rows_of_load(table, load_id)
 
 
-def _set_aside_count(table: str, raw: DataFrame) -> DataFrame:
-    spec = SPECS[table]
-    return set_aside_rows(transform(raw, spec), spec).agg(F.count(F.lit(1)).alias("value")).select(
+def _set_aside_count(table: str, store: WarehouseStore, load_id: str) -> DataFrame:
+    return store.set_aside_rows(table).where(F.col("load_id") == load_id).agg(
+        F.count(F.lit(1)).alias("value")).select(
         F.lit(table).alias("table_name"), F.lit("rows_set_aside").alias("check_name"), "value")
 
 
+def _keep_set_aside(table: str, raw: DataFrame, store: WarehouseStore, load_id: str) -> None:
+    spec = SPECS[table]
+    store.set_aside(table, set_aside_rows(transform(raw, spec), spec), load_id)
+
+
 def _record_set_aside(table: str, raw: DataFrame, store: WarehouseStore, load_id: str) -> None:
-    store.record_checks(f"{load_id}-{table}", _set_aside_count(table, raw))
+    _keep_set_aside(table, raw, store, load_id)
+    store.record_checks(f"{load_id}-{table}", _set_aside_count(table, store, load_id))
 
 
 def refresh_warehouse(raw: RawTables, store: WarehouseStore, load_id: str, staging_path: str,

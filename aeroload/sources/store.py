@@ -79,6 +79,20 @@ class WarehouseStore:
         out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_COLUMN) \
             .parquet(self.path(table))
 
+    def set_aside(self, table: str, rows: DataFrame, load_id: str) -> None:
+        """Keep the rows a load could not take (they do not fit the table) under ``_set_aside/<table>``."""
+        (rows.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN)
+            .parquet(f"{self.root}/_set_aside/{table}"))
+
+    def set_aside_rows(self, table: str) -> DataFrame:
+        """Rows set aside by the loads of a table (declared columns and ``load_id``)."""
+        schema = self._stored_schema(table)
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/_set_aside/{table}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def record_checks(self, load_id: str, checks: DataFrame) -> None:
         """Keep check results (``table_name``, ``check_name``, ``value``) for a load."""
         (checks.select(*AUDIT.fieldNames()).withColumn(LOAD_COLUMN, F.lit(load_id)).coalesce(1)

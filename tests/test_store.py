@@ -90,3 +90,26 @@ def test_plans_stay_in_the_jvm_and_batch_windows_are_bucketed(spark):
     keys = spark.range(100).toDF("id")
     plan = batching.key_batches(keys, buckets=4)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_rows_that_do_not_fit_are_set_aside(spark, scratch):
+    long_name = "Б" * 51
+    raw = spark.createDataFrame([(1, "ОК", "20.1", "44.2", None), (2, long_name, "20.1", "44.2", None),
+                                 (3000000000, "X", None, None, None)], S.RAW_LOCATIONS)
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    added = warehouse.load_table("locations", raw, store, "first")
+    assert [r.id for r in added.collect()] == [1]
+    aside = sorted(r.name for r in store.set_aside_rows("locations").collect())
+    assert aside == ["B" + "b" * 50, "X"]
+
+
+def test_json_landing_replaces_and_round_trips(spark, scratch):
+    from aeroload.sources.files import land_json, read_json
+    rows = [(1, 2, "2024-09-04", [1, 2]), (1, 2, "2024-09-04", [1, 2]), (3, None, "ЉЊЏ ćž", []), (4, 5, None, None)]
+    path = f"{scratch}/landing"
+    land_json(spark.createDataFrame([(9, 9, "old", [9])], S.RAW_REPORTS), path)
+    land_json(spark.createDataFrame(rows, S.RAW_REPORTS), path)
+    assert sorted(map(tuple, read_json(spark, path, S.RAW_REPORTS).collect()), key=str) == sorted(rows, key=str)
+    land_json(spark.createDataFrame([], S.RAW_REPORTS), path)
+    back = read_json(spark, path, S.RAW_REPORTS)
+    assert back.count() == 0 and back.columns == S.RAW_REPORTS.fieldNames()

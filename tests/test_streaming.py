@@ -99,3 +99,14 @@ def test_late_reports_stream(spark, scratch):
     got = {r.id: r.days_late for r in late.late_reports(spark, f"{scratch}/out", 7).collect()}
     assert got == {20: (dt.date(2027, 1, 3) - dt.date(2024, 9, 6)).days,
                    21: (dt.date(2027, 1, 3) - dt.date(2024, 9, 16)).days}
+
+
+def test_incremental_page_load_rerun_adds_nothing(spark, scratch):
+    store = refreshed_store(spark, scratch)
+    pages = spark.createDataFrame(RUN, S.LANDED_PAGES)
+    first = rows_of(incremental.incremental_page_load(pages, store, "run", f"{scratch}/staged_run"))
+    assert len(first) == 4
+    assert rows_of(incremental.incremental_page_load(pages, store, "run", f"{scratch}/staged_run")) == first
+    assert incremental.incremental_page_load(pages, store, "run-again", f"{scratch}/staged_again").count() == 0
+    quarantined = spark.read.parquet(f"{store.root}/_quarantined_pages").collect()
+    assert {r.request_url for r in quarantined} == {"c?pollen_ids=40"}
