@@ -7,10 +7,11 @@ instead of failing the job, and record fields are read without a second parse.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroload.operators.rows import latest_per_key
+from aeroload.operators.rows import latest_per_key, stored_in_key_range
 from aeroload.session import shared_root
 
 REPORT_FIELDS = ("id", "location", "date", "concentrations")
@@ -145,11 +146,14 @@ def changed_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``incoming`` holds reading records with ``fetched_at``; per id the latest
     fetch wins, ties to the largest value with NULL lowest. NULL differs from
-    any number and equals NULL.
+    any number and equals NULL. Stored rows are read within the incoming id
+    range only.
     """
     latest = latest_per_key(incoming.select("id", "value", "fetched_at"), ["id"],
                             [F.col("fetched_at"), F.col("value").isNotNull(), F.col("value")])
-    stored_values = stored.select("id", F.col("value").alias("stored_value")).distinct()
+    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+    near = stored_in_key_range(stored, latest, "id")
+    stored_values = near.select("id", F.col("value").alias("stored_value")).distinct()
     joined = latest.join(stored_values, "id", "inner")
     return joined.where(~F.col("stored_value").eqNullSafe(F.col("value"))).select(
         "id", "stored_value", F.col("value").alias("new_value"), "fetched_at")

@@ -54,3 +54,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def preview_rows(df: DataFrame, order: Sequence[str], n: int = 20) -> DataFrame:
     """The first ``n`` rows by the given columns, ascending with NULL first; a top-k, not a sample."""
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+
+
+def stored_in_key_range(stored: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Stored rows whose key lies in the candidates' key range.
+
+    Keys of a new run fall in a narrow range, so the range predicate lets Parquet
+    footer statistics skip files of older data: an anti or semi join against the
+    stored table then reads recent keys instead of the whole table. Costs one
+    small aggregate over the candidates.
+    """
+    bounds = candidates.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    if bounds.lo is None:
+        return stored.where(F.lit(False))
+    return stored.where(F.col(key).between(F.lit(bounds.lo), F.lit(bounds.hi)))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from aeroload import schemas as S
 from aeroload.functions import parse_date
 from aeroload.operators import pages as P
-from aeroload.operators.rows import distinct_rows, insert_new_only
-from aeroload.plans.loads import SPECS, stored_in_key_range
+from aeroload.operators.rows import distinct_rows, insert_new_only, stored_in_key_range
+from aeroload.plans.loads import SPECS
 from aeroload.plans.warehouse import assemble_measurements, load_table, measurement_rows
 from aeroload.session import shared_root
 from aeroload.sources.store import LOAD_COLUMN, WarehouseStore

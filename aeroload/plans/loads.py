@@ -19,7 +19,7 @@ from aeroload import schemas as S
 from aeroload.functions import parse_coordinate, parse_date, title_case, transliterate
 from aeroload.functions.parsing import fits_int
 from aeroload.operators.columns import cast_columns, drop_columns, rename_columns
-from aeroload.operators.rows import distinct_rows, insert_new_only, preview_rows
+from aeroload.operators.rows import distinct_rows, insert_new_only, preview_rows, stored_in_key_range
 from aeroload.sources.store import WarehouseStore
 
 Parser = Callable[[Column], Column]
@@ -177,20 +177,6 @@ def rows_to_load(raw: DataFrame, spec: LoadSpec, stored: DataFrame | None = None
     return distinct_rows(df)
 
 
-def stored_in_key_range(stored: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key lies in the candidates' key range.
-
-    Keys of a new run fall in a narrow range, so the range predicate lets Parquet
-    footer statistics skip the files of older loads: the insert-new anti join
-    then reads recent keys instead of the whole table. Costs one small aggregate
-    over the candidates.
-    """
-    bounds = candidates.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if bounds.lo is None:
-        return stored.where(F.lit(False))
-    return stored.where(F.col(key).between(F.lit(bounds.lo), F.lit(bounds.hi)))
-
-
 def new_rows_of(raw: DataFrame, spec: LoadSpec, store: WarehouseStore,
                 load_id: str) -> tuple[DataFrame, list[DataFrame]]:
     """The rows a load adds to ``store``, and the frames kept to compute them.
