@@ -84,7 +84,7 @@ def upsert_revised_readings(pages: DataFrame, store: WarehouseStore, load_id: st
         "id", *[F.col(f"_w.{c}").alias(c) for c in ("date", "concentration", "location_id", "allergen_id")]) \
         .persist(StorageLevel.MEMORY_AND_DISK)
 
-    stored = store._read_with_load("measurements")
+    stored = store.read_with_load("measurements")
     stored_near = stored_in_key_range(stored, winners, "id")
     winner_ids = winners.select(F.col("id").alias("_wid"))
     touched = stored_near.join(winner_ids, stored_near["id"] == winner_ids["_wid"], "left_semi") \

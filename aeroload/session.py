@@ -33,7 +33,8 @@ def local_session(app_name: str = "aeroload", cores: str = "*", shuffle_partitio
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.conf.get("spark.master", "") or ""
+    return master.startswith("local")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,13 +47,17 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
-    if not _is_local(spark):
+    if context is None or not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="aeroload-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
@@ -76,7 +81,7 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
     import zipfile
 
     package_dir = os.path.abspath(package_dir)
-    key = (spark.sparkContext.applicationId, package_dir)
+    key = (spark.conf.get("spark.app.id", "") or "", package_dir)
     if key in _SHIPPED:
         return
     name = os.path.basename(package_dir)
@@ -87,5 +92,8 @@ def ship_package(spark: SparkSession, package_dir: str) -> None:
                 if file.endswith(".py") or file.endswith(".sql"):
                     full = os.path.join(folder, file)
                     zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:
+        spark.addArtifacts(archive, pyfile=True)
     _SHIPPED.add(key)

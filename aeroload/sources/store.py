@@ -44,7 +44,8 @@ class WarehouseStore:
     def _stored_schema(self, table: str) -> T.StructType:
         return T.StructType(self.schemas[table].fields + [T.StructField(LOAD_COLUMN, T.StringType())])
 
-    def _read_with_load(self, table: str) -> DataFrame:
+    def read_with_load(self, table: str) -> DataFrame:
+        """All committed rows of a table with their ``load_id``; empty when the table does not exist yet."""
         schema = self._stored_schema(table)
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
@@ -55,14 +56,14 @@ class WarehouseStore:
 
     def read(self, table: str, without_load: str | None = None) -> DataFrame:
         """The committed rows of a table (declared columns), optionally without one load's rows."""
-        df = self._read_with_load(table)
+        df = self.read_with_load(table)
         if without_load is not None:
             df = df.where(F.col(LOAD_COLUMN) != F.lit(without_load))
         return df.select(*self.schemas[table].fieldNames())
 
     def rows_of_load(self, table: str, load_id: str) -> DataFrame:
         """The rows one load added."""
-        df = self._read_with_load(table)
+        df = self.read_with_load(table)
         return df.where(F.col(LOAD_COLUMN) == F.lit(load_id)).select(*self.schemas[table].fieldNames())
 
     def write_load(self, table: str, rows: DataFrame, load_id: str, cluster_by: tuple[str, ...] = ()) -> None:
