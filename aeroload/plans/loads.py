@@ -20,6 +20,7 @@ from aeroload.functions import parse_coordinate, parse_date, title_case, transli
 from aeroload.functions.parsing import fits_int
 from aeroload.operators.columns import cast_columns, drop_columns, rename_columns
 from aeroload.operators.rows import distinct_rows, insert_new_only, preview_rows, stored_in_key_range
+from aeroload.sources.files import read_json, read_parquet
 from aeroload.sources.store import WarehouseStore
 
 Parser = Callable[[Column], Column]
@@ -32,7 +33,9 @@ class LoadSpec:
     ``mode`` is ``append``, ``insert_new`` (skip rows whose ``keys`` are stored)
     or ``overwrite``. ``int_checked`` names columns whose raw values must fit a
     32-bit integer; rows that do not, or whose text exceeds the table's declared
-    lengths, are set aside instead of loaded.
+    lengths, are set aside instead of loaded. ``bounded_lookup`` reads stored
+    keys only within the new rows' key range (worth one extra small job on a
+    large table whose keys grow with time).
     """
 
     table: str
@@ -46,6 +49,7 @@ class LoadSpec:
     keys: tuple[str, ...] = ("id",)
     int_checked: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    bounded_lookup: bool = False
 
     def schema(self) -> T.StructType:
         return S.WAREHOUSE[self.table]
@@ -115,6 +119,7 @@ MEASUREMENTS_LOAD = LoadSpec(
     mode="insert_new",
     int_checked=("concentration", "location_id", "allergen_id"),
     cluster_by=("date",),
+    bounded_lookup=True,
 )
 
 SPECS = {spec.table: spec for spec in
@@ -193,7 +198,7 @@ def new_rows_of(raw: DataFrame, spec: LoadSpec, store: WarehouseStore,
         kept.append(candidates)
         key = spec.keys[0]
         stored = store.read(spec.table, without_load=load_id)
-        if len(spec.keys) == 1:
+        if spec.bounded_lookup and len(spec.keys) == 1:
             stored = stored_in_key_range(stored, candidates, key)
         rows = distinct_rows(insert_new_only(candidates, stored, spec.keys))
     else:
@@ -223,3 +228,15 @@ def transform_and_load(raw: DataFrame, spec: LoadSpec, store: WarehouseStore, lo
     for df in kept:
         df.unpersist()
     return store.rows_of_load(spec.table, load_id)
+
+
+def load_path(spark, path: str, spec: LoadSpec, store: WarehouseStore, load_id: str, input_format: str = "json",
+              schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """Read a landed extract (JSON Lines or arrays, or Parquet) and run one load; returns the rows added."""
+    if input_format == "parquet":
+        raw = read_parquet(spark, path, schema)
+    elif input_format == "json":
+        raw = read_json(spark, path, schema, multi_line)
+    else:
+        raise ValueError(f"unknown input format {input_format!r}")
+    return transform_and_load(raw, spec, store, load_id)

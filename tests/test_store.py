@@ -113,3 +113,19 @@ def test_json_landing_replaces_and_round_trips(spark, scratch):
     land_json(spark.createDataFrame([], S.RAW_REPORTS), path)
     back = read_json(spark, path, S.RAW_REPORTS)
     assert back.count() == 0 and back.columns == S.RAW_REPORTS.fieldNames()
+
+
+def test_generic_load_from_a_json_landing(spark, scratch):
+    from aeroload.plans.loads import LoadSpec, load_path
+    from aeroload.sources.files import land_json
+    # Made-up allergen groups, one repeated and one already stored.
+    land_json(spark.createDataFrame([(1, "ДРВЕЋЕ"), (1, "ДРВЕЋЕ"), (2, "ТРАВЕ"), (3, None)], S.RAW_ALLERGEN_TYPES),
+              f"{scratch}/landing")
+    spec = LoadSpec.from_options("allergen_types", rename={"name": "localized_name"}, types={"id": "int"},
+                                 transliterate=["localized_name"], title_case=["localized_name"])
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    store.write_load("allergen_types", spark.createDataFrame([(2, "Stored", None)], S.ALLERGEN_TYPES), "old")
+    added = load_path(spark, f"{scratch}/landing", spec, store, "new", "json", S.RAW_ALLERGEN_TYPES)
+    assert sorted(tuple(r) for r in added.collect()) == [(1, "Drveće", None), (3, None, None)]
+    with pytest.raises(ValueError, match="missing"):
+        LoadSpec.from_options("allergen_types", mode="missing")
