@@ -142,20 +142,21 @@ def quarantine_readings(readings: DataFrame, reports: DataFrame, allergens: Data
                .join(variants, per_row["id"].eqNullSafe(variants["_vid"]), "left")
                .join(report_ids, per_row["pollen"] == report_ids["_rid"], "left")
                .join(allergen_ids, per_row["allergen"] == allergen_ids["_aid"], "left"))
+    # Each reason with the number of output rows it gives: one per copy of the
+    # row, except repeated_row, which marks the second and later copies.
+    def reason(name, condition, times):
+        return F.when(condition, F.struct(F.lit(name).alias("reason"), times.cast("int").alias("times")))
+
+    copies = F.col("_copies")
     reasons = F.array_compact(F.array(
-        F.when(F.col("_variants") >= 2, F.lit("id_conflict")),
-        F.when(F.col("id").isNotNull() & ~fits_int("id"), F.lit("id_too_large")),
-        F.when(F.col("pollen").isNotNull() & F.col("_rid").isNull(), F.lit("orphan_report")),
-        F.when(F.col("allergen").isNotNull() & F.col("_aid").isNull(), F.lit("unknown_allergen")),
+        reason("repeated_row", copies >= 2, copies - 1),
+        reason("id_conflict", F.col("_variants") >= 2, copies),
+        reason("id_too_large", F.col("id").isNotNull() & ~fits_int("id"), copies),
+        reason("orphan_report", F.col("pollen").isNotNull() & F.col("_rid").isNull(), copies),
+        reason("unknown_allergen", F.col("allergen").isNotNull() & F.col("_aid").isNull(), copies),
     ))
-    # Reasons that hold for every copy of the row, then the extra copies themselves.
-    per_copy = flagged.select(*cols, "_copies", F.explode(reasons).alias("reason")) \
-        .select(*cols, "reason", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_c")) \
-        .drop("_c")
-    repeats = flagged.where(F.col("_copies") >= 2) \
-        .select(*cols, F.explode(F.array_repeat(F.lit("repeated_row"), (F.col("_copies") - 1).cast("int")))
-                .alias("reason"))
-    return per_copy.unionByName(repeats)
+    per_reason = flagged.select(*cols, F.explode(reasons).alias("_r"))
+    return per_reason.select(*cols, F.explode(F.array_repeat(F.col("_r.reason"), F.col("_r.times"))).alias("reason"))
 
 
 def reading_list_mismatch(reports: DataFrame, readings: DataFrame) -> DataFrame:
