@@ -3,6 +3,11 @@
 The first arrival of every report id is kept by a streaming aggregation (the
 minimum of fetch time, then date text) whose state Spark checkpoints; each
 batch writes the ids it updated, and the final answer merges those updates.
+
+The state holds one small row per report id ever seen, so it grows with the
+number of reports; on large streams run it with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on local
+disk instead of executor memory.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from aeroload.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("aeroload-tests", cores="4", shuffle_partitions=8)
+    session = local_session("aeroload-tests", cores="4", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aeroload-tests-"))
