@@ -95,12 +95,13 @@ def page_chains(pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     and lineage is cut with ``checkpoint`` every few rounds.
     """
     shared_root(pages.sparkSession)
-    latest = with_results(latest_page_fetch(pages)).select(
+    fetched = latest_page_fetch(pages)
+    latest = with_results(fetched).select(
         F.col("request_url").alias("_url"), F.col("next").alias("_next"),
         F.col("_results").isNotNull().alias("_ok"),
         F.coalesce(F.size("_results"), F.lit(0)).cast("bigint").alias("_n"))
     starts = pages.where(F.col("page_no") == 1).select(F.col("request_url").alias("start_url")).distinct()
-    endpoints = latest_page_fetch(pages).select(F.col("request_url").alias("start_url"), "endpoint")
+    endpoints = fetched.select(F.col("request_url").alias("start_url"), "endpoint")
     frontier = starts.select("start_url", F.col("start_url").alias("url"))
     visited = frontier
     reached = None
