@@ -88,11 +88,11 @@ def latest_page_fetch(pages: DataFrame) -> DataFrame:
 def page_chains(pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     """Follow ``next`` links from every first page and report each chain.
 
-    Columns: ``start_url, endpoint, pages, records, complete, cycle``. Each round
+    Columns: ``start_url, endpoint, pages, records, complete, cycle``. Each step
     advances every open chain by one page with a join against the latest fetches;
     a chain stops at a NULL ``next``, at a URL not landed, or at a URL it has
-    visited (a cycle). Only the count of open chains reaches the driver per round,
-    and lineage is cut with ``checkpoint`` every few rounds.
+    visited (a cycle). Only whether any chain is still open reaches the driver
+    per step, and lineage is cut with ``checkpoint`` every few steps.
     """
     shared_root(pages.sparkSession)
     fetched = latest_page_fetch(pages)
@@ -106,7 +106,7 @@ def page_chains(pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     visited = frontier
     reached = None
     ends = None
-    rounds = 0
+    steps = 0
     while True:
         step = frontier.join(latest, frontier["url"] == latest["_url"], "inner") \
             .select("start_url", "url", "_next", "_ok", "_n")
@@ -122,8 +122,8 @@ def page_chains(pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
         visited = visited.unionByName(frontier)
         new_ends = lost.unionByName(ended).unionByName(loops)
         ends = new_ends if ends is None else ends.unionByName(new_ends)
-        rounds += 1
-        if rounds % checkpoint_every == 0:
+        steps += 1
+        if steps % checkpoint_every == 0:
             frontier, visited, reached, ends = (frontier.checkpoint(), visited.checkpoint(),
                                                 reached.checkpoint(), ends.checkpoint())
         if frontier.isEmpty():
