@@ -73,3 +73,21 @@ def test_bodies_as_records(spark):
     assert got == [(1, "a"), (2, None), (3, "c")]
     one = P.wrap_single_record(bodies, "id bigint, name string").collect()
     assert [(r.id, r.name) for r in one] == [(3, "c")]
+
+
+def test_http_transport_gives_up_after_its_retries():
+    import urllib.error
+
+    import pytest
+
+    transport = rest.HttpTransport(timeout=1, retries=1, backoff=0)
+    with pytest.raises(urllib.error.URLError):
+        transport("bogus-scheme://nowhere/")
+
+
+def test_next_link_reading():
+    assert rest._next_link(body([], "u2"), "results") == "u2"
+    assert rest._next_link(body([]), "results") is None
+    assert rest._next_link('{"detail": "x", "next": "u"}', "results") is None
+    assert rest._next_link('{"next": "u", "results": [', "results") is None
+    assert rest._next_link(None, "results") is None
