@@ -9,7 +9,7 @@ from aeroload.schemas import INT_MAX, INT_MIN
 
 # A four-digit year, a one- or two-digit month and day, optionally followed by
 # "T" or a blank and anything else.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ]|$)"
 
 # An optionally signed run of digits with at most one decimal point.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -24,13 +24,13 @@ def parse_date(column: Column | str) -> Column:
 
     Surrounding blanks are ignored; ``2024-9-5`` and ``2020-05-03T00:00:00`` parse,
     ``2019-02-30``, ``04.05.2022`` and ``n/a`` do not.
+
+    One anchored pattern checks the shape; Spark's date cast, which takes the
+    same one- or two-digit fields and ignores a ``T`` or blank suffix, then
+    rejects days that do not exist.
     """
     text = F.trim(_col(column))
-    year = F.regexp_extract(text, DATE_PATTERN, 1)
-    month = F.regexp_extract(text, DATE_PATTERN, 2)
-    day = F.regexp_extract(text, DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DATE_PATTERN), iso.try_cast("date"))
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_coordinate(column: Column | str) -> Column:

@@ -9,13 +9,13 @@ checking keys before each write.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroload import schemas as S
-from aeroload.functions import title_case, transliterate
+from aeroload.functions import parse_date, title_case, transliterate
 from aeroload.operators import integrity
 from aeroload.operators.joins import join_header_detail
 from aeroload.operators.rows import distinct_rows
@@ -103,13 +103,16 @@ def build_warehouse(raw: RawTables) -> Warehouse:
     gives the same set as de-duplicating both inputs before the join, and lets a
     date filter on the reports shrink the readings before any shuffle.
     """
-    facts = join_header_detail(raw.readings, raw.reports).select(*STAGED_COLUMNS)
+    # Dates are parsed once per report, before the join multiplies the rows.
+    reports = raw.reports.withColumn("date", parse_date("date"))
+    facts = join_header_detail(raw.readings, reports).select(*STAGED_COLUMNS)
+    parsed_spec = replace(SPECS["measurements"], parsers={})
     return Warehouse(
         allergen_types=rows_to_load(raw.allergen_types, SPECS["allergen_types"]),
         allergens=rows_to_load(raw.allergens, SPECS["allergens"]),
         allergen_thresholds=rows_to_load(raw.thresholds, SPECS["allergen_thresholds"]),
         locations=rows_to_load(raw.locations, SPECS["locations"]),
-        measurements=rows_to_load(facts, SPECS["measurements"]),
+        measurements=rows_to_load(facts, parsed_spec),
     )
 
 

@@ -63,6 +63,16 @@ def test_transliteration_is_idempotent_and_stays_in_codegen(spark):
     ("04.05.2022", None),
     ("n/a", None),
     ("2020", None),
+    ("2020-5-3T", dt.date(2020, 5, 3)),
+    ("2020-05-03Tnoon", dt.date(2020, 5, 3)),
+    ("2021-02-29", None),
+    ("2020-00-10", None),
+    ("2020-01-00", None),
+    ("2020-1-1x", None),
+    ("2020-01-011", None),
+    ("20200-01-01", None),
+    ("+2020-01-01", None),
+    ("2020-05-03\t", None),
     ("", None),
     (None, None),
 ])
