@@ -10,10 +10,12 @@ from aeroload import schemas as S
 def write_by_day(measurements: DataFrame, path: str) -> None:
     """Write measurements partitioned by ``date``; NULL dates get a partition of their own.
 
-    Rows are shuffled by date first so each day is written by one task, giving
-    one file per day instead of one per task and day.
+    Rows are range-partitioned on ``(date, id)`` before the write: each task
+    then holds a contiguous run of days, so an ordinary day is one file instead
+    of one per task, while a day heavy enough to span several sampled ranges is
+    split over several tasks (and files) instead of landing in one.
     """
-    (measurements.select(*S.MEASUREMENTS.fieldNames()).repartition("date")
+    (measurements.select(*S.MEASUREMENTS.fieldNames()).repartitionByRange("date", "id")
         .write.mode("overwrite").partitionBy("date").parquet(path))
 
 

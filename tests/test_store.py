@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,20 @@ def test_day_partitioned_table_prunes_to_one_day(spark, scratch):
     assert [r.id for r in one_day.collect()] == [107]
 
 
+def test_a_heavy_day_is_written_by_several_tasks(spark, scratch):
+    light = [(i, dt.date(2024, 1, 1 + i % 28), 10, 1, 1) for i in range(56)]
+    heavy = [(1000 + i, dt.date(2024, 3, 1), 10, 1, 1) for i in range(4000)]
+    rows = spark.createDataFrame(light + heavy, S.MEASUREMENTS)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        daily.write_by_day(rows, f"{scratch}/heavy")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [f for f in os.listdir(f"{scratch}/heavy/date=2024-03-01") if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert rows_of(daily.read_by_day(spark, f"{scratch}/heavy")) == rows_of(rows)
+
+
 def test_plans_stay_in_the_jvm_and_batch_windows_are_bucketed(spark):
     wh = warehouse.build_warehouse(golden.raw_tables(spark))
     for df in (reports.location_loads(wh, "2024-09-04"), reports.worst_level_per_location_day(wh),
