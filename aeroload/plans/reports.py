@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroload.functions import load_label, load_level, strength_label
@@ -51,11 +51,14 @@ def _worst_per_name(rows: DataFrame, keys: list[str]) -> DataFrame:
 def location_loads(wh: Warehouse, day=DEFAULT_DAY) -> DataFrame:
     """Map panel: one row per measurement of the day, with the worst band among stations sharing its name.
 
-    Names compare exactly; NULL names form one group.
+    Names compare exactly; NULL names form one group. The worst band per name is
+    a partial aggregate (one row per name) joined back to the day's rows, so a
+    name holding most of the day is neither shuffled nor sorted into one task;
+    the planner broadcasts the per-name table when its measured size allows.
     """
     rows = banded_rows(wh, day)
-    worst = F.max("load_int").over(Window.partitionBy("location_name"))
-    return rows.withColumn("max_load", worst).select(
+    worst = rows.groupBy(F.col("location_name").alias("worst_name")).agg(F.max("load_int").alias("max_load"))
+    return rows.join(worst, F.col("location_name").eqNullSafe(F.col("worst_name"))).select(
         "longitude", "latitude",
         F.col("concentration").alias("Concentration"),
         F.col("allergen_name").alias("name"),

@@ -49,6 +49,24 @@ def test_map_panel_shares_worst_level_by_name(wh):
     assert ("Beograd-zeleno Brdo", Decimal("20.461235")) in coords
 
 
+def test_map_panel_groups_null_names_together(wh):
+    import dataclasses
+
+    from pyspark.sql import functions as F
+
+    kraljevo = wh.locations.where(F.col("name") == "Kraljevo").select("id").first()["id"]
+    unnamed = wh.locations.withColumn("name", F.when(F.col("name").isin("Novi Sad") | (F.col("id") == kraljevo),
+                                                     F.lit(None)).otherwise(F.col("name")))
+    renamed = dataclasses.replace(wh, locations=unnamed)
+    expected = {}
+    for r in reports.highest_loads(renamed, DAY).collect():
+        expected[r["Location Name"]] = max(expected.get(r["Location Name"], -1), r["load_int"])
+    rows = reports.location_loads(renamed, DAY).collect()
+    assert len(rows) == 7
+    assert {r["location_name"]: r["max_load"] for r in rows} == expected
+    assert expected[None] == 4
+
+
 def test_map_panel_plan_has_no_python_and_filters_early(wh):
     plan = reports.location_loads(wh, DAY)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
