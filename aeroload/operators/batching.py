@@ -30,13 +30,16 @@ def date_windows(bounds: DataFrame, start: str = "start", end: str = "end", days
     return starts.select("window_start", F.date_add("window_start", days - 1).alias("window_end"))
 
 
-def key_batches(keys: DataFrame, key: str = "id", size: int = 20, buckets: int = 64) -> DataFrame:
+def key_batches(keys: DataFrame, key: str = "id", size: int = 20, buckets: int | None = None) -> DataFrame:
     """Distinct non-NULL keys cut into batches of at most ``size``: ``batch_id``, ascending ``ids``.
 
     Keys are hashed into ``buckets`` and numbered within their bucket, so the
     numbering runs in parallel and no single task sees every key; every key lands
-    in exactly one batch.
+    in exactly one batch. By default there are as many buckets as the session's
+    shuffle partitions, so the numbering widens with the cluster's sizing.
     """
+    if buckets is None:
+        buckets = max(1, int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     distinct = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     bucketed = distinct.withColumn("_b", F.pmod(F.xxhash64("_k"), F.lit(buckets)))
     numbered = bucketed.withColumn("_n", F.row_number().over(Window.partitionBy("_b").orderBy("_k")))

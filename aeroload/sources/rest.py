@@ -143,7 +143,8 @@ def extract_by_date(spark: SparkSession, start, end, reports_url: str, transport
 
 
 def extract_by_keys(reports: DataFrame, readings_url: str, transport: Transport, landing: str, run_id: str,
-                    key: str = "id", size: int = 20, buckets: int = 64, max_connections: int = 10) -> DataFrame:
+                    key: str = "id", size: int = 20, buckets: int | None = None,
+                    max_connections: int = 10) -> DataFrame:
     """Fetch the readings of the given reports in batches of at most ``size`` ids, and land them.
 
     The keys never leave the cluster: distinct ids become batches and URLs as
