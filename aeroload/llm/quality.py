@@ -166,10 +166,10 @@ def rate_quality(documents: DataFrame, *keep: str) -> DataFrame:
     unusual = (far("characters", "usual_characters", "length", CHARACTER_GUARD, CHARACTER_LIMIT)
                | far("common", "usual_common", "n_words", WORD_GUARD, WORD_LIMIT))
     return measured.join(usual, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
-        "doc_id", *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "doc_id", "lang", *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~unusual).alias("kept"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Base measures and quality verdict of every document."""
-    return rate_quality(read_table(spark, source_dir, "documents"))
+    return rate_quality(read_table(spark, source_dir, "documents")).drop("lang")

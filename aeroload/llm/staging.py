@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from aeroload.session import scratch_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One Parquet table of ``source_dir``."""
@@ -18,10 +20,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     Steps that are read more than once are computed once this way, and a lost
     executor costs only the running tasks, because the files are on shared storage.
+    The shuffle files of the step are deleted as soon as it is written.
     """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = scratch_dir(spark, name), spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_bytes(text: Column | str) -> Column:
