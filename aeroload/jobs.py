@@ -195,11 +195,6 @@ def report_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Request planning ---------------------------------------------------------------
 
-API_ROOT = "https://pollen-api.example.test/api/v1"
-REPORTS_URL = f"{API_ROOT}/pollens/"
-READINGS_URL = f"{API_ROOT}/concentrations/"
-
-
 def _date_bounds(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     rp = read_raw(spark, source_dir).reports
     bounds = rp.agg(F.min(parse_date("date")).alias("start"), F.max(parse_date("date")).alias("end"))
@@ -221,8 +216,7 @@ def key_batches(spark: SparkSession, source_dir: str, size: int = 20) -> DataFra
     return batching.key_batches(rp, "id", size, buckets=_buckets(spark))
 
 
-def request_urls(spark: SparkSession, source_dir: str, reports_url: str = REPORTS_URL,
-                 readings_url: str = READINGS_URL) -> DataFrame:
+def request_urls(spark: SparkSession, source_dir: str, reports_url: str, readings_url: str) -> DataFrame:
     """Request URLs of the report windows and the reading batches."""
     windows = date_windows(spark, source_dir)
     batches = key_batches(spark, source_dir)
@@ -250,8 +244,9 @@ def approx_concentration_quantiles(spark: SparkSession, source_dir: str) -> Data
 # Pages ---------------------------------------------------------------------------------
 
 def parse_page_bodies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed report and reading records of the landed pages (bad pages set aside)."""
-    records, _ = pages.parse_page_bodies(read_raw(spark, source_dir).pages)
+    """Typed report and reading records of the landed pages; bad pages are written aside with their URL."""
+    records, quarantine = pages.parse_page_bodies(read_raw(spark, source_dir).pages)
+    quarantine.write.parquet(scratch_dir(spark, "quarantined-pages"))
     return records
 
 

@@ -33,19 +33,22 @@ def date_windows(bounds: DataFrame, start: str = "start", end: str = "end", days
 def key_batches(keys: DataFrame, key: str = "id", size: int = 20, buckets: int | None = None) -> DataFrame:
     """Distinct non-NULL keys cut into batches of at most ``size``: ``batch_id``, ascending ``ids``.
 
-    Keys are hashed into ``buckets`` and numbered within their bucket, so the
-    numbering runs in parallel and no single task sees every key; every key lands
-    in exactly one batch. By default there are as many buckets as the session's
+    Keys are hashed into ``buckets`` and numbered within their bucket, and each
+    bucket continues where those before it end. So the numbering runs in parallel,
+    only one count per bucket meets in one task, and all batches but the last are full. By default there are as many buckets as the session's
     shuffle partitions, so the numbering widens with the cluster's sizing.
     """
     if buckets is None:
         buckets = max(1, int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     distinct = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     bucketed = distinct.withColumn("_b", F.pmod(F.xxhash64("_k"), F.lit(buckets)))
-    numbered = bucketed.withColumn("_n", F.row_number().over(Window.partitionBy("_b").orderBy("_k")))
-    batch = F.floor((F.col("_n") - 1) / F.lit(size))
-    grouped = numbered.groupBy("_b", batch.alias("_batch")).agg(F.sort_array(F.collect_list("_k")).alias("ids"))
-    return grouped.select((F.col("_b") * F.lit(1 << 32) + F.col("_batch")).cast("bigint").alias("batch_id"), "ids")
+    own = F.row_number().over(Window.partitionBy("_b").orderBy("_k"))
+    counts = bucketed.groupBy("_b").agg(F.count("*").alias("_size"))
+    before = counts.select(F.col("_b").alias("_of"), (F.sum("_size").over(Window.orderBy("_b")) - F.col("_size"))
+                           .alias("_before"))
+    numbered = bucketed.withColumn("_own", own).join(before, F.col("_b") == F.col("_of"))
+    batch = F.floor((F.col("_before") + F.col("_own") - 1) / F.lit(size)).cast("bigint")
+    return numbered.groupBy(batch.alias("batch_id")).agg(F.sort_array(F.collect_list("_k")).alias("ids"))
 
 
 def window_urls(windows: DataFrame, base_url: str) -> DataFrame:

@@ -10,10 +10,8 @@ from pyspark.sql import types as T
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename in mapping order, so ``{a: b, b: c}`` turns ``a`` into ``c``; unknown names are ignored."""
-    for old, new in mapping.items():
-        df = df.withColumnRenamed(old, new)
-    return df
+    """Spark's own renaming: pairs apply in the order of ``mapping``, and unknown names are ignored."""
+    return df.withColumnsRenamed(dict(mapping))
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str | T.DataType], strict: bool = False) -> DataFrame:

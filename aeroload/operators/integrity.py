@@ -26,8 +26,11 @@ def join_reconciliation(readings: DataFrame, reports: DataFrame, detail_key: str
     """
     per_key = reports.where(F.col(header_key).isNotNull()).groupBy(F.col(header_key).alias("_k")) \
         .agg(F.count(F.lit(1)).alias("_n"))
-    matched = readings.join(per_key, readings[detail_key] == per_key["_k"], "left") \
+    keyed = readings.where(F.col(detail_key).isNotNull())
+    matched = keyed.join(per_key, keyed[detail_key] == per_key["_k"], "left") \
         .select(F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
+    # Rows without a key match nothing; in the join they would all meet in one task.
+    matched = matched.union(readings.where(F.col(detail_key).isNull()).select(F.lit(0).cast("bigint")))
     counts = matched.agg(
         F.count(F.lit(1)).alias("readings_in"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_out"),

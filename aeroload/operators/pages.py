@@ -7,11 +7,10 @@ instead of failing the job, and record fields are read without a second parse.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeroload.operators.rows import latest_per_key, stored_in_key_range
+from aeroload.operators.rows import latest_per_key
 from aeroload.session import shared_root
 
 REPORT_FIELDS = ("id", "location", "date", "concentrations")
@@ -19,27 +18,39 @@ READING_FIELDS = ("id", "pollen", "allergen", "value")
 RECORD_COLUMNS = ("id", "location", "date", "concentrations", "pollen", "allergen", "value")
 
 
-def _results(body: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(body), "$.results", "array<variant>")
+#: How records are read where the variant parser refuses a page because a record repeats a key.
+LENIENT_RECORD = ("struct<id: string, location: string, date: string, concentrations: array<string>, "
+                  "pollen: string, allergen: string, value: string>")
+
+
+def _results(body: Column, content_key: str = "results") -> Column:
+    """The records array of a page body as variants; NULL where the body is not JSON or has no such array."""
+    strict = F.try_variant_get(F.try_parse_json(body), f"$.{content_key}", "array<variant>")
+    records = F.from_json(body, f"`{content_key}` array<{LENIENT_RECORD}>")[content_key]
+    lenient = F.when(_is_object(body), F.transform(records, F.to_variant_object))
+    return F.coalesce(strict, lenient)
+
+
+def _is_object(body: Column) -> Column:
+    """Whether the whole text is one JSON object."""
+    return F.json_object_keys(body).isNotNull()
 
 
 def _integer(v: Column) -> Column:
-    """A JSON number, or a string of digits, as BIGINT; anything else gives NULL."""
+    """A whole JSON number, or a string of digits, as BIGINT; anything else gives NULL."""
     text = F.trim(F.try_variant_get(v, "$", "string"))
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    number = F.try_variant_get(v, "$", "double")
+    is_number = F.schema_of_variant(v).rlike("^(DOUBLE|FLOAT|DECIMAL)")
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")).when(
+        is_number & (number == F.floor(number)), number.try_cast("bigint"))
 
 
 def _field(rec: Column, name: str) -> Column:
     return F.try_variant_get(rec, f"$.{name}", "variant")
 
 
-def with_results(pages: DataFrame) -> DataFrame:
-    """Pages with ``_results`` (the results array, NULL when malformed or missing)."""
-    return pages.withColumn("_results", _results(F.col("body")))
-
-
-def parse_page_bodies(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed records of every page holding a results array, and the quarantined pages.
+def parse_page_bodies(pages: DataFrame, content_key: str = "results") -> tuple[DataFrame, DataFrame]:
+    """Typed records of every page holding an array under ``content_key``, and the quarantined pages.
 
     Records: ``endpoint, fetched_at`` and the report (``pollens``) or reading
     (``concentrations``) fields; the other endpoint's fields are NULL. Numbers
@@ -47,8 +58,7 @@ def parse_page_bodies(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``endpoint, request_url, page_no, fetched_at`` and ``problem``
     (``malformed_json`` or ``no_results``).
     """
-    parsed = pages.withColumn("_doc", F.try_parse_json("body")) \
-        .withColumn("_results", F.try_variant_get(F.col("_doc"), "$.results", "array<variant>"))
+    parsed = pages.withColumn("_results", _results(F.col("body"), content_key))
     good = parsed.where(F.col("_results").isNotNull())
     rec = F.col("_rec")
     is_report = F.col("endpoint") == F.lit("pollens")
@@ -64,9 +74,10 @@ def parse_page_bodies(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(is_reading, _integer(_field(rec, "allergen"))).alias("allergen"),
         F.when(is_reading, _integer(_field(rec, "value"))).alias("value"),
     )
+    valid = F.try_parse_json("body").isNotNull() | _is_object(F.col("body"))
     quarantine = parsed.where(F.col("_results").isNull()).select(
         "endpoint", "request_url", "page_no", "fetched_at",
-        F.when(F.col("_doc").isNull(), F.lit("malformed_json")).otherwise(F.lit("no_results")).alias("problem"))
+        F.when(valid, F.lit("no_results")).otherwise(F.lit("malformed_json")).alias("problem"))
     return records, quarantine
 
 
@@ -85,61 +96,42 @@ def latest_page_fetch(pages: DataFrame) -> DataFrame:
     return latest_per_key(pages, ["request_url"], [F.col("fetched_at")]).select(*pages.columns)
 
 
-def page_chains(pages: DataFrame, checkpoint_every: int = 8) -> DataFrame:
+def page_chains(pages: DataFrame) -> DataFrame:
     """Follow ``next`` links from every first page and report each chain.
 
     Columns: ``start_url, endpoint, pages, records, complete, cycle``. Each step
-    advances every open chain by one page with a join against the latest fetches;
-    a chain stops at a NULL ``next``, at a URL not landed, or at a URL it has
-    visited (a cycle). Only whether any chain is still open reaches the driver
-    per step, and lineage is cut with ``checkpoint`` every few steps.
+    moves every open chain on by one page. A chain ends at a NULL ``next``, at a
+    URL not landed, or at a URL it has visited (a cycle). Bodies are read once
+    into a narrow checkpointed table, and so is each step, so a step's plan
+    holds nothing of the steps before but their checkpoints.
     """
     shared_root(pages.sparkSession)
     fetched = latest_page_fetch(pages)
-    latest = with_results(fetched).select(
-        F.col("request_url").alias("_url"), F.col("next").alias("_next"),
-        F.col("_results").isNotNull().alias("_ok"),
-        F.coalesce(F.size("_results"), F.lit(0)).cast("bigint").alias("_n"))
+    links = fetched.select(
+        F.col("request_url").alias("_url"), F.col("next").alias("_next"), "endpoint",
+        _results(F.col("body")).alias("_r")).select(
+        "_url", "_next", "endpoint", F.col("_r").isNotNull().alias("_ok"),
+        F.coalesce(F.size("_r"), F.lit(0)).cast("bigint").alias("_n")).checkpoint()
     starts = pages.where(F.col("page_no") == 1).select(F.col("request_url").alias("start_url")).distinct()
-    endpoints = fetched.select(F.col("request_url").alias("start_url"), "endpoint")
-    frontier = starts.select("start_url", F.col("start_url").alias("url"))
-    visited = frontier
-    reached = None
-    ends = None
-    steps = 0
+    visited, frontier = None, starts.withColumn("url", F.col("start_url"))
     while True:
-        step = frontier.join(latest, frontier["url"] == latest["_url"], "inner") \
-            .select("start_url", "url", "_next", "_ok", "_n")
-        page_rows = step.select("start_url", "url", "_ok", "_n")
-        reached = page_rows if reached is None else reached.unionByName(page_rows)
-        lost = frontier.join(latest, frontier["url"] == latest["_url"], "left_anti") \
-            .select("start_url", F.lit("not_landed").alias("_end"))
-        ended = step.where(F.col("_next").isNull()).select("start_url", F.lit("null_next").alias("_end"))
+        step = frontier.join(links, frontier["url"] == links["_url"], "left").select(
+            "start_url", "url", "_next", "endpoint", F.col("_url").isNotNull().alias("_landed"), "_ok", "_n").checkpoint()
+        visited = step if visited is None else visited.unionByName(step)
         moves = step.where(F.col("_next").isNotNull()).select("start_url", F.col("_next").alias("url"))
-        loops = moves.join(visited, ["start_url", "url"], "left_semi").select(
-            "start_url", F.lit("cycle").alias("_end"))
-        frontier = moves.join(visited, ["start_url", "url"], "left_anti")
-        visited = visited.unionByName(frontier)
-        new_ends = lost.unionByName(ended).unionByName(loops)
-        ends = new_ends if ends is None else ends.unionByName(new_ends)
-        steps += 1
-        if steps % checkpoint_every == 0:
-            frontier, visited, reached, ends = (frontier.checkpoint(), visited.checkpoint(),
-                                                reached.checkpoint(), ends.checkpoint())
+        frontier = moves.join(visited.select("start_url", "url"), ["start_url", "url"], "left_anti")
         if frontier.isEmpty():
             break
-    summary = reached.groupBy("start_url").agg(
-        F.count_distinct("url").alias("pages"),
-        F.sum("_n").cast("bigint").alias("records"),
-        F.bool_and("_ok").alias("_all_ok"))
-    out = starts.join(summary, "start_url", "left").join(ends, "start_url", "left") \
-        .join(endpoints, "start_url", "left")
-    return out.select(
-        "start_url", "endpoint",
-        F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        ((F.col("_end") == "null_next") & F.coalesce(F.col("_all_ok"), F.lit(False))).alias("complete"),
-        (F.col("_end") == "cycle").alias("cycle"))
+    # A chain without an end page and without a missing page came back to one it had visited.
+    ended = F.bool_or(F.col("_landed") & F.col("_next").isNull())
+    chains = visited.groupBy("start_url").agg(
+        F.max(F.when(F.col("url") == F.col("start_url"), F.col("endpoint"))).alias("endpoint"),
+        F.count_if("_landed").cast("bigint").alias("pages"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("records"),
+        F.bool_and(F.coalesce("_ok", F.lit(False))).alias("_all_ok"), ended.alias("_ended"),
+        F.bool_and("_landed").alias("_all_landed"))
+    return chains.select("start_url", "endpoint", "pages", "records", (F.col("_ended") & F.col("_all_ok")).alias("complete"),
+                         (F.col("_all_landed") & ~F.col("_ended")).alias("cycle"))
 
 
 def changed_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -147,14 +139,11 @@ def changed_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``incoming`` holds reading records with ``fetched_at``; per id the latest
     fetch wins, ties to the largest value with NULL lowest. NULL differs from
-    any number and equals NULL. Stored rows are read within the incoming id
-    range only.
+    any number and equals NULL.
     """
     latest = latest_per_key(incoming.select("id", "value", "fetched_at"), ["id"],
                             [F.col("fetched_at"), F.col("value").isNotNull(), F.col("value")])
-    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-    near = stored_in_key_range(stored, latest, "id")
-    stored_values = near.select("id", F.col("value").alias("stored_value")).distinct()
+    stored_values = stored.select("id", F.col("value").alias("stored_value")).distinct()
     joined = latest.join(stored_values, "id", "inner")
     return joined.where(~F.col("stored_value").eqNullSafe(F.col("value"))).select(
         "id", "stored_value", F.col("value").alias("new_value"), "fetched_at")
@@ -167,6 +156,5 @@ def wrap_single_record(bodies: DataFrame, schema, body: str = "body") -> DataFra
     no row.
     """
     keep = [c for c in bodies.columns if c != body]
-    is_object = F.ltrim(F.col(body)).startswith("{")
-    one = F.when(is_object, F.array(F.from_json(F.col(body), schema))).otherwise(F.array())
+    one = F.when(_is_object(F.col(body)), F.array(F.from_json(F.col(body), schema))).otherwise(F.array())
     return bodies.select(*keep, F.inline(one))

@@ -11,26 +11,29 @@ are idempotent under their ``load_id``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroload import schemas as S
 from aeroload.functions import parse_date
 from aeroload.operators import pages as P
-from aeroload.operators.rows import distinct_rows, insert_new_only, stored_in_key_range
+from aeroload.operators.rows import distinct_rows, stored_in_key_range
 from aeroload.plans.loads import SPECS
-from aeroload.plans.warehouse import assemble_measurements, load_table, measurement_rows
+from aeroload.plans.warehouse import assemble_measurements, load_table
 from aeroload.session import shared_root
-from aeroload.sources.store import LOAD_COLUMN, WarehouseStore
+from aeroload.sources.store import LOAD_COLUMN, WarehouseStore, period
 
 MEASUREMENT_COLUMNS = S.MEASUREMENTS.fieldNames()
 
 
 def parse_run(pages: DataFrame, store: WarehouseStore, load_id: str) -> tuple[DataFrame, DataFrame]:
-    """Report and reading records of a run's pages; bad pages are written to the store's quarantine."""
+    """Report and reading records of a run's pages, parsed once and landed; bad pages go to the store's quarantine."""
     records, quarantine = P.parse_page_bodies(pages)
+    landed = f"{store.root}/_parsed_pages/{uuid.uuid4().hex}"
+    records.write.parquet(landed)
+    records = store.spark.read.schema(records.schema).parquet(landed)
     (quarantine.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN)
         .parquet(f"{store.root}/_quarantined_pages"))
@@ -53,12 +56,11 @@ def incremental_page_load(pages: DataFrame, store: WarehouseStore, load_id: str,
 def upsert_revised_readings(pages: DataFrame, store: WarehouseStore, load_id: str) -> DataFrame:
     """Merge a run into measurements: stored ids take the winning values, other winners are inserted.
 
-    Only the store partitions holding a winning id are rewritten (dynamic
-    partition overwrite), with repeated rows kept once across them; new ids go
-    to the load's own partition. Stored ids are looked up within the winners' id
-    range, so file statistics skip older loads. The merged rows are
-    checkpointed before the overwrite, so the rewrite never reads files it is
-    replacing. Merging the same pages again changes nothing. Returns the whole
+    Afterwards a winning id has one row, in the earliest load that held it or
+    else in this one. Stored ids are looked up within the winners' id range, and
+    only the months of the loads that hold one are written anew; they are
+    published together with the new rows. Merging the same pages again changes
+    nothing. Rows that do not fit the table are set aside. Returns the whole
     table after the merge.
     """
     records, _ = parse_run(pages, store, load_id)
@@ -74,49 +76,37 @@ def upsert_revised_readings(pages: DataFrame, store: WarehouseStore, load_id: st
         F.col("value").alias("concentration"),
         F.col("location").alias("location_id"),
         F.col("allergen").alias("allergen_id"))
-    fits = F.lit(True)
+    fits = F.col("id").isNotNull()
     for c in spec.int_checked:
         fits = fits & (F.col(c).isNull() | F.col(c).between(S.INT_MIN, S.INT_MAX))
-    incoming = incoming.where(fits).withColumns({c: F.col(c).cast("int") for c in spec.int_checked})
+    narrow = [F.col(c).try_cast(store.schemas["measurements"][c].dataType).alias(c) for c in MEASUREMENT_COLUMNS]
+    store.set_aside("measurements", incoming.where(~fits).select(*narrow), load_id)
     order = F.struct(F.col("fetched_at"), F.col("concentration").isNotNull(), F.col("concentration"),
                      F.col("date"), F.col("location_id"), F.col("allergen_id"))
-    winners = incoming.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(order).alias("_w")).select(
-        "id", *[F.col(f"_w.{c}").alias(c) for c in ("date", "concentration", "location_id", "allergen_id")]) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-
-    stored = store.read_with_load("measurements")
-    stored_near = stored_in_key_range(stored, winners, "id")
-    winner_ids = winners.select(F.col("id").alias("_wid"))
-    touched = stored_near.join(winner_ids, stored_near["id"] == winner_ids["_wid"], "left_semi") \
-        .select(F.col(LOAD_COLUMN).alias("_part")).distinct()
-    affected = stored.join(touched, stored[LOAD_COLUMN] == touched["_part"], "left_semi")
-    w = winners.select(F.col("id").alias("_wid"), *[F.col(c).alias(f"_w_{c}") for c in MEASUREMENT_COLUMNS[1:]])
-    updated = affected.join(w, affected["id"] == w["_wid"], "left").select(
-        "id", *[F.when(F.col("_wid").isNotNull(), F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c)
-                for c in MEASUREMENT_COLUMNS[1:]], LOAD_COLUMN)
-    inserted = winners.join(stored_near.select(F.col("id").alias("_sid")), winners["id"] == F.col("_sid"),
-                            "left_anti").withColumn(LOAD_COLUMN, F.lit(load_id))
-    merged = updated.unionByName(inserted).groupBy(*MEASUREMENT_COLUMNS).agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
     shared_root(store.spark)
-    merged = merged.checkpoint()
-    (merged.sortWithinPartitions("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN).parquet(store.path("measurements")))
-    winners.unpersist()
+    winners = incoming.where(fits).select("fetched_at", *narrow).groupBy("id").agg(F.max(order).alias("_w")).select(
+        "id", *[F.col(f"_w.{c}").alias(c) for c in MEASUREMENT_COLUMNS[1:]]).checkpoint()
+
+    stored = stored_in_key_range(store.read_with_load("measurements"), winners, "id")
+    held = stored.join(winners.select("id"), "id", "left_semi").select("id", LOAD_COLUMN, period("date").alias("_period"))
+    touched = {(row[0], row[1]) for row in held.select(LOAD_COLUMN, "_period").distinct().collect()}
+    untouched = store.read_with_load("measurements", loads_and_periods=touched).join(
+        winners.select("id"), "id", "left_anti")
+    earliest = held.groupBy("id").agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
+    placed = winners.join(earliest, "id", "left").withColumn(LOAD_COLUMN, F.coalesce(LOAD_COLUMN, F.lit(load_id)))
+    store.publish(store.write("measurements", untouched.unionByName(placed), load_id, spec.cluster_by), replaced=touched)
     return store.read("measurements")
 
 
-def load_date_range(staged: DataFrame, store: WarehouseStore, start, end, load_id: str) -> DataFrame:
+def load_date_range(reports: DataFrame, readings: DataFrame, store: WarehouseStore, start, end, load_id: str,
+                    staging_path: str) -> DataFrame:
     """Insert measurements of reports dated in ``[start, end]`` whose id is not stored; returns them.
 
-    The range filter is applied to the parsed date before the anti join, so only
-    the range's rows are shuffled.
+    Reports are filtered by date before anything is joined, so only the range's
+    readings are staged and compared. Rows that do not fit are set aside.
     """
-    s = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
-    e = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
-    candidates = measurement_rows(staged).where(F.col("date").between(F.lit(s), F.lit(e))) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    stored = stored_in_key_range(store.read("measurements", without_load=load_id), candidates, "id")
-    rows = distinct_rows(insert_new_only(candidates, stored, ["id"]))
-    store.write_load("measurements", rows, load_id, ("date",))
-    candidates.unpersist()
-    return store.rows_of_load("measurements", load_id)
+    first, last = (d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in (start, end))
+    within = reports.where(parse_date("date").between(F.lit(first), F.lit(last)))
+    of_range = readings.join(within.select(F.col("id").alias("pollen")).distinct(), "pollen", "left_semi")
+    staged, _ = assemble_measurements(within, of_range, staging_path, proceed=True)
+    return load_table("measurements", staged, store, load_id)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +31,10 @@ class LoadSpec:
 
     ``mode`` is ``append``, ``insert_new`` (skip rows whose ``keys`` are stored)
     or ``overwrite``. ``int_checked`` names columns whose raw values must fit a
-    32-bit integer; rows that do not, or whose text exceeds the table's declared
-    lengths, are set aside instead of loaded. ``bounded_lookup`` reads stored
+    32-bit integer; rows that do not are set aside instead of loaded, and with
+    ``length_checked`` so are those whose text exceeds the table's declared
+    lengths. ``table_schema`` declares a table outside the built-in warehouse.
+    ``bounded_lookup`` reads stored
     keys only within the new rows' key range (worth one extra small job on a
     large table whose keys grow with time).
     """
@@ -50,26 +51,33 @@ class LoadSpec:
     int_checked: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     bounded_lookup: bool = False
+    length_checked: bool = False
+    table_schema: T.StructType | None = None
 
     def schema(self) -> T.StructType:
-        return S.WAREHOUSE[self.table]
+        return self.table_schema or S.WAREHOUSE[self.table]
 
     @classmethod
     def from_options(cls, table: str, rename=None, types=None, parsers=None, transliterate=(), title_case=(),
-                     drop=(), mode: str = "insert_new", keys=("id",)) -> LoadSpec:
+                     drop=(), mode: str = "insert_new", keys=("id",), schema: T.StructType | None = None) -> LoadSpec:
         """A specification from plain options, as a scheduler passes them.
 
         ``parsers`` names a parser per column: ``date`` or ``coordinate``. Integer
-        columns of the table's declared schema are range-checked.
+        columns of a built-in table are range-checked. Any other table needs its
+        ``schema``.
         """
         named = {"date": parse_date, "coordinate": parse_coordinate}
         if mode not in ("append", "insert_new", "overwrite"):
             raise ValueError(f"unknown load mode {mode!r}")
+        if schema is None and table not in S.WAREHOUSE:
+            raise ValueError(f"table {table!r} is not built in, so it needs a schema")
         return cls(table=table, rename=dict(rename or {}), types=dict(types or {}),
                    parsers={c: named[p] for c, p in (parsers or {}).items()},
                    transliterate=tuple(transliterate), title_case=tuple(title_case), drop=tuple(drop),
                    mode=mode, keys=tuple(keys),
-                   int_checked=tuple(c for c in S.INT_COLUMNS[table] if (table, c) != ("measurements", "id")))
+                   table_schema=schema,
+                   int_checked=tuple(f.name for f in (schema or S.WAREHOUSE[table]).fields
+                                     if f.dataType == T.IntegerType()))
 
 
 ALLERGEN_TYPES_LOAD = LoadSpec(
@@ -107,6 +115,7 @@ LOCATIONS_LOAD = LoadSpec(
     transliterate=("name",),
     title_case=("name",),
     int_checked=("id",),
+    length_checked=True,
 )
 
 # The fact id stays 64-bit, so it is not range-checked here.
@@ -137,7 +146,7 @@ def _int_ok(spec: LoadSpec, df: DataFrame) -> Column:
 def _length_ok(spec: LoadSpec, df: DataFrame) -> Column:
     ok = F.lit(True)
     for (table, c), limit in S.MAX_LENGTHS.items():
-        if table == spec.table and c in df.columns:
+        if spec.length_checked and table == spec.table and c in df.columns:
             ok = ok & (F.col(c).isNull() | (F.char_length(c) <= limit))
     return ok
 
@@ -182,29 +191,19 @@ def rows_to_load(raw: DataFrame, spec: LoadSpec, stored: DataFrame | None = None
     return distinct_rows(df)
 
 
-def new_rows_of(raw: DataFrame, spec: LoadSpec, store: WarehouseStore,
-                load_id: str) -> tuple[DataFrame, list[DataFrame]]:
-    """The rows a load adds to ``store``, and the frames kept to compute them.
+def new_rows_of(raw: DataFrame, spec: LoadSpec, store: WarehouseStore, load_id: str) -> DataFrame:
+    """The rows a load adds to ``store``.
 
-    Rows are kept (memory, then disk) because the checks and the write both read
-    them; the caller unpersists the returned frames after the write. For
-    ``insert_new`` the stored table is read without the load's own rows, so a
+    For ``insert_new`` the stored table is read without the load's own rows, so a
     rerun of ``load_id`` after a stop computes exactly the same rows.
     """
-    kept = []
     candidates = fitting_rows(transform(raw, spec), spec)
     if spec.mode == "insert_new":
-        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.append(candidates)
-        key = spec.keys[0]
         stored = store.read(spec.table, without_load=load_id)
         if spec.bounded_lookup and len(spec.keys) == 1:
-            stored = stored_in_key_range(stored, candidates, key)
-        rows = distinct_rows(insert_new_only(candidates, stored, spec.keys))
-    else:
-        rows = distinct_rows(candidates)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    return rows, kept + [rows]
+            stored = stored_in_key_range(stored, candidates, spec.keys[0])
+        candidates = insert_new_only(candidates, stored, spec.keys)
+    return distinct_rows(candidates)
 
 
 def preview(raw: DataFrame, spec: LoadSpec, n: int = 20) -> DataFrame:
@@ -219,14 +218,9 @@ def transform_and_load(raw: DataFrame, spec: LoadSpec, store: WarehouseStore, lo
     ``insert_new`` filters against the table without this load's own rows, so a
     rerun of ``load_id`` after a stop rewrites exactly the same partition.
     """
-    if spec.mode == "overwrite":
-        rows = rows_to_load(raw, spec)
-        store.replace_table(spec.table, rows, load_id)
-        return store.read(spec.table)
-    rows, kept = new_rows_of(raw, spec, store, load_id)
-    store.write_load(spec.table, rows, load_id, spec.cluster_by)
-    for df in kept:
-        df.unpersist()
+    store.declare(spec.table, spec.schema())
+    written = store.write(spec.table, new_rows_of(raw, spec, store, load_id), load_id, spec.cluster_by)
+    store.publish(written, whole=spec.mode == "overwrite")
     return store.rows_of_load(spec.table, load_id)
 
 

@@ -8,10 +8,11 @@ checking keys before each write.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroload import schemas as S
@@ -26,7 +27,6 @@ from aeroload.plans.loads import (
     rows_to_load,
     set_aside_rows,
     transform,
-    transform_and_load,
 )
 from aeroload.sources.files import RawTables
 from aeroload.sources.store import WarehouseStore
@@ -54,8 +54,10 @@ class Warehouse:
         return {name: getattr(self, name) for name in S.LOAD_ORDER}
 
     @classmethod
-    def from_store(cls, store: WarehouseStore) -> Warehouse:
-        return cls(**{name: store.read(name) for name in S.LOAD_ORDER})
+    def from_store(cls, store: WarehouseStore, day: dt.date | None = None) -> Warehouse:
+        """The stored tables; with ``day``, only the files of that day's month are read for the measurements."""
+        tables = {name: store.read(name) for name in S.LOAD_ORDER if name != "measurements"}
+        return cls(**tables, measurements=store.read("measurements", first=day, last=day))
 
 
 def assemble(reports: DataFrame, readings: DataFrame) -> DataFrame:
@@ -78,7 +80,24 @@ def assemble_measurements(reports: DataFrame, readings: DataFrame, staging_path:
     unless ``proceed`` is set, in which case the rows are staged all the same.
     """
     spark = reports.sparkSession
-    counts = reconcile(reports, readings).first().asDict()
+    # Each report row knows how many rows share its id, so one join gives the staging and the counts.
+    same_id = Window.partitionBy("id")
+    numbered = distinct_rows(reports).where("id IS NOT NULL").select(
+        F.col("id").alias("_report"), "location", "date", F.count("*").over(same_id).alias("_matches"),
+        F.row_number().over(same_id.orderBy("date", "location")).alias("_match"))
+    details = distinct_rows(readings)
+    joined = details.where("pollen IS NOT NULL").join(numbered, F.col("pollen") == F.col("_report"), "left")
+    # Readings without a report id match nothing; in the join they would all meet in one task.
+    joined = joined.unionByName(details.where("pollen IS NULL"), allowMissingColumns=True)
+    joined.select(*STAGED_COLUMNS, "_matches", "_match").write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.schema("id bigint, location bigint, date string, allergen bigint, value bigint, "
+                               "_matches bigint, _match int").parquet(staging_path)
+    first = F.coalesce("_match", F.lit(1)) == 1
+    counts = staged.agg(
+        F.count_if(first).alias("readings_in"), F.count("_match").alias("rows_out"),
+        F.count_if(F.col("_match").isNull()).alias("orphans"),
+        F.count_if(first & (F.col("_matches") > 1)).alias("fanned_out")).first().asDict()
+    counts["passed"] = not counts["orphans"] and not counts["fanned_out"]
     spark.createDataFrame([counts]).coalesce(1).write.mode("overwrite").json(f"{staging_path}_reconciliation")
     if not counts["passed"]:
         message = (f"header-detail join: {counts['orphans']} orphan and {counts['fanned_out']} "
@@ -86,9 +105,7 @@ def assemble_measurements(reports: DataFrame, readings: DataFrame, staging_path:
         if not proceed:
             raise ReconciliationError(message)
         log.warning("%s; proceeding", message)
-    assemble(reports, readings).write.mode("overwrite").parquet(staging_path)
-    staged_schema = "id bigint, location bigint, date string, allergen bigint, value bigint"
-    return spark.read.schema(staged_schema).parquet(staging_path), counts
+    return staged.where("_match IS NOT NULL").select(*STAGED_COLUMNS), counts
 
 
 def measurement_rows(staged: DataFrame) -> DataFrame:
@@ -178,25 +195,18 @@ def load_table(table: str, raw: DataFrame, store: WarehouseStore, load_id: str,
     """One warehouse load with its key checks recorded first; returns the rows added.
 
     Rows that do not fit the table are kept under the store's ``_set_aside``
-    folder, and the check counts under ``_load_checks``, both before the write.
-    The load's rows are computed once and kept (memory, then disk) for the
-    checks and the write.
+    folder, and the check counts under ``_load_checks``. The load's rows are
+    written once; the checks read the written files, and only then are the rows
+    published.
     """
     spec = SPECS[table]
-    if not check or spec.mode == "overwrite":
-        if check:
-            _record_set_aside(table, raw, store, load_id)
-        return transform_and_load(raw, spec, store, load_id)
-    new_rows, kept = new_rows_of(raw, spec, store, load_id)
-    try:
+    written = store.write(table, new_rows_of(raw, spec, store, load_id), load_id, spec.cluster_by)
+    if check:
         parents = {t: store.read(t) for (c, _, t, _) in S.FOREIGN_KEYS if c == table}
-        checks = load_checks(table, new_rows, store, load_id, parents, spec.mode)
-        _keep_set_aside(table, raw, store, load_id)
+        checks = load_checks(table, written.rows, store, load_id, parents, spec.mode)
+        store.set_aside(table, set_aside_rows(transform(raw, spec), spec), load_id)
         store.record_checks(f"{load_id}-{table}", checks.unionByName(_set_aside_count(table, store, load_id)))
-        store.write_load(table, new_rows, load_id, spec.cluster_by)
-    finally:
-        for df in kept:
-            df.unpersist()
+    store.publish(written, whole=spec.mode == "overwrite")
     return store.rows_of_load(table, load_id)
 
 
@@ -206,16 +216,6 @@ def _set_aside_count(table: str, store: WarehouseStore, load_id: str) -> DataFra
         F.lit(table).alias("table_name"), F.lit("rows_set_aside").alias("check_name"), "value")
 
 
-def _keep_set_aside(table: str, raw: DataFrame, store: WarehouseStore, load_id: str) -> None:
-    spec = SPECS[table]
-    store.set_aside(table, set_aside_rows(transform(raw, spec), spec), load_id)
-
-
-def _record_set_aside(table: str, raw: DataFrame, store: WarehouseStore, load_id: str) -> None:
-    _keep_set_aside(table, raw, store, load_id)
-    store.record_checks(f"{load_id}-{table}", _set_aside_count(table, store, load_id))
-
-
 def refresh_warehouse(raw: RawTables, store: WarehouseStore, load_id: str, staging_path: str,
                       check: bool = True) -> DataFrame:
     """Load all five tables, parents first, and return ``table_name, row_count``.

@@ -7,7 +7,9 @@ page at a time; pages stream out of the task as Arrow batches, never gathered.
 
 HTTP inside a lazy plan would run again on every action or task retry, so
 every extract is landed once as Parquet (in the shape of the landed-pages table)
-and read back before anything else looks at it.
+and read back before anything else looks at it. A page that failed is recorded
+with its ``problem`` and fails the job, and only a complete extract replaces an
+earlier landing.
 
 The transport is a picklable callable ``url -> (status, body)``; ``HttpTransport``
 uses ``urllib`` with a timeout and bounded retries, and tests pass recorded pages.
@@ -21,6 +23,7 @@ import os
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
@@ -36,15 +39,20 @@ from aeroload.sources.files import land_json, read_json
 
 Transport = Callable[[str], tuple[int, str | None]]
 
-FETCHED = T.StructType(S.LANDED_PAGES.fields + [T.StructField("status", T.IntegerType())])
+FETCHED = T.StructType(S.LANDED_PAGES.fields + [T.StructField("status", T.IntegerType()),
+                                                T.StructField("problem", T.StringType())])
 
 ARROW_FETCHED = pa.schema([
     ("endpoint", pa.string()), ("request_url", pa.string()), ("page_no", pa.int32()),
     ("fetched_at", pa.timestamp("us", tz="UTC")), ("next", pa.string()), ("body", pa.string()),
-    ("status", pa.int32()),
+    ("status", pa.int32()), ("problem", pa.string()),
 ])
 
 
+class ExtractionError(RuntimeError):
+    """Some pages of an extract could not be fetched or read."""
+
+
 class HttpTransport:
     """GET with a timeout; retries connection errors and 5xx/429 answers with exponential backoff."""
 
@@ -72,34 +80,42 @@ class HttpTransport:
             time.sleep(self.backoff * 2 ** (attempt - 1))
 
 
-def _next_link(body: str | None, content_key: str) -> str | None:
-    """The ``next`` URL of a page body, or None when absent, null or unreadable."""
-    if body is None:
-        return None
+def read_page(status: int, body: str | None, content_key: str | None) -> tuple[str | None, str | None]:
+    """The ``next`` URL of an answer and what is wrong with it, each None where there is none.
+
+    An answer must have status 200 and be JSON; a page of a paginated endpoint
+    (one with a ``content_key``) must be an object that holds an array under that key.
+    """
+    if status != 200:
+        return None, f"status {status}"
     try:
-        doc = json.loads(body)
+        doc = json.loads(body or "")
     except ValueError:
-        return None
-    if not isinstance(doc, dict) or content_key not in doc:
-        return None
-    nxt = doc.get("next")
-    return nxt if isinstance(nxt, str) else None
+        return None, "not JSON"
+    if content_key is None:
+        return None, None if isinstance(doc, (list, dict)) else "neither an array nor an object"
+    if not isinstance(doc, dict) or not isinstance(doc.get(content_key), list):
+        return None, f"no array under {content_key}"
+    following = doc.get("next")
+    return (following, None) if following is None or isinstance(following, str) else (None, "next is not a URL")
 
 
-def _page_fetcher(transport: Transport, follow_next: bool, content_key: str, rows_per_batch: int = 64):
+def _page_fetcher(transport: Transport, content_key: str | None, rows_per_batch: int = 64):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[dict] = []
         for batch in batches:
             for row in batch.to_pylist():
-                url, visited, page_no = row["url"], set(), 1
-                while url is not None and url not in visited:
-                    visited.add(url)
+                url, visited = row["url"], set()
+                while url is not None:
                     status, body = transport(url)
-                    nxt = _next_link(body, content_key) if follow_next and status == 200 else None
-                    out.append({"endpoint": row["endpoint"], "request_url": url, "page_no": page_no,
-                                "fetched_at": dt.datetime.now(dt.timezone.utc), "next": nxt, "body": body,
-                                "status": status})
-                    url, page_no = nxt, page_no + 1
+                    visited.add(url)
+                    following, problem = read_page(status, body, content_key)
+                    if following in visited:
+                        problem = "next was already visited"
+                    out.append({"endpoint": row["endpoint"], "request_url": url, "page_no": len(visited),
+                                "fetched_at": dt.datetime.now(dt.timezone.utc), "next": following, "body": body,
+                                "status": status, "problem": problem})
+                    url = None if problem else following
                     if len(out) >= rows_per_batch:
                         yield pa.RecordBatch.from_pylist(out, schema=ARROW_FETCHED)
                         out = []
@@ -109,42 +125,55 @@ def _page_fetcher(transport: Transport, follow_next: bool, content_key: str, row
     return fetch
 
 
-def fetch_pages(urls: DataFrame, transport: Transport, max_connections: int = 10, follow_next: bool = True,
-                content_key: str = "results") -> DataFrame:
-    """Every page of every request in ``urls`` (columns ``endpoint``, ``url``), as landed-page rows plus ``status``.
+def fetch_pages(urls: DataFrame, transport: Transport, max_connections: int = 10,
+                content_key: str | None = "results") -> DataFrame:
+    """Every page of every request in ``urls`` (``endpoint``, ``url``), as landed-page rows with ``status`` and ``problem``.
 
-    A chain stops at a missing or null ``next``, at an error status, or at a URL
-    it already fetched (a cycle guard). Bodies are kept as sent, so malformed
-    pages are set aside later by ``parse_page_bodies``.
+    A chain ends at a missing or null ``next``. An error status, an unreadable
+    page, one without an array under ``content_key``, and a ``next`` that was
+    already visited also end it, and are named in ``problem``. Without a
+    ``content_key`` each URL is asked once.
     """
     ship_package(urls.sparkSession, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     spread = urls.select("endpoint", "url").repartition(max_connections)
-    return spread.mapInArrow(_page_fetcher(transport, follow_next, content_key), FETCHED)
+    return spread.mapInArrow(_page_fetcher(transport, content_key), FETCHED)
 
 
-def land_pages(fetched: DataFrame, landing: str, run_id: str) -> DataFrame:
-    """Land fetched pages once under the run's folder (replacing an earlier attempt) and read them back."""
-    (fetched.withColumn("run", F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run").parquet(landing))
+def land_pages(fetched: DataFrame, landing: str, run_id: str, proceed: bool = False) -> DataFrame:
+    """Fetch once, and land the pages under the run's folder when none of them failed.
+
+    The attempt is kept in a folder of its own below ``_attempts``, so the failed
+    pages can be looked at. They raise ``ExtractionError`` and leave an earlier
+    landing as it was; with ``proceed`` the other pages are landed all the same.
+    """
     spark = fetched.sparkSession
-    landed = spark.read.schema(T.StructType(FETCHED.fields + [T.StructField("run", T.StringType())])) \
-        .parquet(landing)
-    return landed.where(F.col("run") == run_id).drop("run")
+    attempt = f"{landing}/_attempts/{run_id}-{uuid.uuid4().hex[:12]}"
+    fetched.write.parquet(attempt)
+    pages = spark.read.schema(FETCHED).parquet(attempt)
+    failed = pages.where(F.col("problem").isNotNull())
+    example = failed.first()
+    if example is not None and not proceed:
+        raise ExtractionError(f"{failed.count()} pages failed, such as {example.request_url}: {example.problem}; "
+                              f"all pages of this attempt are in {attempt}")
+    landed = f"{landing}/pages/run={run_id}"
+    pages.where(F.col("problem").isNull()).drop("problem").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(landed)
+    return spark.read.schema(T.StructType(FETCHED.fields[:-1])).parquet(landed)
 
 
 def extract_by_date(spark: SparkSession, start, end, reports_url: str, transport: Transport, landing: str,
-                    run_id: str, days: int = 14, max_connections: int = 10) -> DataFrame:
+                    run_id: str, days: int = 14, max_connections: int = 10, proceed: bool = False) -> DataFrame:
     """Fetch every report page of ``[start, end]``, window by window, and land them."""
     bounds = spark.createDataFrame([(start, end)], "start date, end date") \
         if not isinstance(start, DataFrame) else start
     windows = batching.date_windows(bounds, days=days)
     return land_pages(fetch_pages(batching.window_urls(windows, reports_url), transport, max_connections),
-                      landing, run_id)
+                      landing, run_id, proceed)
 
 
 def extract_by_keys(reports: DataFrame, readings_url: str, transport: Transport, landing: str, run_id: str,
                     key: str = "id", size: int = 20, buckets: int | None = None,
-                    max_connections: int = 10) -> DataFrame:
+                    max_connections: int = 10, proceed: bool = False) -> DataFrame:
     """Fetch the readings of the given reports in batches of at most ``size`` ids, and land them.
 
     The keys never leave the cluster: distinct ids become batches and URLs as
@@ -152,19 +181,34 @@ def extract_by_keys(reports: DataFrame, readings_url: str, transport: Transport,
     """
     batches = batching.key_batches(reports.select(key), key, size, buckets)
     return land_pages(fetch_pages(batching.batch_urls(batches, readings_url), transport, max_connections),
-                      landing, run_id)
+                      landing, run_id, proceed)
+
+
+def scrape_endpoint(spark: SparkSession, first_url: str | None, transport: Transport, schema: T.StructType,
+                    landing: str, run_id: str, content_key: str = "results") -> DataFrame:
+    """Fetch a paginated endpoint from its first URL on and land its records as JSON Lines.
+
+    Returns the landed records with ``schema``, one row per record served. No
+    first URL gives no rows; any failed page fails the job.
+    """
+    urls = spark.createDataFrame([("scrape", first_url)], "endpoint string, url string")
+    pages = land_pages(fetch_pages(urls, transport, 1, content_key), landing, run_id)
+    body = T.StructType([T.StructField(content_key, T.ArrayType(schema))])
+    records = pages.select(F.explode(F.from_json("body", body)[content_key]).alias("_r")).select("_r.*")
+    land_json(records, f"{landing}/records")
+    return read_json(spark, f"{landing}/records", schema)
 
 
 def fetch_bodies(urls: DataFrame, transport: Transport, max_connections: int = 10) -> DataFrame:
     """One unpaginated GET per URL: ``endpoint, request_url, page_no, fetched_at, next, body, status``."""
-    return fetch_pages(urls, transport, max_connections, follow_next=False)
+    return fetch_pages(urls, transport, max_connections, content_key=None)
 
 
 def records_of_bodies(bodies: DataFrame, schema: T.StructType) -> DataFrame:
     """Records of bodies that are a JSON array of objects, or a lone object taken as a one-row dataset."""
     as_array = F.from_json("body", T.ArrayType(schema))
     as_object = F.array(F.from_json("body", schema))
-    is_object = F.ltrim("body").startswith("{")
+    is_object = F.json_object_keys("body").isNotNull()
     rows = bodies.select(F.explode(F.when(is_object, as_object).otherwise(as_array)).alias("_r"))
     return rows.select("_r.*")
 

@@ -1,21 +1,24 @@
-"""The warehouse store: Parquet tables with restartable, idempotent loads.
+"""The warehouse store: Parquet tables whose loads appear all at once and can be run again.
 
-Each table is a folder partitioned by ``load_id``. A load writes all its rows
-into its own partition with dynamic partition overwrite, so Spark stages the
-files and swaps the partition in only when the job commits: a stopped load
-leaves no partial rows visible, and running the same load again replaces its
-own partition instead of adding rows twice. New-row filtering reads the table
-without the load's own partition, so a rerun computes exactly the same rows.
+A write puts its files into a folder of its own, divided by load and, for tables
+with a date, by month. They count only once a new version of the table's list of
+parts is published, a single small file that also leaves out the parts they
+replace. So a stopped load changes nothing, readers never see half a load, and a
+rerun of a load replaces that load's rows, also when it has none any more.
+Replaced files stay on disk until the table's owner expires them.
 
 The store assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +33,25 @@ AUDIT = T.StructType([
 ])
 
 
+VERSION = ("version long, parts array<struct<folder: string, load_id: string, load_key: string, period: string>>")
+NO_PERIOD = "none"
+
+
+@dataclass(frozen=True)
+class Written:
+    """Files written for a table but not published yet, and their rows."""
+
+    table: str
+    load_id: str
+    parts: tuple[tuple[str, str, str, str], ...]
+    rows: DataFrame
+
+
+def period(date: Column | str) -> Column:
+    """The month under which a fact's files are kept."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit(NO_PERIOD))
+
+
 class WarehouseStore:
     """Tables under one root folder, each with a declared schema."""
 
@@ -38,47 +60,98 @@ class WarehouseStore:
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def declare(self, table: str, schema: T.StructType) -> None:
+        """Add a table, or check that it was declared with the same columns."""
+        if self.schemas.setdefault(table, schema).fieldNames() != schema.fieldNames():
+            raise ValueError(f"table {table} has other columns")
 
     def _stored_schema(self, table: str) -> T.StructType:
         return T.StructType(self.schemas[table].fields + [T.StructField(LOAD_COLUMN, T.StringType())])
 
-    def read_with_load(self, table: str) -> DataFrame:
-        """All committed rows of a table with their ``load_id``; empty when the table does not exist yet."""
-        schema = self._stored_schema(table)
+    def _published(self, table: str) -> tuple[int, list[tuple[str, str, str, str]]]:
         try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
+            latest = self.spark.read.schema(VERSION).parquet(f"{self.root}/_versions/{table}").orderBy(
+                F.desc("version")).first()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            return self.spark.createDataFrame([], schema)
+            latest = None
+        return (0, []) if latest is None else (latest.version, [tuple(part) for part in latest.parts])
 
-    def read(self, table: str, without_load: str | None = None) -> DataFrame:
-        """The committed rows of a table (declared columns), optionally without one load's rows."""
-        df = self.read_with_load(table)
-        if without_load is not None:
-            df = df.where(F.col(LOAD_COLUMN) != F.lit(without_load))
-        return df.select(*self.schemas[table].fieldNames())
+    def _read_parts(self, table: str, parts) -> DataFrame:
+        paths = [f"{self.root}/{table}/{folder}/load_key={key}/period={month}" for folder, _, key, month in parts]
+        schema = self._stored_schema(table)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read_with_load(self, table: str, without_load: str | None = None,
+                       loads_and_periods: set[tuple[str, str]] | None = None,
+                       first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """Published rows with their ``load_id``; empty when the table does not exist yet.
+
+        Rows can be limited to other loads, to some (load, month) pairs, or to the months from
+        ``first`` to ``last``; files of other months are not opened.
+        """
+        _, parts = self._published(table)
+        parts = [part for part in parts if part[1] != without_load]
+        if loads_and_periods is not None:
+            parts = [part for part in parts if (part[1], part[3]) in loads_and_periods]
+        if first is not None or last is not None:
+            low, high = f"{first or dt.date.min:%Y-%m}", f"{last or dt.date.max:%Y-%m}"
+            parts = [part for part in parts if low <= part[3] <= high and part[3] != NO_PERIOD]
+        return self._read_parts(table, parts)
+
+    def read(self, table: str, without_load: str | None = None, first: dt.date | None = None,
+             last: dt.date | None = None) -> DataFrame:
+        """The published rows of a table (declared columns), optionally without one load's rows or within some months."""
+        return self.read_with_load(table, without_load, first=first, last=last).select(*self.schemas[table].fieldNames())
 
     def rows_of_load(self, table: str, load_id: str) -> DataFrame:
         """The rows one load added."""
-        df = self.read_with_load(table)
-        return df.where(F.col(LOAD_COLUMN) == F.lit(load_id)).select(*self.schemas[table].fieldNames())
+        _, parts = self._published(table)
+        return self._read_parts(table, [part for part in parts if part[1] == load_id]).select(
+            *self.schemas[table].fieldNames())
+
+    def write(self, table: str, rows: DataFrame, load_id: str, cluster_by: tuple[str, ...] = ()) -> Written:
+        """Write rows without publishing them. Rows may bring a ``load_id`` of their own.
+
+        With ``cluster_by`` the rows are dealt to files by ranges of these columns,
+        so that a busy month is written by several tasks and a day lies in few files.
+        """
+        dated = "date" in self.schemas[table].fieldNames()
+        out = rows if LOAD_COLUMN in rows.columns else rows.withColumn(LOAD_COLUMN, F.lit(load_id))
+        out = out.select(*self._stored_schema(table).fieldNames(), F.md5(F.col(LOAD_COLUMN).cast("binary")).alias("load_key"),
+                         (period("date") if dated else F.lit(NO_PERIOD)).alias("period"))
+        if cluster_by:
+            out = out.repartitionByRange(*cluster_by).sortWithinPartitions("load_key", "period", *cluster_by)
+        folder = uuid.uuid4().hex
+        out.write.partitionBy("load_key", "period").parquet(f"{self.root}/{table}/{folder}")
+        schema = T.StructType([*self._stored_schema(table).fields, T.StructField("load_key", T.StringType()),
+                               T.StructField("period", T.StringType())])
+        found = self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{folder}").select(
+            LOAD_COLUMN, "load_key", "period").distinct().collect()
+        parts = tuple((folder, *row) for row in found)
+        return Written(table, load_id, parts, self._read_parts(table, parts).select(*self.schemas[table].fieldNames()))
+
+    def publish(self, written: Written, replaced: set[tuple[str, str]] | None = None, whole: bool = False) -> None:
+        """Make written rows count, in place of the load's earlier rows.
+
+        ``replaced`` names (load, month) pairs to retire instead, and ``whole``
+        retires the whole table.
+        """
+        version, parts = self._published(written.table)
+        retired = (lambda part: True) if whole else (lambda part: part[1] == written.load_id) if replaced is None \
+            else (lambda part: (part[1], part[3]) in replaced)
+        kept = [part for part in parts if not retired(part)]
+        self.spark.createDataFrame([(version + 1, [*kept, *written.parts])], VERSION).coalesce(1).write.mode(
+            "append").parquet(f"{self.root}/_versions/{written.table}")
 
     def write_load(self, table: str, rows: DataFrame, load_id: str, cluster_by: tuple[str, ...] = ()) -> None:
-        """Commit ``rows`` as the load's partition, replacing an earlier attempt of the same load."""
-        out = rows.select(*self.schemas[table].fieldNames()).withColumn(LOAD_COLUMN, F.lit(load_id))
-        if cluster_by:
-            out = out.sortWithinPartitions(*cluster_by)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_COLUMN).parquet(self.path(table)))
+        """Write and publish the rows of a load, replacing an earlier attempt of the same load."""
+        self.publish(self.write(table, rows, load_id, cluster_by))
 
     def replace_table(self, table: str, rows: DataFrame, load_id: str) -> None:
-        """Empty the table and refill it with ``rows`` under the declared schema."""
-        out = rows.select(*self.schemas[table].fieldNames()).withColumn(LOAD_COLUMN, F.lit(load_id))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_COLUMN) \
-            .parquet(self.path(table))
+        """Refill the table with ``rows``; until they are written the old rows stay."""
+        self.publish(self.write(table, rows, load_id), whole=True)
 
     def set_aside(self, table: str, rows: DataFrame, load_id: str) -> None:
         """Keep the rows a load could not take (they do not fit the table) under ``_set_aside/<table>``."""

@@ -26,7 +26,7 @@ UPDATES_SCHEMA = "id bigint, fetched_at timestamp, date string, location bigint"
 def first_arrivals(pages: DataFrame) -> DataFrame:
     """Per report id, the record with the earliest fetch (ties: smallest date text, NULL last)."""
     records, _ = P.parse_page_bodies(pages)
-    reports = records.where(F.col("endpoint") == "pollens")
+    reports = records.where((F.col("endpoint") == "pollens") & F.col("id").isNotNull())
     first = F.min(F.struct(F.col("fetched_at"), F.col("date").isNull().alias("_no_date"), F.col("date"),
                            F.col("location")))
     return reports.groupBy("id").agg(first.alias("_f")).select(

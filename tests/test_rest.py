@@ -1,7 +1,7 @@
 import json
 import urllib.parse
 
-from pyspark.sql import functions as F
+import pytest
 
 from aeroload import schemas as S
 from aeroload.operators import pages as P
@@ -20,23 +20,56 @@ def body(records, nxt=None):
     return json.dumps({"next": nxt, "results": records})
 
 
-def test_pagination_follows_next_and_stops_on_cycles(spark, scratch):
-    service = made_up_service({
-        "a1": body([{"id": 1}, {"id": 2}], "a2"), "a2": body([], "a3"), "a3": body([{"id": 3}]),
-        "b1": body([{"id": 4}], "b2"), "b2": body([{"id": 5}], "b1"),
-        "c1": json.dumps({"detail": "no results here"}),
-    })
-    urls = spark.createDataFrame([("pollens", "a1"), ("pollens", "b1"), ("pollens", "c1"), ("pollens", "zz")],
-                                 "endpoint string, url string")
-    landed = rest.land_pages(rest.fetch_pages(urls, service, max_connections=3), scratch, "run")
-    got = sorted((r.request_url, r.page_no, r.status) for r in landed.collect())
-    assert got == [("a1", 1, 200), ("a2", 2, 200), ("a3", 3, 200), ("b1", 1, 200), ("b2", 2, 200),
-                   ("c1", 1, 200), ("zz", 1, 404)]
-    records, quarantine = P.parse_page_bodies(landed.drop("status").where(F.col("status") == 200))
-    assert sorted(r.id for r in records.collect()) == [1, 2, 3, 4, 5]
-    assert [r.request_url for r in quarantine.collect()] == ["c1"]
-    again = rest.land_pages(rest.fetch_pages(urls, service, max_connections=2), scratch, "run")
-    assert again.count() == 7
+def urls_of(spark, *urls):
+    return spark.createDataFrame([("pollens", url) for url in urls], "endpoint string, url string")
+
+
+def test_pagination_follows_next(spark, scratch):
+    service = made_up_service({"a1": body([{"id": 1}, {"id": 2}], "a2"), "a2": body([], "a3"), "a3": body([{"id": 3}]),
+                               "b1": body([{"id": 4}])})
+    for _ in range(2):
+        landed = rest.land_pages(rest.fetch_pages(urls_of(spark, "a1", "b1"), service, 3), scratch, "run")
+        assert sorted((r.request_url, r.page_no) for r in landed.collect()) == [("a1", 1), ("a2", 2), ("a3", 3), ("b1", 1)]
+    records, quarantine = P.parse_page_bodies(landed)
+    assert sorted(r.id for r in records.collect()) == [1, 2, 3, 4] and quarantine.isEmpty()
+
+
+@pytest.mark.parametrize("second, problem", [
+    ((503, "busy"), "status 503"), ((200, '{"detail": "x"}'), "no array under results"),
+    ((200, '{"next": null, "resu'), "not JSON"), ((200, body([], "a1")), "next was already visited")])
+def test_a_page_that_fails_in_mid_chain_fails_the_job_and_keeps_the_landing(spark, scratch, second, problem):
+    good = made_up_service({"a1": body([{"id": 1}])})
+    rest.land_pages(rest.fetch_pages(urls_of(spark, "a1"), good), scratch, "run")
+
+    class Failing:
+        def __call__(self, url):
+            return (200, body([{"id": 9}], "a2")) if url == "a1" else second
+
+    with pytest.raises(rest.ExtractionError, match=problem):
+        rest.land_pages(rest.fetch_pages(urls_of(spark, "a1"), Failing()), scratch, "run")
+    kept = spark.read.parquet(f"{scratch}/pages")
+    assert [json.loads(r.body)["results"] for r in kept.collect()] == [[{"id": 1}]]
+    landed = rest.land_pages(rest.fetch_pages(urls_of(spark, "a1"), Failing()), scratch, "run", proceed=True)
+    assert [r.request_url for r in landed.collect()] == ["a1"]
+
+
+def test_a_failed_list_does_not_replace_a_good_one(spark, scratch):
+    urls = {"allergen_types": "t", "locations": "s"}
+    good = {"t": '[{"id": 1, "name": "А"}]', "s": '[{"id": 5, "name": "Б", "longitude": "20.1"}]'}
+    landed = rest.rest_fetch_dimensions(spark, urls, made_up_service(good), scratch, "run")
+    assert [(r.id, r.name, r.longitude, r.latitude) for r in landed["locations"].collect()] == [(5, "Б", "20.1", None)]
+    with pytest.raises(rest.ExtractionError, match="status 404"):
+        rest.rest_fetch_dimensions(spark, urls, made_up_service({"t": good["t"]}), scratch, "run")
+    assert landed["locations"].count() == 1
+
+
+def test_scraping_takes_the_records_under_the_given_key(spark, scratch):
+    pages = {"i1": json.dumps({"next": "i2", "items": [{"id": 1, "name": "a"}, {"id": 1, "name": "a"}]}),
+             "i2": json.dumps({"next": "i3", "items": []}), "i3": json.dumps({"items": [{"id": 2, "name": None}]})}
+    scrape = lambda url: rest.scrape_endpoint(spark, url, made_up_service(pages), S.RAW_ALLERGEN_TYPES, scratch, "run",
+                                              content_key="items")
+    assert sorted((r.id, r.name) for r in scrape("i1").collect()) == [(1, "a"), (1, "a"), (2, None)]
+    assert scrape(None).count() == 0
 
 
 def test_extract_by_date_requests_each_window(spark, scratch):
@@ -78,16 +111,23 @@ def test_bodies_as_records(spark):
 def test_http_transport_gives_up_after_its_retries():
     import urllib.error
 
-    import pytest
-
     transport = rest.HttpTransport(timeout=1, retries=1, backoff=0)
     with pytest.raises(urllib.error.URLError):
         transport("bogus-scheme://nowhere/")
 
 
-def test_next_link_reading():
-    assert rest._next_link(body([], "u2"), "results") == "u2"
-    assert rest._next_link(body([]), "results") is None
-    assert rest._next_link('{"detail": "x", "next": "u"}', "results") is None
-    assert rest._next_link('{"next": "u", "results": [', "results") is None
-    assert rest._next_link(None, "results") is None
+def test_a_cut_off_object_gives_no_row(spark):
+    bodies = spark.createDataFrame([('{"next": "u", "resu',), ("[1]",)], "body string")
+    assert P.wrap_single_record(bodies, "next string").count() == 0
+
+
+def test_numbers_are_read_by_their_type_and_repeated_keys_do_not_lose_a_page(spark):
+    records = '[{"id": 1e3, "value": "1e3"}, {"id": "12", "value": 2.0}, {"id": true, "value": 1.5}]'
+    pages = spark.createDataFrame([
+        ("concentrations", "u1", 1, None, None, '{"results": %s}' % records),
+        ("concentrations", "u2", 1, None, None, '{"results": [{"id": 7, "value": 1, "value": 1}, {"id": 8, "value": 3}]}')],
+        S.LANDED_PAGES)
+    found, quarantine = P.parse_page_bodies(pages)
+    assert sorted(((r.id, r.value) for r in found.collect()), key=str) == \
+        sorted([(1000, None), (12, 2), (None, None), (7, 1), (8, 3)], key=str)
+    assert quarantine.isEmpty()

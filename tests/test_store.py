@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeroload import schemas as S
 from aeroload.operators import batching
@@ -29,11 +30,17 @@ def test_stopped_load_leaves_nothing_and_rerun_is_exact(spark, scratch):
     assert len(expected) == 8
 
     store = WarehouseStore(spark, f"{scratch}/wh")
-    # The first attempt is made to fail part-way through its write.
-    failing = staged.withColumn("id", F.when(F.col("id") >= 104, F.raise_error(F.lit("stopped")))
-                                .otherwise(F.col("id")))
-    with pytest.raises(Exception, match="stopped"):
-        warehouse.load_table("measurements", failing, store, "daily", check=False)
+
+    class Stopped(WarehouseStore):
+        """Fails once the files of the earlier ids are written."""
+
+        def write(self, table, rows, load_id, cluster_by=()):
+            part = super().write(table, rows.where("id < 104"), load_id, cluster_by)
+            assert part.rows.count() > 0
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        warehouse.load_table("measurements", staged, Stopped(spark, store.root), "daily")
     assert store.read("measurements").count() == 0
     warehouse.load_table("measurements", staged, store, "daily")
     warehouse.load_table("measurements", staged, store, "daily")
@@ -71,6 +78,37 @@ def test_upsert_revises_inserts_and_is_idempotent(spark, scratch):
     assert rows_of(incremental.upsert_revised_readings(pages, store, "run3")) == after
 
 
+def test_a_stopped_overwrite_keeps_the_table_and_an_empty_rerun_clears_its_rows(spark, scratch):
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    thresholds = spark.createDataFrame([(1, 10, 20, 30), (2, 1, 2, 3)], S.ALLERGEN_THRESHOLDS)
+    store.replace_table("allergen_thresholds", thresholds, "one")
+    failing = thresholds.withColumn("allergen_id", F.raise_error(F.lit("stopped")).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace_table("allergen_thresholds", failing, "two")
+    assert store.read("allergen_thresholds").count() == 2
+    store.write_load("allergen_thresholds", thresholds, "more")
+    store.write_load("allergen_thresholds", thresholds.limit(0), "more")
+    assert rows_of(store.read("allergen_thresholds")) == rows_of(thresholds)
+
+
+def test_upsert_clears_an_id_from_every_load_and_leaves_other_months_alone(spark, scratch):
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    day, other = dt.date(2024, 9, 4), dt.date(2023, 5, 1)
+    store.write_load("measurements", spark.createDataFrame(
+        [(101, day, 1, 1, 3), (90, other, 5, 1, 3)], S.MEASUREMENTS), "a")
+    store.write_load("measurements", spark.createDataFrame([(101, day, 2, 1, 3)], S.MEASUREMENTS), "b")
+    old = set(store.read("measurements", last=other).inputFiles())
+    page = lambda kind, record: (kind, kind, 1, dt.datetime(2027, 1, 3), None, json.dumps({"results": [record]}))
+    pages = spark.createDataFrame([  # made-up pages of a later run
+        page("pollens", {"id": 10, "location": 1, "date": "2024-09-04"}),
+        page("concentrations", {"id": 101, "pollen": 10, "allergen": 3, "value": 41})], S.LANDED_PAGES)
+    after = incremental.upsert_revised_readings(pages, store, "run")
+    assert rows_of(after) == [(90, other, 5, 1, 3), (101, day, 41, 1, 3)]
+    assert set(store.read("measurements", last=other).inputFiles()) == old
+    one_day = warehouse.Warehouse.from_store(store, day).measurements
+    assert [r.id for r in one_day.collect()] == [101] and not old & set(one_day.inputFiles())
+
+
 def test_day_partitioned_table_prunes_to_one_day(spark, scratch):
     wh = warehouse.build_warehouse(golden.raw_tables(spark))
     daily.write_by_day(wh.measurements, f"{scratch}/by_day")
@@ -104,7 +142,8 @@ def test_plans_stay_in_the_jvm_and_batch_windows_are_bucketed(spark):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
     keys = spark.range(100).toDF("id")
     plan = batching.key_batches(keys, buckets=4)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
+    assert "hashpartitioning(_b" in plan
+    assert sorted(len(r.ids) for r in batching.key_batches(keys, buckets=4).collect()) == [20] * 5
 
 
 def test_rows_that_do_not_fit_are_set_aside(spark, scratch):
@@ -142,5 +181,11 @@ def test_generic_load_from_a_json_landing(spark, scratch):
     store.write_load("allergen_types", spark.createDataFrame([(2, "Stored", None)], S.ALLERGEN_TYPES), "old")
     added = load_path(spark, f"{scratch}/landing", spec, store, "new", "json", S.RAW_ALLERGEN_TYPES)
     assert sorted(tuple(r) for r in added.collect()) == [(1, "Drveće", None), (3, None, None)]
+    # A table that is not built in is loaded by its own schema.
+    own = LoadSpec.from_options("my_table", types={"id": "int"}, schema=T.StructType.fromDDL("id int, name string"))
+    added = load_path(spark, f"{scratch}/landing", own, store, "new", "json", S.RAW_ALLERGEN_TYPES)
+    assert added.count() == 3 and rows_of(added.where("id < 3")) == [(1, "ДРВЕЋЕ"), (2, "ТРАВЕ")]
+    with pytest.raises(ValueError, match="schema"):
+        LoadSpec.from_options("my_table")
     with pytest.raises(ValueError, match="missing"):
         LoadSpec.from_options("allergen_types", mode="missing")
