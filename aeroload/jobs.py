@@ -17,7 +17,7 @@ from aeroload.functions import day_in_zone, parse_coordinate, parse_date, title_
 from aeroload.operators import batching, coverage, integrity, joins, pages, rows, stats
 from aeroload.operators.rows import distinct_rows
 from aeroload import schemas as S
-from aeroload.plans import daily, incremental, loads, reports, warehouse
+from aeroload.plans import analysis, daily, incremental, loads, reports, warehouse
 from aeroload.plans.warehouse import build_warehouse
 from aeroload.session import scratch_dir
 from aeroload.sources.files import land_json, read_json, read_raw
@@ -62,6 +62,31 @@ def worst_level_per_location_day(spark: SparkSession, source_dir: str) -> DataFr
     return reports.worst_level_per_location_day(_warehouse(spark, source_dir))
 
 
+def pollen_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start, peak, end and weight of each allergen's season per station and year."""
+    return analysis.pollen_seasons(_warehouse(spark, source_dir))
+
+
+def high_load_episodes(spark: SparkSession, source_dir: str, least: int = analysis.HIGH) -> DataFrame:
+    """Unbroken runs of days with a high load per station and allergen."""
+    return analysis.high_load_episodes(_warehouse(spark, source_dir), least)
+
+
+def implausible_concentrations(spark: SparkSession, source_dir: str, factor: int = analysis.SPIKE_FACTOR) -> DataFrame:
+    """Stored concentrations that are negative or far beyond the allergen's usual range."""
+    return analysis.implausible_concentrations(_warehouse(spark, source_dir), factor)
+
+
+def monthly_bulletin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean concentration per month and allergen group, next to what is normal for that month."""
+    return analysis.monthly_bulletin(_warehouse(spark, source_dir))
+
+
+def forecast_concentrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concentrations forecast per station, allergen and day of the last year from the years before."""
+    return analysis.forecast_concentrations(_warehouse(spark, source_dir))
+
+
 # Text and parsing ------------------------------------------------------------
 
 def transliterate_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,7 +361,7 @@ def transform_and_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The generic load, configured by options, loading stations into a named table."""
     spec = loads.LoadSpec.from_options(
         "locations", types={"id": "int"}, parsers={"longitude": "coordinate", "latitude": "coordinate"},
-        transliterate=["name"], title_case=["name"], mode="insert_new")
+        transliterate=["name"], title_case=["name"], mode="insert_new", length_checked=True)
     store = _fresh_store(spark, "transform-and-load")
     return loads.transform_and_load(read_raw(spark, source_dir).locations, spec, store, "initial")
 

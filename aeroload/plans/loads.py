@@ -59,7 +59,8 @@ class LoadSpec:
 
     @classmethod
     def from_options(cls, table: str, rename=None, types=None, parsers=None, transliterate=(), title_case=(),
-                     drop=(), mode: str = "insert_new", keys=("id",), schema: T.StructType | None = None) -> LoadSpec:
+                     drop=(), mode: str = "insert_new", keys=("id",), schema: T.StructType | None = None,
+                     length_checked: bool = False) -> LoadSpec:
         """A specification from plain options, as a scheduler passes them.
 
         ``parsers`` names a parser per column: ``date`` or ``coordinate``. Integer
@@ -75,7 +76,7 @@ class LoadSpec:
                    parsers={c: named[p] for c, p in (parsers or {}).items()},
                    transliterate=tuple(transliterate), title_case=tuple(title_case), drop=tuple(drop),
                    mode=mode, keys=tuple(keys),
-                   table_schema=schema,
+                   table_schema=schema, length_checked=length_checked,
                    int_checked=tuple(f.name for f in (schema or S.WAREHOUSE[table]).fields
                                      if f.dataType == T.IntegerType()))
 

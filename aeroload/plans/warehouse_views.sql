@@ -14,7 +14,6 @@ allergen_types AS (
          CAST(NULL AS VARCHAR) AS name
   FROM tl_types
   WHERE (id IS NULL OR id BETWEEN -2147483648 AND 2147483647)
-    AND (latin IS NULL OR length(latin) <= 50)
 ),
 tl_taxa AS (
   SELECT *, translate(replace(replace(replace(replace(replace(replace(localized_name,
@@ -38,7 +37,6 @@ allergens AS (
   WHERE (id IS NULL OR id BETWEEN -2147483648 AND 2147483647)
     AND (type IS NULL OR type BETWEEN -2147483648 AND 2147483647)
     AND (allergenicity IS NULL OR allergenicity BETWEEN -2147483648 AND 2147483647)
-    AND (name IS NULL OR length(name) <= 50) AND (latin IS NULL OR length(latin) <= 50)
 ),
 allergen_thresholds AS (
   SELECT DISTINCT CAST(allergen_id AS INTEGER) AS allergen_id, CAST(moderate_threshold AS INTEGER) AS moderate_threshold,
