@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeroload.llm.staging import staged
+
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
 #: Units (bytes or words) that a task lays out at once; a longer single text is laid out alone.
@@ -77,10 +79,11 @@ def with_identity(documents: DataFrame, *carried: str) -> DataFrame:
 def repeated(rows: DataFrame, name: str, *more: str) -> DataFrame:
     """The rows whose value of ``name`` occurs twice or more.
 
-    Counting merges on the map side and the rows are joined to the counted
-    values, so a value held by a third of the rows does not go to one task.
+    Counting merges on the map side. The repeated values are written before the
+    rows are joined to them, because adaptive execution can only divide the rows
+    of a frequent value in a join of two plain inputs.
     """
-    twice = rows.groupBy(name).agg(F.count("*").alias("_n")).where("_n > 1").select(name)
+    twice = staged(rows.groupBy(name).agg(F.count("*").alias("_n")).where("_n > 1").select(name), "repeated")
     return rows.join(twice, name, "left_semi")
 
 
