@@ -29,6 +29,8 @@ COMMON_WORDS = {
 #: Least length for a comparison (characters; words), and the largest distance that passes.
 CHARACTER_GUARD, CHARACTER_LIMIT = 200, 0.15
 WORD_GUARD, WORD_LIMIT = 1000, 0.15
+#: Languages whose references (under 1 kB each) are sent to every task.
+MOST_BROADCAST = 10_000
 
 
 def let(value: Column, use) -> Column:
@@ -160,7 +162,9 @@ def rate_quality(documents: DataFrame, *keep: str) -> DataFrame:
         ((F.col("n_words") < LEAST_WORDS)
         | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"))
 
-    usual = language_references(measured).withColumnRenamed("lang", "_lang")
+    usual = staged(language_references(measured).withColumnRenamed("lang", "_lang"), "references")
+    if usual.count() <= MOST_BROADCAST:  # else a join by language, which moves the texts
+        usual = F.broadcast(usual)
     far = lambda own, other, length, guard, limit: F.coalesce(
         (F.col(length) >= guard) & (jensen_shannon(F.col(own), F.col(other)) > limit), F.lit(False))
     unusual = (far("characters", "usual_characters", "length", CHARACTER_GUARD, CHARACTER_LIMIT)
