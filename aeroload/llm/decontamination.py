@@ -1,9 +1,10 @@
 """Benchmark questions leaked into documents, also with other numbers, names or units.
 
-Texts are compared as templates: numbers, names and units become typed slots.
-Windows of template words are hash-joined between documents and benchmark items,
-and a match counts only if its slots agree: each value of the item stands for
-one value of the document throughout, and no two for the same one.
+Texts are compared as templates: numbers, names and units become typed slots, of
+one or more words each. Windows of template words are hash-joined between
+documents and benchmark items, and a match counts only if its slots agree: each
+value of the item stands for one value of the document throughout, and no two
+for the same one. Words may be missing or added between matching windows.
 """
 
 from __future__ import annotations
@@ -20,22 +21,30 @@ from aeroload.llm.staging import read_table, staged
 WINDOW = 8
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
+#: Template words that may be added to or missing from an item in a document, in all.
+MOST_SHIFT = 8
 #: Window hashes of the benchmark that are sent to every task to sort out other windows early (8 bytes each).
 MOST_BROADCAST = 2_000_000
+#: Words whose windows are computed together.
+CHUNK = 100_000
 
-NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty "
-                         "sixty seventy eighty ninety hundred thousand million billion".split())
+NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "
+                         "sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety "
+                         "hundred thousand million billion".split())
 UNITS = frozenset("mm cm m km in ft feet foot inch inches yard yards mile miles meter meters metre metres mg g kg lb lbs oz "
                   "gram grams ton tons ml l liter liters litre litres gallon gallons s sec seconds minute minutes min h hr "
                   "hour hours day days week weeks month months year years dollar dollars euro euros cent cents pound "
                   "pounds usd eur percent degrees mph kmh".split())
 NUMBER = re.compile(r"[^\w]*\d[\d.,:/]*[^\w]*")
 NUMBER_SLOT, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
-WINDOWS = "id long, place long, hash long, slots array<string>, windows long"
+FACTOR = 0x9E3779B97F4A7C15
+WINDOWS = "id long, place long, at long, hash long, slots array<string>, windows long"
+#: What is known of a word: a number, a unit, a capital, the end of a sentence, the end of a phrase.
+IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS_SENTENCE, ENDS_PHRASE = 1, 2, 4, 8, 16
 
 
-class Templates(dict):
-    """Turns words into template codes: that of a slot, or a hash of the word's letters in lower case.
+class Words(dict):
+    """Hashes of words (their letters in lower case) and what is known of each word.
 
     Each distinct word is examined once; the dictionary maps it to its row in the
     arrays of what was found, and starts afresh beyond ``MOST_WORDS`` words.
@@ -51,57 +60,115 @@ class Templates(dict):
         from xxhash import xxh64_intdigest
 
         plain = re.sub(r"[\W_]+", "", word).lower()
-        number = plain in NUMBER_WORDS or NUMBER.fullmatch(word) is not None
+        parts = re.findall(r"[^\W_]+", word.lower())
+        number = bool(parts) and NUMBER_WORDS.issuperset(parts) or NUMBER.fullmatch(word) is not None
         capital = word.lstrip("\"'([{")[:1].isupper()
-        closing = word.rstrip("\"')]}")[-1:] in tuple(".!?:|")
+        last = word.rstrip("\"')]}")[-1:]
         self.hashes.append(xxh64_intdigest(plain) | 4)  # codes up to 3 are slots
-        self.kinds.append(number | (plain in UNITS) << 1 | capital << 2 | closing << 3)
+        self.kinds.append(IS_NUMBER * number | IS_UNIT * (plain in UNITS) | IS_CAPITAL * capital
+                          | ENDS_SENTENCE * (last in tuple(".!?:|")) | ENDS_PHRASE * (not word[-1].isalnum()))
         self[word] = at = len(self.hashes) - 1
         return at
 
-    def __call__(self, words: list[str]) -> np.ndarray:
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self) > self.MOST_WORDS:
             self.clear()
             self.hashes, self.kinds = array("Q"), array("B")
-        rows = np.array([self[word] for word in words], np.int64)
-        codes, kinds = np.frombuffer(self.hashes, np.uint64)[rows], np.frombuffer(self.kinds, np.uint8)[rows]
-        after = np.concatenate([[8], kinds[:-1]])
-        codes[(kinds & 4 > 0) & (after & 8 == 0)] = NAME  # a capital inside a sentence
-        codes[(kinds & 2 > 0) & (after & 1 > 0)] = UNIT
-        codes[kinds & 1 > 0] = NUMBER_SLOT
-        return codes
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.frombuffer(self.hashes, np.uint64)[rows], np.frombuffer(self.kinds, np.uint8)[rows]
+
+
+class Template:
+    """Template of several texts at once: ``codes`` (slots or word hashes), and the word at which each ``starts``."""
+
+    def __init__(self, hashes: np.ndarray, kinds: np.ndarray, before: np.ndarray, names: np.ndarray):
+        codes = hashes.copy()
+        codes[names] = NAME
+        codes[(kinds & IS_UNIT > 0) & (before & IS_NUMBER > 0)] = UNIT
+        codes[kinds & IS_NUMBER > 0] = NUMBER_SLOT
+        goes_on = np.zeros(len(codes), bool)  # 'New York' and 'twenty five' are one slot each
+        goes_on[1:] = (codes[1:] == codes[:-1]) & (codes[1:] <= NAME) & (before[1:] & ENDS_PHRASE == 0)
+        self.starts = np.flatnonzero(~goes_on)
+        self.codes = codes[self.starts]
+        self.order = np.cumsum(~goes_on) - 1
+
+    def windows(self, size: int, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of each window of ``size`` codes, and whether it lies in one text and is not mostly slots."""
+        n = max(0, len(self.codes) - size + 1)
+        found = np.zeros(n, np.uint64)
+        for k in range(size if n else 0):
+            found += self.codes[k:k + n] * np.uint64(pow(FACTOR, k, 1 << 64))
+        literal = np.concatenate([[0], np.cumsum(self.codes > 3)])
+        owners = owner[self.starts]
+        return found, (2 * (literal[size:] - literal[:-size])[:n] >= size) & (owners[:n] == owners[len(owners) - n:])
+
+
+def _chunks(batches):
+    """The texts of Arrow batches (id, text) as (ids, numbers of words, words), about ``CHUNK`` words at a time."""
+    ids, sizes, words = [], [], []
+    for batch in batches:
+        for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            own = text.as_py().split()
+            if own:
+                ids.append(row_id)
+                sizes.append(len(own))
+                words += own
+            if len(words) >= CHUNK:
+                yield ids, np.array(sizes), words
+                ids, sizes, words = [], [], []
+    if words:
+        yield ids, np.array(sizes), words
+
+
+def _selector(hashes: np.ndarray | None):
+    """Function that tells which values are in the sorted array ``hashes``; all are if it is None."""
+    if hashes is None:
+        return lambda values: np.ones(len(values), bool)
+    bits = max(10, (16 * len(hashes)).bit_length())
+    likely = np.zeros(1 << bits, bool)
+    likely[hashes >> np.uint64(64 - bits)] = True
+
+    def select(values: np.ndarray) -> np.ndarray:
+        found = likely[values >> np.uint64(64 - bits)]
+        maybe = np.flatnonzero(found)
+        found[maybe] = np.isin(values[maybe], hashes)
+        return found
+
+    return select
 
 
 def _windows(window: int, wanted=None):
-    """Arrow function from (id, text) to template windows; ``wanted`` limits them to a sorted array of hashes."""
-    powers = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(window)], np.uint64)
+    """Arrow function from (id, text) to template windows; ``wanted`` limits them to a sorted array of hashes.
 
+    ``place`` counts words and ``at`` template words. A slot at the end of a text
+    has an empty value, because in another text it may go on.
+    """
     def cut(batches):
         import pyarrow as pa
 
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64()]
-        schema = pa.schema(list(zip(("id", "place", "hash", "slots", "windows"), types)))
-        templates, hashes = Templates(), None if wanted is None else wanted.value
-        for batch in batches:
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64()]
+        schema = pa.schema(list(zip(("id", "place", "at", "hash", "slots", "windows"), types)))
+        examine, select = Words(), _selector(None if wanted is None else wanted.value)
+        for ids, sizes, words in _chunks(batches):
+            hashes, kinds = examine(words)
+            firsts = np.cumsum(sizes) - sizes
+            owner = np.repeat(np.arange(len(ids)), sizes)
+            before = np.concatenate([kinds[:1], kinds[:-1]])
+            before[firsts] = ENDS_SENTENCE | ENDS_PHRASE
+            names = (kinds & IS_CAPITAL > 0) & (before & ENDS_SENTENCE == 0)
+            template = Template(hashes, kinds, before, names)
+            ends = np.append(template.starts[1:], len(words))
+            found, usable = template.windows(window, owner)
+            totals = np.bincount(owner[template.starts], minlength=len(ids)) - window + 1
             rows = []
-            for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = text.as_py().split()
-                if len(words) < window:
-                    continue
-                codes = templates(words)
-                n = len(codes) - window + 1
-                found = np.zeros(n, np.uint64)
-                for k in range(window):
-                    found = found + codes[k:k + n] * powers[k]
-                literal = np.convolve(codes > 3, np.ones(window, np.int64), "valid") * 2 >= window
-                if hashes is not None and len(hashes):
-                    at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-                    literal &= hashes[at] == found
-                elif hashes is not None:
-                    literal[:] = False
-                for i in np.flatnonzero(literal).tolist():
-                    slots = [words[i + k].strip(".,;:!?\"'()").lower() for k in np.flatnonzero(codes[i:i + window] <= 3)]
-                    rows.append((row_id, i, int(found[i].view(np.int64)), slots, n))
+            for i in np.flatnonzero(usable & select(found)).tolist():
+                text = owner[template.starts[i]]
+                first, end = firsts[text], firsts[text] + sizes[text]
+                slots = ["" if template.starts[k] == first or ends[k] == end else
+                         " ".join(words[template.starts[k]:ends[k]]).strip(".,;:!?\"'()").lower()
+                         for k in range(i, i + window) if template.codes[k] <= 3]
+                rows.append((ids[text], template.starts[i] - first, template.order[template.starts[i]] - template.order[first],
+                             found[i].view(np.int64), slots, totals[text]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), types)] if rows
                 else [pa.array([], kind) for kind in types], schema=schema)
@@ -109,6 +176,34 @@ def _windows(window: int, wanted=None):
     return cut
 
 
+def best_match(matches: list[dict], most_shift: int = MOST_SHIFT) -> dict | None:
+    """The most windows of an item that agree, from its matches in one document by their ``shift``.
+
+    Each match (shift, place, windows, slots) is joined by those of up to
+    ``most_shift`` more whose slots agree with it, those with most windows first.
+    """
+    def joined(slots: dict, more: list[dict]) -> dict | None:
+        slots = dict(slots)
+        for pair in more:
+            if pair["item"] and pair["document"] and slots.setdefault(pair["item"], pair["document"]) != pair["document"]:
+                return None
+        return slots if len(set(slots.values())) == len(slots) else None
+
+    matches, best, end = sorted(matches, key=lambda match: match["shift"]), None, 0
+    for i, first in enumerate(matches):
+        while end < len(matches) and matches[end]["shift"] <= first["shift"] + most_shift:
+            end += 1
+        slots, held, places = {}, set(), []
+        for match in sorted(matches[i:end], key=lambda match: -len(match["windows"])):
+            if (agreed := joined(slots, match["slots"])) is not None:
+                slots = agreed
+                held.update(match["windows"])
+                places.append((min(match["windows"]), match["place"]))
+        if held and (best is None or len(held) > best["n_windows"]):
+            best = {"place": min(places)[1], "n_windows": len(held)}
+    return best
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: (doc_id, item_id, place, n_windows, share).
@@ -119,6 +214,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     fewer than ``window`` words, and windows that are mostly slots, match nothing.
     NULL texts are empty. Rows that repeat a doc_id are searched as one document.
     """
+    @F.arrow_udf("place long, n_windows long")
+    def best(groups):
+        import pyarrow as pa
+
+        return pa.array([best_match(group.as_py()) for group in groups],
+                        pa.struct([("place", pa.int64()), ("n_windows", pa.int64())]))
+
     spark = documents.sparkSession
     texts = lambda df, key: df.select(F.col(key).cast("long"), F.coalesce("text", F.lit("")))
     items = staged(texts(benchmark, "item_id").mapInArrow(_windows(window), WINDOWS), "items")
@@ -132,19 +234,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     item, document = items.alias("item"), of_documents.alias("document")
     pairs = item.join(document, F.col("item.hash") == F.col("document.hash")).select(
         F.col("document.id").alias("doc_id"), F.col("item.id").alias("item_id"),
-        (F.col("document.place") - F.col("item.place")).alias("place"), F.col("item.place").alias("at"),
-        F.col("item.windows").alias("windows"),
+        (F.col("document.at") - F.col("item.at")).alias("shift"), F.col("item.at").alias("at"),
+        (F.col("document.place") - F.col("item.place")).alias("place"), F.col("item.windows").alias("windows"),
         F.arrays_zip(F.col("item.slots").alias("item"), F.col("document.slots").alias("document")).alias("slots"))
     # An item has a bounded number of windows and slots, and so has each of these groups.
-    matches = pairs.groupBy("doc_id", "item_id", "place").agg(
-        F.count_distinct("at").alias("n_windows"), F.max("windows").alias("windows"),
+    matches = pairs.groupBy("doc_id", "item_id", "shift").agg(
+        F.min_by("place", "at").alias("place"), F.collect_set("at").alias("at"), F.max("windows").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda pair: pair[side])))
-    consistent = (values("item") == F.size("slots")) & (values("document") == F.size("slots"))
-    best = matches.where(consistent).withColumn("share", F.col("n_windows") / F.col("windows")).where(
-        F.col("share") >= least_share).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("share", "n_windows", "place")).alias("best"))
-    return best.select("doc_id", "item_id", "best.place", "best.n_windows", "best.share")
+    found = matches.groupBy("doc_id", "item_id").agg(
+        F.max("windows").alias("windows"),
+        F.collect_list(F.struct("shift", "place", F.col("at").alias("windows"), "slots")).alias("matches")).select(
+        "doc_id", "item_id", "windows", best("matches").alias("best"))
+    return found.withColumn("share", F.col("best.n_windows") / F.col("windows")).where(
+        F.col("share") >= least_share).select("doc_id", "item_id", "best.place", "best.n_windows", "share")
 
 
 def document_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

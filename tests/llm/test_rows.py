@@ -76,6 +76,18 @@ def test_leaks_with_other_numbers_and_names(spark, table, odd_rows):
     assert find_leaks(table(rows), items.where("item_id = 9")).count() == 0
 
 
+def test_leaks_with_more_or_fewer_words(table, spark):
+    # Made-up questions.
+    words = prose(60, 38).split()
+    trip = "we drive from {} to the sea in {} hours and then we walk back to {} along the old road by the river"
+    items = spark.createDataFrame([(1, " ".join(words)), (2, trip.format("Paris", "25", "Paris"))],
+                                  "item_id long, text string")
+    rows = [(1, " ".join([*words[:19], "added", *words[19:]])), (2, " ".join(words[:19] + words[20:])),
+            (3, trip.format("New York", "twenty five", "New York")), (4, trip.format("New York", "9", "Los Angeles")),
+            (5, " ".join(words[:19]))]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table(rows), items).collect()} == {(1, 1), (2, 1), (3, 2)}
+
+
 def test_licence_notices(table, odd_rows):
     texts = {50 + i: f"{prose(i, 30)}\n{notice.upper()}\n{prose(i + 99, 5)}" for i, (_, notice) in enumerate(TEMPLATES)}
     wrapped = next(t for n, t in TEMPLATES if t.startswith("Permission")).replace(", ", ",\n")
