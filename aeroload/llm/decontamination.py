@@ -5,6 +5,9 @@ one or more words each. Windows of template words are hash-joined between
 documents and benchmark items, and a match counts only if its slots agree: each
 value of the item stands for one value of the document throughout, and no two
 for the same one. Words may be missing or added between matching windows.
+
+A capital at the start of a sentence may belong to a name or to any other word.
+Windows over such a word are compared in both forms.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeroload.llm.quality import COMMON_WORDS
 from aeroload.llm.staging import read_table, staged
 
 WINDOW = 8
@@ -35,12 +39,17 @@ UNITS = frozenset("mm cm m km in ft feet foot inch inches yard yards mile miles
                   "gram grams ton tons ml l liter liters litre litres gallon gallons s sec seconds minute minutes min h hr "
                   "hour hours day days week weeks month months year years dollar dollars euro euros cent cents pound "
                   "pounds usd eur percent degrees mph kmh".split())
+#: Words that are hardly ever names where a sentence starts with them.
+COMMON = frozenset(" ".join(COMMON_WORDS.values()).split()) | frozenset(
+    "i you he she it we they his her its our their my your this these those there here an if when while after before "
+    "then now how what which who whom whose why where each every all some both one find but so or not no yes do does did "
+    "is are was were has have had can could would should".split())
 NUMBER = re.compile(r"[^\w]*\d[\d.,:/]*[^\w]*")
 NUMBER_SLOT, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 FACTOR = 0x9E3779B97F4A7C15
 WINDOWS = "id long, place long, at long, hash long, slots array<string>, windows long"
-#: What is known of a word: a number, a unit, a capital, the end of a sentence, the end of a phrase.
-IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS_SENTENCE, ENDS_PHRASE = 1, 2, 4, 8, 16
+#: What is known of a word: a number, a unit, a capital, the end of a sentence or a phrase, a common word.
+IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS_SENTENCE, ENDS_PHRASE, IS_COMMON = 1, 2, 4, 8, 16, 32
 
 
 class Words(dict):
@@ -66,7 +75,8 @@ class Words(dict):
         last = word.rstrip("\"')]}")[-1:]
         self.hashes.append(xxh64_intdigest(plain) | 4)  # codes up to 3 are slots
         self.kinds.append(IS_NUMBER * number | IS_UNIT * (plain in UNITS) | IS_CAPITAL * capital
-                          | ENDS_SENTENCE * (last in tuple(".!?:|")) | ENDS_PHRASE * (not word[-1].isalnum()))
+                          | ENDS_SENTENCE * (last in tuple(".!?:|")) | ENDS_PHRASE * (not word[-1].isalnum())
+                          | IS_COMMON * (plain in COMMON))
         self[word] = at = len(self.hashes) - 1
         return at
 
@@ -137,6 +147,19 @@ def _selector(hashes: np.ndarray | None):
     return select
 
 
+def _names(hashes: np.ndarray, kinds: np.ndarray, before: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which words are names, which may be as they start a sentence, and which are common words that may be.
+
+    A common word at the start of a sentence may be a name if the text has it with a capital inside a sentence too.
+    """
+    capital, starts = kinds & IS_CAPITAL > 0, before & ENDS_SENTENCE > 0
+    names, common = capital & ~starts, capital & starts & (kinds & IS_COMMON > 0)
+    in_text = lambda rows: hashes[rows] + owner[rows].astype(np.uint64) * np.uint64(FACTOR)
+    doubtful = common.copy()
+    doubtful[common] = np.isin(in_text(common), in_text(names))
+    return names, capital & starts & ~common, doubtful
+
+
 def _windows(window: int, wanted=None):
     """Arrow function from (id, text) to template windows; ``wanted`` limits them to a sorted array of hashes.
 
@@ -155,20 +178,29 @@ def _windows(window: int, wanted=None):
             owner = np.repeat(np.arange(len(ids)), sizes)
             before = np.concatenate([kinds[:1], kinds[:-1]])
             before[firsts] = ENDS_SENTENCE | ENDS_PHRASE
-            names = (kinds & IS_CAPITAL > 0) & (before & ENDS_SENTENCE == 0)
-            template = Template(hashes, kinds, before, names)
-            ends = np.append(template.starts[1:], len(words))
-            found, usable = template.windows(window, owner)
-            totals = np.bincount(owner[template.starts], minlength=len(ids)) - window + 1
+            names, unsure, doubtful = _names(hashes, kinds, before, owner)
+            usual = Template(hashes, kinds, before, names | unsure)
+            order = usual.order
+            totals = np.bincount(owner[usual.starts], minlength=len(ids)) - window + 1
             rows = []
-            for i in np.flatnonzero(usable & select(found)).tolist():
-                text = owner[template.starts[i]]
-                first, end = firsts[text], firsts[text] + sizes[text]
-                slots = ["" if template.starts[k] == first or ends[k] == end else
-                         " ".join(words[template.starts[k]:ends[k]]).strip(".,;:!?\"'()").lower()
-                         for k in range(i, i + window) if template.codes[k] <= 3]
-                rows.append((ids[text], template.starts[i] - first, template.order[template.starts[i]] - template.order[first],
-                             found[i].view(np.int64), slots, totals[text]))
+            for form, changed in ((names | unsure, None), (names, unsure), (names | unsure | doubtful, doubtful)):
+                if changed is not None and not changed.any():
+                    continue
+                template = usual if changed is None else Template(hashes, kinds, before, form)
+                found, usable = template.windows(window, owner)
+                ends = np.append(template.starts[1:], len(words))
+                if changed is not None:  # other windows are the same as in the usual form
+                    so_far = np.concatenate([[0], np.cumsum(changed)])
+                    usable &= so_far[ends[len(ends) - len(found):]] > so_far[template.starts[:len(found)]]
+                for i in np.flatnonzero(usable & select(found)).tolist():
+                    text = owner[template.starts[i]]
+                    first, end = firsts[text], firsts[text] + sizes[text]
+                    # Of a name the last word counts, as the one before may be 'Yesterday' or 'If'.
+                    slots = ["" if template.starts[k] == first or ends[k] == end else
+                             " ".join(words[ends[k] - 1 if template.codes[k] == NAME else template.starts[k]:ends[k]])
+                             .strip(".,;:!?\"'()").lower() for k in range(i, i + window) if template.codes[k] <= 3]
+                    rows.append((ids[text], template.starts[i] - first, order[template.starts[i]] - order[first],
+                                 found[i].view(np.int64), slots, totals[text]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), types)] if rows
                 else [pa.array([], kind) for kind in types], schema=schema)

@@ -88,6 +88,16 @@ def test_leaks_with_more_or_fewer_words(table, spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(table(rows), items).collect()} == {(1, 1), (2, 1), (3, 2)}
 
 
+def test_leaks_with_other_names_at_sentence_starts(table, spark):
+    # A made-up question.
+    text = ("{0} has 5 red marbles and 3 blue ones. {0} gives 2 marbles to {1}. {1} loses 1 of them. "
+            "How many does {0} have left?")
+    items = spark.createDataFrame([(1, text.format("Tom", "Ann"))], "item_id long, text string")
+    rows = [(1, text.format("Tom", "Ann")), (2, "Some text. " + text.format("Mary", "Peter") + " The end."),
+            (3, "Question " + text.format("Los Angeles", "Peter") + " Answer"), (4, text.format("Tom", "Ann")[:50])]
+    assert {r.doc_id for r in find_leaks(table(rows), items).collect()} == {1, 2, 3}
+
+
 def test_licence_notices(table, odd_rows):
     texts = {50 + i: f"{prose(i, 30)}\n{notice.upper()}\n{prose(i + 99, 5)}" for i, (_, notice) in enumerate(TEMPLATES)}
     wrapped = next(t for n, t in TEMPLATES if t.startswith("Permission")).replace(", ", ",\n")
