@@ -8,6 +8,10 @@ for the same one. Words may be missing or added between matching windows.
 
 A capital at the start of a sentence may belong to a name or to any other word.
 Windows over such a word are compared in both forms.
+
+Items that are short or mostly numbers and names leave too few windows to go by.
+They are matched word for word: by hashes of their first and last 2^k words,
+which together cover the item.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from aeroload.llm.staging import read_table, staged
 WINDOW = 8
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
+#: An item is compared by its windows if it has so many that are not mostly slots, or if half of all are not.
+FEWEST_WINDOWS = 4
 #: Template words that may be added to or missing from an item in a document, in all.
 MOST_SHIFT = 8
 #: Window hashes of the benchmark that are sent to every task to sort out other windows early (8 bytes each).
@@ -47,9 +53,11 @@ COMMON = frozenset(" ".join(COMMON_WORDS.values()).split()) | frozenset(
 NUMBER = re.compile(r"[^\w]*\d[\d.,:/]*[^\w]*")
 NUMBER_SLOT, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 FACTOR = 0x9E3779B97F4A7C15
-WINDOWS = "id long, place long, at long, hash long, slots array<string>, windows long"
+WINDOWS = "id long, place long, at long, hash long, slots array<string>, windows long, whole long"
 #: What is known of a word: a number, a unit, a capital, the end of a sentence or a phrase, a common word.
 IS_NUMBER, IS_UNIT, IS_CAPITAL, ENDS_SENTENCE, ENDS_PHRASE, IS_COMMON = 1, 2, 4, 8, 16, 32
+KINDS = {word: IS_NUMBER * (word in NUMBER_WORDS) | IS_UNIT * (word in UNITS) | IS_COMMON * (word in COMMON)
+         for word in NUMBER_WORDS | UNITS | COMMON}
 
 
 class Words(dict):
@@ -62,21 +70,30 @@ class Words(dict):
     MOST_WORDS = 500_000
 
     def __init__(self):
+        from xxhash import xxh64_intdigest
+
         super().__init__()
-        self.hashes, self.kinds = array("Q"), array("B")
+        self.hash, self.hashes, self.kinds = xxh64_intdigest, array("Q"), array("B")
 
     def __missing__(self, word: str) -> int:
-        from xxhash import xxh64_intdigest
-
-        plain = re.sub(r"[\W_]+", "", word).lower()
-        parts = re.findall(r"[^\W_]+", word.lower())
-        number = bool(parts) and NUMBER_WORDS.issuperset(parts) or NUMBER.fullmatch(word) is not None
-        capital = word.lstrip("\"'([{")[:1].isupper()
-        last = word.rstrip("\"')]}")[-1:]
-        self.hashes.append(xxh64_intdigest(plain) | 4)  # codes up to 3 are slots
-        self.kinds.append(IS_NUMBER * number | IS_UNIT * (plain in UNITS) | IS_CAPITAL * capital
-                          | ENDS_SENTENCE * (last in tuple(".!?:|")) | ENDS_PHRASE * (not word[-1].isalnum())
-                          | IS_COMMON * (plain in COMMON))
+        core, last = (word, "") if word.isalpha() else (word[:-1], word[-1])
+        if core.isalpha() and not last.isalnum():  # most words; the rest gives them the same result more slowly
+            plain = core.lower()
+            kind = KINDS.get(plain, 0) | IS_CAPITAL * core[0].isupper()
+            if last in ("\"", "'", ")", "]", "}"):
+                last = core[-1]
+                kind |= ENDS_PHRASE
+        else:
+            plain = re.sub(r"[\W_]+", "", word).lower() or re.sub("[–—−]", "-", word)
+            parts = re.findall(r"[^\W_]+", word.lower())
+            number = bool(parts) and NUMBER_WORDS.issuperset(parts) or NUMBER.fullmatch(word) is not None
+            kind = KINDS.get(plain, 0) | IS_NUMBER * number | IS_CAPITAL * word.lstrip("\"'([{")[:1].isupper()
+            last = word.rstrip("\"')]}")[-1:]
+            kind |= ENDS_PHRASE * (not word[-1].isalnum())
+        if last and not last.isalnum():
+            kind |= ENDS_PHRASE | ENDS_SENTENCE * (last in ".!?:|")
+        self.hashes.append(self.hash(plain) | 4)  # codes up to 3 are slots
+        self.kinds.append(kind)
         self[word] = at = len(self.hashes) - 1
         return at
 
@@ -130,6 +147,15 @@ def _chunks(batches):
         yield ids, np.array(sizes), words
 
 
+def _sequences(hashes: np.ndarray, owner: np.ndarray):
+    """For 1, 2, 4 ... words: the number, a hash of each sequence of so many words, and whether it lies in one text."""
+    size, found = 1, hashes
+    while len(found):
+        yield size, (found ^ np.uint64(size)) * np.uint64(FACTOR), owner[:len(found)] == owner[size - 1:]
+        found = found[:-size] * np.uint64(pow(FACTOR, 3 * size, 1 << 64)) + found[size:]
+        size *= 2
+
+
 def _selector(hashes: np.ndarray | None):
     """Function that tells which values are in the sorted array ``hashes``; all are if it is None."""
     if hashes is None:
@@ -160,17 +186,22 @@ def _names(hashes: np.ndarray, kinds: np.ndarray, before: np.ndarray, owner: np.
     return names, capital & starts & ~common, doubtful
 
 
-def _windows(window: int, wanted=None):
+def _windows(window: int, wanted=None, sizes_whole: frozenset[int] | None = None):
     """Arrow function from (id, text) to template windows; ``wanted`` limits them to a sorted array of hashes.
 
     ``place`` counts words and ``at`` template words. A slot at the end of a text
-    has an empty value, because in another text it may go on.
+    has an empty value, because in another text it may go on. ``windows`` is the
+    text's number of windows that are not mostly slots.
+
+    Rows with ``whole`` are sequences of so many words. Of a document there are all
+    of ``sizes_whole`` words; without ``sizes_whole`` the texts are items, and those
+    with too few windows have their first and last sequence instead of windows.
     """
     def cut(batches):
         import pyarrow as pa
 
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64()]
-        schema = pa.schema(list(zip(("id", "place", "at", "hash", "slots", "windows"), types)))
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64(), pa.int64()]
+        schema = pa.schema(list(zip(("id", "place", "at", "hash", "slots", "windows", "whole"), types)))
         examine, select = Words(), _selector(None if wanted is None else wanted.value)
         for ids, sizes, words in _chunks(batches):
             hashes, kinds = examine(words)
@@ -199,8 +230,29 @@ def _windows(window: int, wanted=None):
                     slots = ["" if template.starts[k] == first or ends[k] == end else
                              " ".join(words[ends[k] - 1 if template.codes[k] == NAME else template.starts[k]:ends[k]])
                              .strip(".,;:!?\"'()").lower() for k in range(i, i + window) if template.codes[k] <= 3]
-                    rows.append((ids[text], template.starts[i] - first, order[template.starts[i]] - order[first],
-                                 found[i].view(np.int64), slots, totals[text]))
+                    rows.append((text, template.starts[i] - first, order[template.starts[i]] - order[first],
+                                 found[i].view(np.int64), slots))
+            counts = np.zeros(len(ids), np.int64)
+            if sizes_whole is None:
+                for text, _ in {(row[0], row[2]) for row in rows}:
+                    counts[text] += 1
+            few = (counts < FEWEST_WINDOWS) & (2 * counts < np.maximum(totals, 1)) & (sizes_whole is None)
+            rows = [(ids[row[0]], *row[1:], counts[row[0]], 0) for row in rows if not few[row[0]]]
+            longest = max(sizes[few] if sizes_whole is None else sizes_whole, default=0)
+            for size, found, inside in _sequences(hashes, owner):
+                if size > longest:
+                    break
+                if sizes_whole is None:
+                    texts = np.flatnonzero(few & (size <= sizes) & (sizes < 2 * size))
+                    chosen = np.unique(np.concatenate([firsts[texts], firsts[texts] + sizes[texts] - size]))
+                elif size in sizes_whole:
+                    chosen = np.flatnonzero(inside & select(found))
+                else:
+                    continue
+                for i in chosen.tolist():
+                    text = owner[i]
+                    at = i - firsts[text]
+                    rows.append((ids[text], at, at, found[i].view(np.int64), [], 1 + (sizes[text] > size), size))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), types)] if rows
                 else [pa.array([], kind) for kind in types], schema=schema)
@@ -209,7 +261,7 @@ def _windows(window: int, wanted=None):
 
 
 def best_match(matches: list[dict], most_shift: int = MOST_SHIFT) -> dict | None:
-    """The most windows of an item that agree, from its matches in one document by their ``shift``.
+    """The most windows of an item that agree, from its matches in one document by their ``shift``; None if none do.
 
     Each match (shift, place, windows, slots) is joined by those of up to
     ``most_shift`` more whose slots agree with it, those with most windows first.
@@ -242,9 +294,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     ``documents`` has (doc_id, text), ``benchmark`` (item_id, text). ``place`` is the
     word of the document at which the item's first word stands or would stand,
-    ``n_windows`` and ``share`` say how many of the item's windows match. Items of
-    fewer than ``window`` words, and windows that are mostly slots, match nothing.
-    NULL texts are empty. Rows that repeat a doc_id are searched as one document.
+    ``n_windows`` and ``share`` say how many of the item's windows match; those that
+    are mostly slots do not count. An item with too few windows, as any of fewer than
+    ``window`` words, must be there word for word, apart from case and punctuation,
+    and its one or two sequences count as windows. Items without words match nothing. NULL texts are empty. Rows that repeat a doc_id are searched as one document.
     """
     @F.arrow_udf("place long, n_windows long")
     def best(groups):
@@ -257,23 +310,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     texts = lambda df, key: df.select(F.col(key).cast("long"), F.coalesce("text", F.lit("")))
     items = staged(texts(benchmark, "item_id").mapInArrow(_windows(window), WINDOWS), "items")
     hashes = items.select("hash").distinct()
+    sizes = frozenset(row.whole for row in items.where("whole > 0").select("whole").distinct().collect())
     wanted = None
     if hashes.count() <= MOST_BROADCAST:
         known = np.array([row.hash for row in hashes.toLocalIterator()], np.int64).view(np.uint64)
         wanted = spark.sparkContext.broadcast(np.sort(known))
-    of_documents = texts(documents, "doc_id").mapInArrow(_windows(window, wanted), WINDOWS)
+    of_documents = texts(documents, "doc_id").mapInArrow(_windows(window, wanted, sizes), WINDOWS)
 
     item, document = items.alias("item"), of_documents.alias("document")
     pairs = item.join(document, F.col("item.hash") == F.col("document.hash")).select(
         F.col("document.id").alias("doc_id"), F.col("item.id").alias("item_id"),
         (F.col("document.at") - F.col("item.at")).alias("shift"), F.col("item.at").alias("at"),
         (F.col("document.place") - F.col("item.place")).alias("place"), F.col("item.windows").alias("windows"),
+        F.col("item.whole").alias("whole"),
         F.arrays_zip(F.col("item.slots").alias("item"), F.col("document.slots").alias("document")).alias("slots"))
     # An item has a bounded number of windows and slots, and so has each of these groups.
-    matches = pairs.groupBy("doc_id", "item_id", "shift").agg(
+    matches = pairs.groupBy("doc_id", "item_id", "whole", "shift").agg(
         F.min_by("place", "at").alias("place"), F.collect_set("at").alias("at"), F.max("windows").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    found = matches.groupBy("doc_id", "item_id").agg(
+    found = matches.where((F.col("whole") == 0) | (F.size("at") == F.col("windows"))).groupBy("doc_id", "item_id").agg(
         F.max("windows").alias("windows"),
         F.collect_list(F.struct("shift", "place", F.col("at").alias("windows"), "slots")).alias("matches")).select(
         "doc_id", "item_id", "windows", best("matches").alias("best"))

@@ -98,6 +98,19 @@ def test_leaks_with_other_names_at_sentence_starts(table, spark):
     assert {r.doc_id for r in find_leaks(table(rows), items).collect()} == {1, 2, 3}
 
 
+def test_leaks_of_short_items_and_of_many_numbers(table, spark):
+    # Made-up questions.
+    numbers = "Sort the numbers 12, 5, 9, 33, 7, 18, 21, 4, 60 and 2 in ascending order"
+    items = spark.createDataFrame([(1, numbers), (2, "Name the largest planet."), (3, "2 + 2 = ?"), (4, " ")],
+                                  "item_id long, text string")
+    rows = [(1, f"Exercise: {numbers.lower()}. Then rest."), (2, numbers.replace("33", "34")), (3, "name the largest planet"),
+            (4, "name the largest red planet"), (5, "so 2 + 2 = ? is easy"), (6, "2 - 2 = ?"), (7, "name the largest"),
+            (8, "the largest planet")]
+    found = find_leaks(table(rows), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (5, 3)} and {r.share for r in found} == {1}
+    assert {r.doc_id: r.place for r in found} == {1: 1, 3: 0, 5: 1}
+
+
 def test_licence_notices(table, odd_rows):
     texts = {50 + i: f"{prose(i, 30)}\n{notice.upper()}\n{prose(i + 99, 5)}" for i, (_, notice) in enumerate(TEMPLATES)}
     wrapped = next(t for n, t in TEMPLATES if t.startswith("Permission")).replace(", ", ",\n")
