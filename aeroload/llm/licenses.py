@@ -1,10 +1,15 @@
-"""Licence notices in texts, by similarity of normalised text to licence templates."""
+"""Licence notices in texts, by similarity of normalised text to licence templates.
+
+Every stretch of a text that is as long as a template is compared with it, so a
+notice may stand inside a line or run over several. Versions and the words that
+tell licences of one family apart must agree.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,73 +45,157 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the "
+                "GNU General Public License as published by the Free Software Foundation; either version 2 of "
+                "the License, or (at your option) any later version."),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                 "GNU Library General Public License as published by the Free Software Foundation; either version"
+                 " 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                 "GNU Lesser General Public License as published by the Free Software Foundation; either version "
+                 "2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                 "GNU Lesser General Public License as published by the Free Software Foundation, either version "
+                 "3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                 "GNU Affero General Public License as published by the Free Software Foundation, either version "
+                 "3 of the License, or (at your option) any later version."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met: 1. Redistributions of source code must retain "
+                     "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+                     "Redistributions in binary form must reproduce the above copyright notice, this list of "
+                     "conditions and the following disclaimer in the documentation and/or other materials provided "
+                     "with the distribution."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met: 1. Redistributions of source code must retain "
+                     "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+                     "Redistributions in binary form must reproduce the above copyright notice, this list of "
+                     "conditions and the following disclaimer in the documentation and/or other materials provided "
+                     "with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+                     "contributors may be used to endorse or promote products derived from this software without "
+                     "specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this permission "
+            "notice appear in all copies."),
+    ("MIT", "under the MIT License"),
+    ("Apache-2.0", "under the Apache License, Version 2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "under the Apache 2.0 License"),
+    ("BSD-2-Clause", "under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "under the BSD 3-Clause License"),
+    ("ISC", "under the ISC License"),
+    ("MPL-2.0", "under the Mozilla Public License 2.0"),
+    ("MPL-2.0", "under the Mozilla Public License, version 2.0"),
+    ("GPL-2.0", "under the GNU General Public License, version 2"),
+    ("GPL-2.0", "under the GNU General Public License v2"),
+    ("GPL-3.0", "under the GNU General Public License, version 3"),
+    ("GPL-3.0", "under the GNU General Public License v3"),
+    ("LGPL-2.1", "under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-2.1", "under the GNU Lesser General Public License v2.1"),
+    ("LGPL-3.0", "under the GNU Lesser General Public License, version 3"),
+    ("LGPL-3.0", "under the GNU Lesser General Public License v3"),
+    ("AGPL-3.0", "under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "under the GNU Affero General Public License v3"),
     ("proprietary", "All rights reserved."),
 )
 WORD = re.compile(r"[^\W_]+")
-PASSAGE_BREAK = re.compile(r"\n[^\S\n]*\n\s*")
+CLOSING = re.compile(r"[^\w\s]*")
+#: What tells one licence from a similar one.
+TELLING = re.compile(r"\b(?:mit|apache|gnu|lesser|library general|affero|mozilla|bsd|isc|sa|nc|nd|sharealike|noncommercial|"
+                     r"noderivatives|endorse|[^ ]*\d[^ ]*)\b")
+#: Longer templates have numbered conditions, so their numbers need not agree.
+LONG = 100
+
+
+def full_texts() -> tuple[tuple[str, str], ...]:
+    """The long licences in full, by SPDX identifier."""
+    return tuple((path.stem, path.read_text(encoding="utf-8"))
+                 for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")))
 
 
-def bigrams(words: list[str]) -> Counter:
-    """Word pairs of a text with their numbers; its ends count as words, so that one word has pairs too."""
-    return Counter(zip(["", *words], [*words, ""]))
+def bigrams(words: list[str]) -> list[tuple[str, ...]]:
+    """Word pairs of a text in order; a single word stands for itself."""
+    return list(zip(words, words[1:])) or [tuple(words)]
 
 
-def passages(text: str) -> Iterator[tuple[int, str]]:
-    """The parts of a text that may be a notice: each line, each longer paragraph, and the whole text."""
-    start = 0
-    for line in text.split("\n"):
-        yield start, line
-        start += len(line) + 1
-    if "\n" in text:
-        start = 0
-        for gap in [*PASSAGE_BREAK.finditer(text), None]:
-            end = gap.start() if gap else len(text)
-            if "\n" in text[start:end] and (start or gap):
-                yield start, text[start:end]
-            start = gap.end() if gap else end
-        yield 0, text
+def telling(words: list[str]) -> set[str]:
+    """Family words of a passage, and its numbers if it is short."""
+    found = set(TELLING.findall(" ".join(words)))
+    return found if len(words) <= LONG else {word for word in found if not any(map(str.isdigit, word))}
 
 
 def matcher(templates: tuple[tuple[str, str], ...], least: float):
-    """Finder of notices: for each passage the best template with a Dice coefficient of ``least`` or more.
+    """Finder of notices: passages with a Dice coefficient of ``least`` or more to a template, the longest first.
 
-    The coefficient of sizes a and b is at most 2 min(a, b) / (a + b), so only
-    templates of a passage's own size range are compared.
+    Only texts that hold enough of a template's word pairs close together are compared with it.
     """
-    by_size: dict[int, list[tuple[str, Counter]]] = {}
+    known, holders, single = [], {}, False
     for name, template in templates:
-        pairs = bigrams(WORD.findall(template.lower()))
-        n = pairs.total()
-        for size in range(int(n * least / (2 - least)), int(n * (2 - least) / least) + 2):
-            if 2 * min(size, n) >= least * (size + n):
-                by_size.setdefault(size, []).append((name, pairs))
-    longest = max(by_size, default=0)
+        words = WORD.findall(template.lower())
+        pairs = Counter(bigrams(words))
+        single |= len(words) == 1
+        for pair in pairs:
+            holders.setdefault(pair, []).append(len(known))
+        known.append((name, pairs, pairs.total(), len(words), telling(words)))
+
+    def starts(places: list[int], n: int) -> list[int]:
+        """Places from which ``n`` pairs may be similar enough; of a long template only the best of each stretch."""
+        found, end = [], 0
+        for i, place in enumerate(places):
+            while end < len(places) and places[end] < place + n:
+                end += 1
+            if end - i >= least * n:
+                if n > LONG and found and place < found[-1][1] + n:
+                    found[-1] = max(found[-1], (end - i, place), key=lambda one: one[0])
+                else:
+                    found.append((end - i, place))
+        return [place for _, place in found]
 
     def find(text: str) -> list[dict]:
+        words = WORD.findall(text.lower())
+        pairs = list(zip(words, words[1:]))
+        places: dict[int, list[int]] = {}
+        for i, pair in enumerate(pairs):
+            if pair in holders:
+                for k in holders[pair]:
+                    places.setdefault(k, []).append(i)
+        for i, word in enumerate(words if single else ()):
+            for k in holders.get((word,), ()):
+                places.setdefault(k, []).append(i)
         found = []
-        for start, passage in passages(text):
-            if passage.count(" ") > 4 * longest:  # far more words than any template, even if many are mere signs
-                continue
-            words = WORD.findall(passage.lower())
-            candidates = by_size.get(len(words) + 1) if words else None
-            if candidates:
-                own = bigrams(words)
-                dice = lambda pairs: 2 * (own & pairs).total() / (own.total() + pairs.total())
-                score, name = max(((dice(pairs), name) for name, pairs in candidates), key=lambda best: best[0])
-                if score >= least:
-                    found.append({"license": name, "dice": score, "start": start, "length": len(passage)})
-        return found
+        for k, own in places.items():
+            name, template, n, size, signs = known[k]
+            for start in starts(own, n) if len(own) >= least * n else ():
+                passage = words[start:start + size]
+                here = Counter(bigrams(passage))
+                common = (here & template).total()
+                dice = 2 * common / (here.total() + n)
+                if dice >= least and telling(passage) == signs:
+                    found.append((common, dice, start, start + len(passage), name))
+        if not found:
+            return []
+        spans = [match.span() for match in WORD.finditer(text)]
+        if len(spans) != len(words):  # a few letters change their number in lower case
+            spans = [match.span() for match in WORD.finditer("".join(c.lower()[0] for c in text))]
+        taken, notices = bytearray(len(words)), []
+        for _, dice, start, end, name in sorted(found, key=lambda one: (-one[0], -one[1], one[2])):
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                first, last = spans[start][0], CLOSING.match(text, spans[end - 1][1]).end()
+                notices.append({"license": name, "dice": dice, "start": first, "length": last - first})
+        return sorted(notices, key=lambda notice: notice["start"])
 
     return find
 
 
-def license_notices(text: Column | str, templates: tuple[tuple[str, str], ...] = TEMPLATES,
+def license_notices(text: Column | str, templates: tuple[tuple[str, str], ...] | None = None,
                     least: float = LEAST_DICE) -> Column:
     """Notices in a text column: an array of (license, dice, start, length), empty for NULL or none.
 
     ``start`` and ``length`` are in characters. Text is compared in lower case
-    without punctuation. A notice of several lines is found as a paragraph.
+    without punctuation. Without ``templates``, the usual notices and full texts are looked for.
     """
+    templates = templates or TEMPLATES + full_texts()
 
     @F.arrow_udf(NOTICE)
     def scan(texts):

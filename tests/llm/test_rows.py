@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aeroload.llm.decontamination import find_leaks
 from aeroload.llm.html import extract_main_text, main_text
-from aeroload.llm.licenses import TEMPLATES, license_notices
+from aeroload.llm.licenses import TEMPLATES, full_texts, license_notices
 from aeroload.llm.quality import jensen_shannon, rate_quality
 from aeroload.llm.sharding import jump_shard, with_slots
 from tests.llm.conftest import prose
@@ -114,15 +114,27 @@ def test_leaks_of_short_items_and_of_many_numbers(table, spark):
 def test_licence_notices(table, odd_rows):
     texts = {50 + i: f"{prose(i, 30)}\n{notice.upper()}\n{prose(i + 99, 5)}" for i, (_, notice) in enumerate(TEMPLATES)}
     wrapped = next(t for n, t in TEMPLATES if t.startswith("Permission")).replace(", ", ",\n")
-    rows = [*odd_rows, *texts.items(), (90, f"{prose(1, 9)}\n\n{wrapped}\n\n{prose(2, 9)}"),
-            (91, "the rights of all were reserved for the few"), (92, "Released under the MIT License")]
+    rows = [*odd_rows, *texts.items(), (990, f"{prose(1, 9)}\n\n{wrapped}\n\n{prose(2, 9)}"),
+            (991, "the rights of all were reserved for the few"), (992, "Released under the MIT License")]
     found = {r.doc_id: r.n for r in table(rows).select("doc_id", license_notices("text").alias("n")).collect()}
     for i, (name, notice) in enumerate(TEMPLATES):
         assert [n.license for n in found[50 + i]] == [name]
         start = found[50 + i][0].start
         assert texts[50 + i][start:start + found[50 + i][0].length] == notice.upper()
-    assert {n.license for n in found[90]} == {n.license for n in found[92]} == {"MIT"}
-    assert not found[91] and not any(found[i] for i, _ in odd_rows)
+    assert {n.license for n in found[990]} == {n.license for n in found[992]} == {"MIT"}
+    assert not found[991] and not any(found[i] for i, _ in odd_rows)
+
+
+def test_licence_notices_inside_lines_and_of_similar_licences(table):
+    gpl = next(t for n, t in TEMPLATES if n == "GPL-2.0" and t.startswith("This program"))
+    bsd = next(t for n, t in TEMPLATES if n == "BSD-3-Clause" and t.startswith("Redistribution"))
+    full = dict(full_texts())
+    rows = [("MIT", "This package is released under the MIT License. See the file LICENSE for details."), ("GPL-2.0", gpl),
+            ("LGPL-2.1", gpl.replace("GNU", "GNU Lesser").replace("version 2", "version 2.1")), ("BSD-3-Clause", bsd),
+            ("BSD-2-Clause", bsd[:bsd.index(" 3. ")]), *full.items()]
+    texts = [(i, f"{prose(i, 20)} {text} {prose(i + 50, 20)}") for i, (_, text) in enumerate(rows)]
+    found = {r.doc_id: r.n for r in table(texts).select("doc_id", license_notices("text").alias("n")).collect()}
+    assert [(name, {n.license for n in found[i]}) for i, (name, _) in enumerate(rows)] == [(name, {name}) for name, _ in rows]
 
 
 PROSE = "The cat sat on the mat and it was of the best quality for a cat to sit in that place."
