@@ -3,7 +3,7 @@
 A document is compared with the other documents of its language: the shares of
 character classes and of common words in its text against the language's median
 shares, by Jensen-Shannon distance. Short texts vary by chance, so each
-comparison applies from a least length on. Medians keep the references free of
+comparison applies from a least length on, and that of words allows more to short texts. Medians keep the references free of
 junk as long as it is under half of a language's documents.
 """
 
@@ -28,7 +28,11 @@ COMMON_WORDS = {
 }
 #: Least length for a comparison (characters; words), and the largest distance that passes.
 CHARACTER_GUARD, CHARACTER_LIMIT = 200, 0.15
-WORD_GUARD, WORD_LIMIT = 1000, 0.15
+#: The same for characters with digits as a class of their own; good texts may hold some long numbers.
+DIGIT_LIMIT = 0.3
+WORD_GUARD, WORD_LIMIT = 100, 0.15
+#: The squared word limit grows by this over the number of words, as the squared distance by chance does.
+WORD_CHANCE = 5.5
 #: Languages whose references (under 1 kB each) are sent to every task.
 MOST_BROADCAST = 10_000
 
@@ -83,15 +87,15 @@ def repeated_window_words(word_array: Column, size: int = 3) -> Column:
 
 
 def character_counts(text: Column) -> Column:
-    """Numbers of small letters and digits, capitals, white space, symbols, and all other characters."""
+    """Numbers of small letters, capitals, white space, symbols, digits, and all other characters."""
     def classes(rest: Column) -> Column:
         without = lambda pattern: F.length(rest) - F.length(F.regexp_replace(rest, pattern, ""))
         parts = F.array(F.length(text) - F.length(rest), without(r"\p{Lu}+"), without(WHITE_SPACE),
-                        F.length(rest) - F.length(F.translate(rest, SYMBOLS, "")))
+                        F.length(rest) - F.length(F.translate(rest, SYMBOLS, "")), without(r"\p{N}+"))
         return let(parts, lambda counts: F.concat(
             counts, F.array(F.length(text) - F.aggregate(counts, F.lit(0), lambda a, b: a + b))))
 
-    return let(F.regexp_replace(text, r"[\p{L}\p{N}&&[^\p{Lu}]]+", ""), classes)
+    return let(F.regexp_replace(text, r"[\p{L}&&[^\p{Lu}]]+", ""), classes)
 
 
 def common_word_counts(word_array: Column, language: Column) -> Column:
@@ -131,7 +135,7 @@ def language_references(measured: DataFrame) -> DataFrame:
         return shares(F.array(*[F.coalesce(F.percentile_approx(F.get(column, F.lit(i)), 0.5, 1000), F.lit(0.0))
                                 for i in range(size)]))
 
-    classes, common = 5, max(len(listed.split()) for listed in COMMON_WORDS.values()) + 1
+    classes, common = 6, max(len(listed.split()) for listed in COMMON_WORDS.values()) + 1
     return measured.where(~F.col("base_failed")).groupBy("lang").agg(
         medians("characters", classes).alias("usual_characters"), medians("common", common).alias("usual_common"))
 
@@ -167,8 +171,13 @@ def rate_quality(documents: DataFrame, *keep: str) -> DataFrame:
         usual = F.broadcast(usual)
     far = lambda own, other, length, guard, limit: F.coalesce(
         (F.col(length) >= guard) & (jensen_shannon(F.col(own), F.col(other)) > limit), F.lit(False))
-    unusual = (far("characters", "usual_characters", "length", CHARACTER_GUARD, CHARACTER_LIMIT)
-               | far("common", "usual_common", "n_words", WORD_GUARD, WORD_LIMIT))
+    word_limit = F.sqrt(F.lit(WORD_LIMIT ** 2) + WORD_CHANCE / F.col("n_words"))
+    # Digits count as small letters first, and by themselves with a limit of their own.
+    merged = lambda name: F.array(F.get(name, F.lit(0)) + F.get(name, F.lit(4)), *[F.get(name, F.lit(i)) for i in (1, 2, 3, 5)])
+    letters = F.coalesce((F.col("length") >= CHARACTER_GUARD)
+                         & (jensen_shannon(merged("characters"), merged("usual_characters")) > CHARACTER_LIMIT), F.lit(False))
+    unusual = (letters | far("characters", "usual_characters", "length", CHARACTER_GUARD, DIGIT_LIMIT)
+               | far("common", "usual_common", "n_words", WORD_GUARD, word_limit))
     return measured.join(usual, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
         "doc_id", "lang", *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~unusual).alias("kept"))

@@ -54,6 +54,15 @@ def test_quality_measures_and_verdicts(table, odd_rows):
     assert rate_quality(table([])).count() == 0
 
 
+def test_numbers_and_lists_without_common_words_fail(table):
+    # Made-up texts: prose with common words, then a text of numbers and a list of words.
+    good = [(i, " ".join(f"{a} {b}" for a, b in zip("the of and to a in is that".split() * 30, prose(i, 240).split())))
+            for i in range(9)]
+    good = [(i, " ".join(text.split()[i:])) for i, text in good]
+    rows = [*good, (20, " ".join(str(1000003 * i % 999983) for i in range(500))), (21, prose(30, 486)), (22, prose(31, 110))]
+    assert {r.doc_id for r in rate_quality(table(rows)).where("kept").collect()} == set(range(9))
+
+
 def test_jensen_shannon(spark):
     row = spark.sql("SELECT array(1D, 0D) a, array(0D, 1D) b, array(0.5D, 0.5D) c")
     got = row.select(jensen_shannon(F.col("a"), F.col("b")), jensen_shannon(F.col("a"), F.col("a")),
