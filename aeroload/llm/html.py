@@ -40,8 +40,10 @@ FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner br
                       "subscribe subscription toolbar widget".split())
 COMMENTS = frozenset("comment comments commentlist disqus replies respond".split())
 
+#: A quote opens a value only after '=', and the value may hold any text.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)"""
-                 r"""((?:[^<>"']++|"[^"]{0,4096}+"|'[^']{0,4096}+'|["'])*+)>""", re.S)
+                 r"""((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>""", re.S)
+MARKUP_VALUE = re.compile(r"""=\s*(?:"[^"<>]*+[<>][^"]*"|'[^'<>]*+[<>][^']*')""")
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
@@ -107,9 +109,11 @@ def blocks_of(html: str) -> list[Block]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        closing = bool(tag[1])
+        closing, attributes = bool(tag[1]), tag[3]
+        if "<" in attributes or ">" in attributes:  # classes inside a value are not the element's own
+            attributes = MARKUP_VALUE.sub("", attributes)
         if name in HIDDEN:
-            if not closing and not tag[3].endswith("/"):
+            if not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
@@ -117,7 +121,7 @@ def blocks_of(html: str) -> list[Block]:
             links = 0 if closing else 1
         if name == "br":
             add(" ")
-        if name in INLINE and not (attributes := tag[3]) or name in INLINE and closing and stack[-1].name != name:
+        if name in INLINE and not attributes or name in INLINE and closing and stack[-1].name != name:
             continue
         if name in INLINE and not closing and not NAMING.search(attributes) and not INVISIBLE.search(attributes):
             continue
@@ -126,10 +130,10 @@ def blocks_of(html: str) -> list[Block]:
             if depth:
                 del stack[depth:]
         elif name not in VOID and name not in ("p", "li", "tr", "td", "th", "dd", "dt", "option") or \
-                name not in VOID and NAMING.search(tag[3]):
+                name not in VOID and NAMING.search(attributes):
             if name in ("p", "li") and stack[-1].name == name:
                 stack.pop()
-            stack.append(_opened(name, tag[3], stack[-1]))
+            stack.append(_opened(name, attributes, stack[-1]))
         if re.fullmatch("h[1-6]", name):
             heading = not closing
         if name == "li":

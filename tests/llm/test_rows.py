@@ -165,6 +165,13 @@ def test_an_article_is_kept_whole():
     assert extract_main_text(page) == "Title Of. Boldface <tag>"
 
 
+def test_long_attribute_values_are_no_page_text():
+    inner = f"<p class='ad hidden'>{PROSE}</p>" * 100
+    page = f"""<article><p data-html="{inner}">{PROSE}</p><div data-html="{inner}" class="ad">Buy</div>
+      <p title="a"">{PROSE}</p><p title="b">End</p></article>"""
+    assert extract_main_text(page) == f"{PROSE} {PROSE} End"
+
+
 def test_odd_pages(spark):
     pages = ["", None, "<", "plain", "<p", "<div>" * 3000 + PROSE, "<a \"" * 3000, "<script>never closed"]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
