@@ -7,7 +7,7 @@ columns of ``documents``. ``run`` writes each result and reads it back for the n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroload.llm.decontamination import find_leaks
@@ -21,15 +21,26 @@ from aeroload.llm.token_counts import default_tokenizer
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def text_hash() -> Column:
+    """Tells rows apart whose doc_id is NULL or repeated."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return rate_quality(docs, "text", "source", "n_chars").where("kept").select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows that repeat it stay with it."""
-    first = near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").select(*COLUMNS)
+    """The document with the smallest id of each near-duplicate group; rows that repeat its id and text stay with it.
+
+    Documents without an id come last, and of several with one id the text's hash decides.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   text_hash().alias("text"))
+    first = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("doc_id = component_id").select(
+        F.col("doc_id").alias("_first")).distinct()
+    return docs.withColumn("_row", row).join(first, F.col("_row") == F.col("_first"), "left_semi").select(*COLUMNS)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +51,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti").select(*COLUMNS)
+    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", text_hash())
+    leaks = find_leaks(docs.select(row.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")).select(
+        F.col("doc_id").alias("_leak")).distinct()
+    return docs.withColumn("_row", row).join(leaks, F.col("_row") == F.col("_leak"), "left_anti").select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
