@@ -42,7 +42,9 @@ NAME_WORDS = ("get set is has add remove create update delete find list item ite
               "public private build version release source target start end time date year month day first last next "
               "previous total result return function method parameter state status connection session account payment "
               "order product category search query filter table column row database information application "
-              "international development management environment university community government organization").split()
+              "international development management environment university community government organization tcp udp http https ssl tls "
+              "ipv4 ipv6 recv send port host url uri api xml json css sql max min num len src dst cfg tmp log env lib opt "
+              "info sys posix huge mb kb").split()
 ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz0123456789",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
@@ -69,7 +71,7 @@ def labelled_samples(n: int = 20_000, seed: int = 11) -> list[tuple[str, bool]]:
             return f"{rng.choice(some)}-{rng.randint(1990, 2035)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}"
         if form < 7:
             return some[0] + "".join(map(str.capitalize, some[1:]))
-        if form < 9:
+        if form < 11:
             return "_".join(some).upper()
         return ("_", "-", "/", "")[form % 4].join(some) + rng.choice(["", "", str(rng.randint(0, 999))])
 
