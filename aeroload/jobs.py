@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeroload.functions import day_in_zone, parse_coordinate, parse_date, title_case, transliterate, utc_day
 from aeroload.operators import batching, coverage, integrity, joins, pages, rows, stats
 from aeroload.operators.rows import distinct_rows
 from aeroload import schemas as S
-from aeroload.plans import analysis, daily, incremental, loads, reports, warehouse
+from aeroload.plans import analysis, changes, daily, incremental, loads, open_data, reports, warehouse
 from aeroload.plans.warehouse import build_warehouse
 from aeroload.session import scratch_dir
 from aeroload.sources.files import land_json, read_json, read_raw
@@ -67,6 +68,11 @@ def pollen_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.pollen_seasons(_warehouse(spark, source_dir))
 
 
+def season_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days per year by which each allergen's season at each station moves."""
+    return analysis.season_shift(_warehouse(spark, source_dir))
+
+
 def high_load_episodes(spark: SparkSession, source_dir: str, least: int = analysis.HIGH) -> DataFrame:
     """Unbroken runs of days with a high load per station and allergen."""
     return analysis.high_load_episodes(_warehouse(spark, source_dir), least)
@@ -285,6 +291,16 @@ def page_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     return pages.page_chains(read_raw(spark, source_dir).pages)
 
 
+def requests_to_resend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests that failed or were never sent, by the pages landed so far."""
+    return pages.open_requests(read_raw(spark, source_dir).pages).drop("page_no")
+
+
+def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, missing and retyped fields in the records of the landed pages."""
+    return pages.schema_drift(read_raw(spark, source_dir).pages)
+
+
 def changed_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings whose latest fetched value differs from the stored extract."""
     raw = read_raw(spark, source_dir)
@@ -366,6 +382,20 @@ def transform_and_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.transform_and_load(read_raw(spark, source_dir).locations, spec, store, "initial")
 
 
+def load_report_headers(spark: SparkSession, source_dir: str, table: str = "reports") -> DataFrame:
+    """Load report headers into a table of their own, so that reports without readings stay visible; returns the rows added."""
+    schema = T.StructType().add("id", "long").add("location_id", "long").add("date", "date")
+    spec = loads.LoadSpec.from_options(table, rename={"location": "location_id"}, parsers={"date": "date"},
+                                       drop=["concentrations"], schema=schema)
+    store = _fresh_store(spark, "report-headers")
+    return loads.transform_and_load(read_raw(spark, source_dir).reports, spec, store, "initial")
+
+
+def publish_open_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the cleaned measurements as CSV files by year; returns them as read back."""
+    return open_data.publish(_warehouse(spark, source_dir), scratch_dir(spark, "open-data"))
+
+
 def land_records_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the report records as JSON Lines and read the landing back with its schema."""
     path = scratch_dir(spark, "landing-reports")
@@ -396,6 +426,29 @@ def upsert_revised_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.upsert_revised_readings(raw.pages, store, "pages")
 
 
+def _merged_store(spark: SparkSession, source_dir: str, before=lambda store: None) -> tuple[WarehouseStore, int]:
+    """A refreshed warehouse with the landed run merged in, and the version of measurements before the merge."""
+    raw = read_raw(spark, source_dir)
+    store = _fresh_store(spark, "warehouse")
+    warehouse.refresh_warehouse(raw, store, "initial", f"{store.root}/_staged")
+    before(store)
+    older = store.version("measurements").number
+    incremental.upsert_revised_readings(raw.pages, store, "pages")
+    return store, older
+
+
+def measurement_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows added, removed and revised when the landed run is merged into a refreshed warehouse."""
+    store, older = _merged_store(spark, source_dir)
+    return changes.measurement_changes(store, older, store.version("measurements").number)
+
+
+def propagate_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the landed run and bring the stored worst levels up to date; returns the levels that changed."""
+    store, _ = _merged_store(spark, source_dir, changes.refresh_levels)
+    return changes.update_levels(store)
+
+
 # Streams over the landed pages ------------------------------------------------------
 
 PAGES_GLOB = "api_pages*.parquet"

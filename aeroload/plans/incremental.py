@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from aeroload import schemas as S
 from aeroload.functions import parse_date
 from aeroload.operators import pages as P
-from aeroload.operators.rows import distinct_rows, stored_in_key_range
+from aeroload.operators.rows import distinct_rows
 from aeroload.plans.loads import SPECS
 from aeroload.plans.warehouse import assemble_measurements, load_table
 from aeroload.session import shared_root
-from aeroload.sources.store import LOAD_COLUMN, WarehouseStore, period
+from aeroload.sources.store import LOAD_COLUMN, WarehouseStore
 
+#: The stored table of pages that could not be read.
+QUARANTINE = "quarantined_pages"
 MEASUREMENT_COLUMNS = S.MEASUREMENTS.fieldNames()
 
 
@@ -34,9 +36,8 @@ def parse_run(pages: DataFrame, store: WarehouseStore, load_id: str) -> tuple[Da
     landed = f"{store.root}/_parsed_pages/{uuid.uuid4().hex}"
     records.write.parquet(landed)
     records = store.spark.read.schema(records.schema).parquet(landed)
-    (quarantine.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN)
-        .parquet(f"{store.root}/_quarantined_pages"))
+    store.declare(QUARANTINE, quarantine.schema)
+    store.write_load(QUARANTINE, quarantine, load_id)
     return records, quarantine
 
 
@@ -57,10 +58,10 @@ def upsert_revised_readings(pages: DataFrame, store: WarehouseStore, load_id: st
     """Merge a run into measurements: stored ids take the winning values, other winners are inserted.
 
     Afterwards a winning id has one row, in the earliest load that held it or
-    else in this one. Stored ids are looked up within the winners' id range, and
-    only the months of the loads that hold one are written anew; they are
+    else in this one. Stored ids are found in the table's id index, and only
+    parts that hold an id whose row changes are written anew; they are
     published together with the new rows. Merging the same pages again changes
-    nothing. Rows that do not fit the table are set aside. Returns the whole
+    and writes nothing. Rows that do not fit the table are set aside. Returns the whole
     table after the merge.
     """
     records, _ = parse_run(pages, store, load_id)
@@ -79,22 +80,27 @@ def upsert_revised_readings(pages: DataFrame, store: WarehouseStore, load_id: st
     fits = F.col("id").isNotNull()
     for c in spec.int_checked:
         fits = fits & (F.col(c).isNull() | F.col(c).between(S.INT_MIN, S.INT_MAX))
-    narrow = [F.col(c).try_cast(store.schemas["measurements"][c].dataType).alias(c) for c in MEASUREMENT_COLUMNS]
-    store.set_aside("measurements", incoming.where(~fits).select(*narrow), load_id)
+    narrow = [F.col(c).try_cast(store.schema("measurements")[c].dataType).alias(c) for c in MEASUREMENT_COLUMNS]
+    store.set_aside("measurements", incoming.where(~fits), load_id)
     order = F.struct(F.col("fetched_at"), F.col("concentration").isNotNull(), F.col("concentration"),
                      F.col("date"), F.col("location_id"), F.col("allergen_id"))
     shared_root(store.spark)
     winners = incoming.where(fits).select("fetched_at", *narrow).groupBy("id").agg(F.max(order).alias("_w")).select(
         "id", *[F.col(f"_w.{c}").alias(c) for c in MEASUREMENT_COLUMNS[1:]]).checkpoint()
 
-    stored = stored_in_key_range(store.read_with_load("measurements"), winners, "id")
-    held = stored.join(winners.select("id"), "id", "left_semi").select("id", LOAD_COLUMN, period("date").alias("_period"))
-    touched = {(row[0], row[1]) for row in held.select(LOAD_COLUMN, "_period").distinct().collect()}
-    untouched = store.read_with_load("measurements", loads_and_periods=touched).join(
-        winners.select("id"), "id", "left_anti")
-    earliest = held.groupBy("id").agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
-    placed = winners.join(earliest, "id", "left").withColumn(LOAD_COLUMN, F.coalesce(LOAD_COLUMN, F.lit(load_id)))
-    store.publish(store.write("measurements", untouched.unionByName(placed), load_id, spec.cluster_by), replaced=touched)
+    held = store.rows_of_parts("measurements", store.parts_with_ids("measurements", winners))
+    # Winners that equal the only stored row of their id change nothing.
+    same = held.join(winners.select("id"), "id", "left_semi").groupBy("id").agg(
+        F.count("*").alias("_rows"), *[F.first(c).alias(c) for c in MEASUREMENT_COLUMNS[1:]]).where("_rows = 1")
+    changed = winners.exceptAll(same.select(*MEASUREMENT_COLUMNS)).checkpoint()
+    touched = store.parts_with_ids("measurements", changed)
+    held = store.rows_of_parts("measurements", touched)
+    earliest = held.join(changed.select("id"), "id", "left_semi").groupBy("id").agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
+    placed = changed.join(earliest, "id", "left").withColumn(LOAD_COLUMN, F.coalesce(LOAD_COLUMN, F.lit(load_id)))
+    untouched = held.join(changed.select("id"), "id", "left_anti")
+    if not changed.isEmpty():
+        written = store.write("measurements", untouched.unionByName(placed), None, spec.cluster_by)
+        store.publish(written, replaced=touched, load_ids=[load_id])
     return store.read("measurements")
 
 

@@ -18,7 +18,7 @@ from aeroload import schemas as S
 from aeroload.functions import parse_coordinate, parse_date, title_case, transliterate
 from aeroload.functions.parsing import fits_int
 from aeroload.operators.columns import cast_columns, drop_columns, rename_columns
-from aeroload.operators.rows import distinct_rows, insert_new_only, preview_rows, stored_in_key_range
+from aeroload.operators.rows import distinct_rows, insert_new_only, preview_rows
 from aeroload.sources.files import read_json, read_parquet
 from aeroload.sources.store import WarehouseStore
 
@@ -34,9 +34,8 @@ class LoadSpec:
     32-bit integer; rows that do not are set aside instead of loaded, and with
     ``length_checked`` so are those whose text exceeds the table's declared
     lengths. ``table_schema`` declares a table outside the built-in warehouse.
-    ``bounded_lookup`` reads stored
-    keys only within the new rows' key range (worth one extra small job on a
-    large table whose keys grow with time).
+    ``id_lookup`` finds stored ids in the table's id index, which only tables with
+    a date have, instead of reading the whole table.
     """
 
     table: str
@@ -50,7 +49,7 @@ class LoadSpec:
     keys: tuple[str, ...] = ("id",)
     int_checked: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    bounded_lookup: bool = False
+    id_lookup: bool = False
     length_checked: bool = False
     table_schema: T.StructType | None = None
 
@@ -129,7 +128,7 @@ MEASUREMENTS_LOAD = LoadSpec(
     mode="insert_new",
     int_checked=("concentration", "location_id", "allergen_id"),
     cluster_by=("date",),
-    bounded_lookup=True,
+    id_lookup=True,
 )
 
 SPECS = {spec.table: spec for spec in
@@ -152,8 +151,8 @@ def _length_ok(spec: LoadSpec, df: DataFrame) -> Column:
     return ok
 
 
-def transform(raw: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Rename, parse, transliterate, title-case and drop: the rows as they would be loaded.
+def transform(raw: DataFrame, spec: LoadSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename, parse, transliterate, title-case and drop: the rows as they would be loaded, with the columns in ``keep``.
 
     Range checks run on the raw integers, before the narrowing cast; the
     ``_fits`` column marks rows whose integers fit their declared types.
@@ -171,7 +170,7 @@ def transform(raw: DataFrame, spec: LoadSpec) -> DataFrame:
     missing = [f for f in spec.schema().fields if f.name not in df.columns]
     if missing:
         df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
-    return df.select(*spec.schema().fieldNames(), "_fits")
+    return df.select(*spec.schema().fieldNames(), "_fits", *keep)
 
 
 def fitting_rows(transformed: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -179,9 +178,10 @@ def fitting_rows(transformed: DataFrame, spec: LoadSpec) -> DataFrame:
     return transformed.where(F.col("_fits") & _length_ok(spec, transformed)).drop("_fits")
 
 
-def set_aside_rows(transformed: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Rows that do not fit the table and are kept out of it."""
-    return transformed.where(~(F.col("_fits") & _length_ok(spec, transformed))).drop("_fits")
+def set_aside_rows(raw: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Raw rows that do not fit the table and are kept out of it, unchanged."""
+    transformed = transform(raw.withColumn("_raw", F.struct("*")), spec, keep=("_raw",))
+    return transformed.where(~(F.col("_fits") & _length_ok(spec, transformed))).select("_raw.*")
 
 
 def rows_to_load(raw: DataFrame, spec: LoadSpec, stored: DataFrame | None = None) -> DataFrame:
@@ -200,9 +200,10 @@ def new_rows_of(raw: DataFrame, spec: LoadSpec, store: WarehouseStore, load_id:
     """
     candidates = fitting_rows(transform(raw, spec), spec)
     if spec.mode == "insert_new":
-        stored = store.read(spec.table, without_load=load_id)
-        if spec.bounded_lookup and len(spec.keys) == 1:
-            stored = stored_in_key_range(stored, candidates, spec.keys[0])
+        if spec.id_lookup:
+            stored = store.find_ids(spec.table, candidates, without_load=load_id)
+        else:
+            stored = store.read(spec.table, without_load=load_id)
         candidates = insert_new_only(candidates, stored, spec.keys)
     return distinct_rows(candidates)
 
@@ -217,9 +218,10 @@ def transform_and_load(raw: DataFrame, spec: LoadSpec, store: WarehouseStore, lo
     """Run one load into ``store`` and return the rows it added.
 
     ``insert_new`` filters against the table without this load's own rows, so a
-    rerun of ``load_id`` after a stop rewrites exactly the same partition.
+    rerun of ``load_id`` after a stop rewrites exactly the same rows. Rows that do not fit are set aside.
     """
     store.declare(spec.table, spec.schema())
+    store.set_aside(spec.table, set_aside_rows(raw, spec), load_id)
     written = store.write(spec.table, new_rows_of(raw, spec, store, load_id), load_id, spec.cluster_by)
     store.publish(written, whole=spec.mode == "overwrite")
     return store.rows_of_load(spec.table, load_id)

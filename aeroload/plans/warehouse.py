@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,8 +196,8 @@ def load_table(table: str, raw: DataFrame, store: WarehouseStore, load_id: str,
                check: bool = True) -> DataFrame:
     """One warehouse load with its key checks recorded first; returns the rows added.
 
-    Rows that do not fit the table are kept under the store's ``_set_aside``
-    folder, and the check counts under ``_load_checks``. The load's rows are
+    Rows that do not fit the table are set aside in the store, and the check
+    counts are kept there too. The load's rows are
     written once; the checks read the written files, and only then are the rows
     published.
     """
@@ -204,7 +206,7 @@ def load_table(table: str, raw: DataFrame, store: WarehouseStore, load_id: str,
     if check:
         parents = {t: store.read(t) for (c, _, t, _) in S.FOREIGN_KEYS if c == table}
         checks = load_checks(table, written.rows, store, load_id, parents, spec.mode)
-        store.set_aside(table, set_aside_rows(transform(raw, spec), spec), load_id)
+        store.set_aside(table, set_aside_rows(raw, spec), load_id)
         store.record_checks(f"{load_id}-{table}", checks.unionByName(_set_aside_count(table, store, load_id)))
     store.publish(written, whole=spec.mode == "overwrite")
     return store.rows_of_load(table, load_id)
@@ -223,14 +225,17 @@ def refresh_warehouse(raw: RawTables, store: WarehouseStore, load_id: str, stagi
     Each table's load is idempotent under ``load_id``: running the refresh again
     with the same or a new id adds nothing, and a refresh stopped part-way
     finishes the remaining tables on its next run without duplicating rows.
-    Measurements are assembled and staged first, proceeding past orphan and
+    Measurements are assembled and staged beside the other loads, proceeding past orphan and
     fanned-out readings, whose counts are recorded with the staging.
     """
-    load_table("allergen_types", raw.allergen_types, store, load_id, check)
-    load_table("allergens", raw.allergens, store, load_id, check)
-    load_table("allergen_thresholds", raw.thresholds, store, load_id, check)
-    load_table("locations", raw.locations, store, load_id, check)
-    staged, _ = assemble_measurements(raw.reports, raw.readings, staging_path, proceed=True)
+    with ThreadPoolExecutor(1) as beside:  # the small loads leave most of the cluster free for the join
+        staging = beside.submit(inheritable_thread_target(store.spark)(assemble_measurements), raw.reports, raw.readings,
+                                staging_path, True)
+        load_table("allergen_types", raw.allergen_types, store, load_id, check)
+        load_table("allergens", raw.allergens, store, load_id, check)
+        load_table("allergen_thresholds", raw.thresholds, store, load_id, check)
+        load_table("locations", raw.locations, store, load_id, check)
+        staged, _ = staging.result()
     load_table("measurements", staged, store, load_id, check)
     return row_counts(store)
 

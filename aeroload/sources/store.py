@@ -1,40 +1,66 @@
 """The warehouse store: Parquet tables whose loads appear all at once and can be run again.
 
-A write puts its files into a folder of its own, divided by load and, for tables
-with a date, by month. They count only once a new version of the table's list of
-parts is published, a single small file that also leaves out the parts they
-replace. So a stopped load changes nothing, readers never see half a load, and a
-rerun of a load replaces that load's rows, also when it has none any more.
-Replaced files stay on disk until the table's owner expires them.
-
-The store assumes one writer per table at a time.
+A write puts its files into a folder of its own, divided by month where the table has
+a date. They count only once the table's next manifest is published, a small file that
+lists the parts of that version. So a stopped load changes nothing, readers never see half a
+load, a rerun replaces the load's own rows, and a read opens one manifest however many
+loads there were. Earlier versions stay readable until they expire.
+
+Beside the rows of a table with a ``date``, each write keeps an index of its ids, divided by ranges
+of ids. A lookup of some ids opens only their ranges, and finds the months that hold them.
+
+The store assumes one writer per table at a time; of two that publish the same version,
+the second fails.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
+import math
+import time
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import astuple, dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeroload import schemas as S
+from aeroload.sources.folders import Folders
 
 LOAD_COLUMN = "load_id"
+AUDIT = T.StructType().add("table_name", "string").add("check_name", "string").add("value", "long")
+SET_ASIDE = T.StructType().add("record", "string")
+ID_INDEX = "id long, load_id string, folder string, period string"
+NO_PERIOD = "none"
+#: Ids per range of the id index.
+ID_RANGE = 2 ** 22
+#: Size that tidied files aim at.
+FILE_BYTES = 256 * 2 ** 20
 
-AUDIT = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("check_name", T.StringType()),
-    T.StructField("value", T.LongType()),
-])
 
+@dataclass(frozen=True)
+class Part:
+    """One of the ``months`` of a write. ``load_id`` is None where it holds rows of several loads."""
 
-VERSION = ("version long, parts array<struct<folder: string, load_id: string, load_key: string, period: string>>")
-NO_PERIOD = "none"
+    folder: str
+    period: str
+    load_id: str | None
+    months: int
+
+
+@dataclass(frozen=True)
+class Version:
+    """A published version of a table: its parts, the id ranges of each folder, and notes of its writer."""
+
+    number: int = 0
+    published: float = 0.0
+    parts: tuple[Part, ...] = ()
+    id_ranges: Mapping[str, list[int]] = field(default_factory=dict)
+    notes: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -42,8 +68,9 @@ class Written:
     """Files written for a table but not published yet, and their rows."""
 
     table: str
-    load_id: str
-    parts: tuple[tuple[str, str, str, str], ...]
+    load_id: str | None
+    parts: tuple[Part, ...]
+    id_ranges: Mapping[str, list[int]]
     rows: DataFrame
 
 
@@ -53,97 +80,217 @@ def period(date: Column | str) -> Column:
 
 
 class WarehouseStore:
-    """Tables under one root folder, each with a declared schema."""
+    """Tables under one root folder, each with a declared schema that is stored with them."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType] = S.WAREHOUSE):
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType] = S.WAREHOUSE,
+                 id_range: int = ID_RANGE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
+        self.id_range = id_range
+        self.folders = Folders(spark)
+        self._made: set[str] = set()
+
+    # Tables and versions ------------------------------------------------------
 
     def declare(self, table: str, schema: T.StructType) -> None:
-        """Add a table, or check that it was declared with the same columns."""
-        if self.schemas.setdefault(table, schema).fieldNames() != schema.fieldNames():
+        """Add a table, or check that it was declared with the same columns. Other stores on this root then know it."""
+        path = f"{self.root}/_tables/{table}.json"
+        known = self.schemas.get(table)
+        if known is None and self.folders.exists(path):
+            known = T.StructType.fromJson(json.loads(self.folders.read_text(path)))
+        if known is None:
+            self.folders.write_text(path, schema.json())
+        elif [(f.name, f.dataType) for f in known] != [(f.name, f.dataType) for f in schema]:
             raise ValueError(f"table {table} has other columns")
+        self.schemas[table] = schema
+
+    def schema(self, table: str) -> T.StructType:
+        """The declared schema of a built-in or stored table."""
+        if table not in self.schemas:
+            path = f"{self.root}/_tables/{table}.json"
+            if not self.folders.exists(path):
+                raise KeyError(f"table {table} is not declared")
+            self.schemas[table] = T.StructType.fromJson(json.loads(self.folders.read_text(path)))
+        return self.schemas[table]
 
     def _stored_schema(self, table: str) -> T.StructType:
-        return T.StructType(self.schemas[table].fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-
-    def _published(self, table: str) -> tuple[int, list[tuple[str, str, str, str]]]:
-        try:
-            latest = self.spark.read.schema(VERSION).parquet(f"{self.root}/_versions/{table}").orderBy(
-                F.desc("version")).first()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            latest = None
-        return (0, []) if latest is None else (latest.version, [tuple(part) for part in latest.parts])
-
-    def _read_parts(self, table: str, parts) -> DataFrame:
-        paths = [f"{self.root}/{table}/{folder}/load_key={key}/period={month}" for folder, _, key, month in parts]
+        return T.StructType(self.schema(table).fields + [T.StructField(LOAD_COLUMN, T.StringType())])
+
+    def versions(self, table: str) -> list[int]:
+        """Numbers of the versions that can be read, oldest first."""
+        return [int(name[:-5]) for name in self.folders.names(f"{self.root}/_versions/{table}") if name.endswith(".json")
+                and name[:-5].isdigit()]
+
+    def _manifest(self, table: str, number: int) -> str:
+        return f"{self.root}/_versions/{table}/{number:010d}.json"
+
+    def version(self, table: str, number: int | None = None) -> Version:
+        """The latest or a given version; number 0, without parts, if the table was never written."""
+        if number is None:
+            number = max(self.versions(table), default=0)
+        if number == 0:
+            return Version()
+        found = json.loads(self.folders.read_text(self._manifest(table, number)))
+        return Version(number, found["published"], tuple(Part(*part) for part in found["parts"]),
+                       found["id_ranges"], found["notes"])
+
+    # Reading ------------------------------------------------------------------
+
+    def _read_parts(self, table: str, parts: Iterable[Part]) -> DataFrame:
+        by_folder: dict[str, list[Part]] = {}
+        for part in parts:
+            by_folder.setdefault(part.folder, []).append(part)
+        paths = []
+        for folder, found in by_folder.items():  # a write of which every month is read is one path
+            path = f"{self.root}/{table}/{folder}"
+            paths += [path] if len(found) == found[0].months else [f"{path}/period={part.period}" for part in found]
         schema = self._stored_schema(table)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def read_with_load(self, table: str, without_load: str | None = None,
-                       loads_and_periods: set[tuple[str, str]] | None = None,
-                       first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    def read_with_load(self, table: str, without_load: str | None = None, first: dt.date | None = None,
+                       last: dt.date | None = None, version: int | None = None) -> DataFrame:
         """Published rows with their ``load_id``; empty when the table does not exist yet.
 
-        Rows can be limited to other loads, to some (load, month) pairs, or to the months from
-        ``first`` to ``last``; files of other months are not opened.
+        Rows can be limited to other loads or to the months from ``first`` to ``last``; files of other months are
+        not opened.
         """
-        _, parts = self._published(table)
-        parts = [part for part in parts if part[1] != without_load]
-        if loads_and_periods is not None:
-            parts = [part for part in parts if (part[1], part[3]) in loads_and_periods]
+        parts = self.version(table, version).parts
         if first is not None or last is not None:
             low, high = f"{first or dt.date.min:%Y-%m}", f"{last or dt.date.max:%Y-%m}"
-            parts = [part for part in parts if low <= part[3] <= high and part[3] != NO_PERIOD]
-        return self._read_parts(table, parts)
+            parts = [part for part in parts if low <= part.period <= high and part.period != NO_PERIOD]
+        if without_load is None:
+            return self._read_parts(table, parts)
+        rows = self._read_parts(table, [part for part in parts if part.load_id != without_load])
+        mixed = any(part.load_id is None for part in parts)
+        return rows.where(F.col(LOAD_COLUMN) != without_load) if mixed else rows
 
     def read(self, table: str, without_load: str | None = None, first: dt.date | None = None,
-             last: dt.date | None = None) -> DataFrame:
-        """The published rows of a table (declared columns), optionally without one load's rows or within some months."""
-        return self.read_with_load(table, without_load, first=first, last=last).select(*self.schemas[table].fieldNames())
+             last: dt.date | None = None, version: int | None = None) -> DataFrame:
+        """The rows of a table (declared columns), latest or of an earlier version, within all or some months."""
+        return self.read_with_load(table, without_load, first, last, version).select(*self.schema(table).fieldNames())
 
     def rows_of_load(self, table: str, load_id: str) -> DataFrame:
         """The rows one load added."""
-        _, parts = self._published(table)
-        return self._read_parts(table, [part for part in parts if part[1] == load_id]).select(
-            *self.schemas[table].fieldNames())
+        parts = [part for part in self.version(table).parts if part.load_id in (load_id, None)]
+        rows = self._read_parts(table, parts)
+        if any(part.load_id is None for part in parts):
+            rows = rows.where(F.col(LOAD_COLUMN) == load_id)
+        return rows.select(*self.schema(table).fieldNames())
 
-    def write(self, table: str, rows: DataFrame, load_id: str, cluster_by: tuple[str, ...] = ()) -> Written:
-        """Write rows without publishing them. Rows may bring a ``load_id`` of their own.
+    def _id_range(self) -> Column:
+        return F.coalesce(F.expr(f"id div {self.id_range}"), F.lit(-1)).cast("long")
 
-        With ``cluster_by`` the rows are dealt to files by ranges of these columns,
-        so that a busy month is written by several tasks and a day lies in few files.
+    def find_ids(self, table: str, ids: DataFrame, without_load: str | None = None,
+                 version: int | None = None) -> DataFrame:
+        """Where ids near the given ones are stored: (``id``, ``load_id``, ``folder``, ``period``).
+
+        Only the index ranges of ``ids`` (a column ``id``) are read. The driver holds the numbers of
+        these ranges, never ids.
         """
-        dated = "date" in self.schemas[table].fieldNames()
-        out = rows if LOAD_COLUMN in rows.columns else rows.withColumn(LOAD_COLUMN, F.lit(load_id))
-        out = out.select(*self._stored_schema(table).fieldNames(), F.md5(F.col(LOAD_COLUMN).cast("binary")).alias("load_key"),
+        at = self.version(table, version)
+        wanted = {row[0] for row in ids.select(self._id_range()).distinct().collect()} if at.parts else set()
+        paths = [f"{self.root}/_ids/{table}/{folder}/id_range={n}" for folder, ranges in at.id_ranges.items()
+                 for n in ranges if n in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], ID_INDEX)
+        stored = self.spark.read.schema(ID_INDEX).parquet(*paths)
+        if without_load is not None:
+            stored = stored.where(F.col(LOAD_COLUMN) != without_load)
+        current = self.spark.createDataFrame([(part.folder, part.period) for part in at.parts], "folder string, period string")
+        return stored.join(F.broadcast(current), ["folder", "period"], "left_semi").select(
+            "id", LOAD_COLUMN, "folder", "period")
+
+    def parts_with_ids(self, table: str, ids: DataFrame) -> list[Part]:
+        """Parts of the latest version that hold a row with one of the ids."""
+        found = self.find_ids(table, ids).join(ids.select("id"), "id", "left_semi").select("folder", "period").distinct()
+        held = {tuple(row) for row in found.collect()}
+        return [part for part in self.version(table).parts if (part.folder, part.period) in held]
+
+    def rows_of_parts(self, table: str, parts: Iterable[Part]) -> DataFrame:
+        """All rows of some parts, with their ``load_id``."""
+        return self._read_parts(table, parts)
+
+    # Writing ------------------------------------------------------------------
+
+    def write(self, table: str, rows: DataFrame, load_id: str | None, cluster_by: tuple[str, ...] = ()) -> Written:
+        """Write rows without publishing them; without a ``load_id`` they bring their own.
+
+        With ``cluster_by`` each month's rows come together, in this order, and adaptive execution
+        has a busy month written by several tasks.
+        """
+        dated = "date" in self.schema(table).fieldNames()
+        out = rows if load_id is None else rows.withColumn(LOAD_COLUMN, F.lit(load_id))
+        out = out.select(*self._stored_schema(table).fieldNames(),
                          (period("date") if dated else F.lit(NO_PERIOD)).alias("period"))
         if cluster_by:
-            out = out.repartitionByRange(*cluster_by).sortWithinPartitions("load_key", "period", *cluster_by)
+            out = out.hint("rebalance", "period").sortWithinPartitions("period", *cluster_by)
         folder = uuid.uuid4().hex
-        out.write.partitionBy("load_key", "period").parquet(f"{self.root}/{table}/{folder}")
-        schema = T.StructType([*self._stored_schema(table).fields, T.StructField("load_key", T.StringType()),
-                               T.StructField("period", T.StringType())])
-        found = self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{folder}").select(
-            LOAD_COLUMN, "load_key", "period").distinct().collect()
-        parts = tuple((folder, *row) for row in found)
-        return Written(table, load_id, parts, self._read_parts(table, parts).select(*self.schemas[table].fieldNames()))
-
-    def publish(self, written: Written, replaced: set[tuple[str, str]] | None = None, whole: bool = False) -> None:
-        """Make written rows count, in place of the load's earlier rows.
-
-        ``replaced`` names (load, month) pairs to retire instead, and ``whole``
-        retires the whole table.
+        self._made.add(folder)
+        path = f"{self.root}/{table}/{folder}"
+        out.write.partitionBy("period").parquet(path)
+        months = [name.removeprefix("period=") for name in self.folders.names(path) if name.startswith("period=")]
+        parts = tuple(Part(folder, month, load_id, len(months)) for month in months)
+        stored = self._read_parts(table, parts)
+        ranges = {}
+        if dated and "id" in self.schema(table).fieldNames() and parts:
+            ids = f"{self.root}/_ids/{table}/{folder}"
+            stored.select(F.col("id").cast("long").alias("id"), LOAD_COLUMN, F.lit(folder).alias("folder"), period("date").alias("period"),
+                          self._id_range().alias("id_range")).write.partitionBy("id_range").parquet(ids)
+            ranges[folder] = sorted({int(name[9:]) for name in self.folders.names(ids) if name.startswith("id_range=")})
+        return Written(table, load_id, parts, ranges, stored.select(*self.schema(table).fieldNames()))
+
+    def publish(self, written: Written, replaced: Iterable[Part] | None = None, whole: bool = False,
+                load_ids: Iterable[str] = (), notes: Mapping[str, int] | None = None) -> int:
+        """Make written rows count, in place of the load's earlier rows; returns the version's number.
+
+        ``replaced`` names the parts to retire instead, and ``whole`` retires the whole table. Rows written
+        without a ``load_id`` may belong to the loads of the retired parts and to ``load_ids``.
         """
-        version, parts = self._published(written.table)
-        retired = (lambda part: True) if whole else (lambda part: part[1] == written.load_id) if replaced is None \
-            else (lambda part: (part[1], part[3]) in replaced)
-        kept = [part for part in parts if not retired(part)]
-        self.spark.createDataFrame([(version + 1, [*kept, *written.parts])], VERSION).coalesce(1).write.mode(
-            "append").parquet(f"{self.root}/_versions/{written.table}")
+        table, now = written.table, self.version(written.table)
+        parts, ranges = list(written.parts), {**now.id_ranges, **written.id_ranges}
+        if whole:
+            retired = set(now.parts)
+        elif replaced is not None:
+            retired = set(replaced)
+        else:
+            retired = {part for part in now.parts if part.load_id == written.load_id}
+            if self.folders.exists(self._merged(table, written.load_id)):
+                rest = self._without_load(table, now, written.load_id)
+                retired |= rest[0]
+                parts += rest[1].parts
+                ranges |= rest[1].id_ranges
+        kept = [part for part in now.parts if part not in retired]
+        if any(part.load_id is None for part in parts):
+            self._note_merged(table, {part.load_id for part in retired} | {written.load_id, *load_ids})
+        used = {part.folder for part in [*kept, *parts]}
+        manifest = {"published": time.time(), "notes": dict(now.notes if notes is None else notes),
+                    "parts": [list(astuple(p)) for p in [*kept, *parts]],
+                    "id_ranges": {folder: found for folder, found in ranges.items() if folder in used}}
+        self.folders.write_text(self._manifest(table, now.number + 1), json.dumps(manifest))
+        self._made.add(self._manifest(table, now.number + 1))
+        return now.number + 1
+
+    def _merged(self, table: str, load_id: str | None) -> str:
+        return f"{self.root}/_merged/{table}/{hashlib.md5(str(load_id).encode()).hexdigest()}"
+
+    def _note_merged(self, table: str, load_ids: set[str | None]) -> None:
+        """Remember loads whose rows lie in parts of several loads; a rerun of one must look for them there."""
+        for load_id in load_ids - {None}:
+            if not self.folders.exists(self._merged(table, load_id)):
+                self.folders.write_text(self._merged(table, load_id), load_id)
+
+    def _without_load(self, table: str, now: Version, load_id: str) -> tuple[set[Part], Written]:
+        """The parts of several loads that hold rows of one load, and their other rows written anew."""
+        mixed = [part for part in now.parts if part.load_id is None]
+        month = period("date") if "date" in self.schema(table).fieldNames() else F.lit(NO_PERIOD)
+        held = {row[0] for row in self._read_parts(table, mixed).where(F.col(LOAD_COLUMN) == load_id).select(
+            month).distinct().collect()}
+        retired = {part for part in mixed if part.period in held}
+        others = self._read_parts(table, retired).where(F.col(LOAD_COLUMN) != load_id)
+        return retired, self.write(table, others, None)
 
     def write_load(self, table: str, rows: DataFrame, load_id: str, cluster_by: tuple[str, ...] = ()) -> None:
         """Write and publish the rows of a load, replacing an earlier attempt of the same load."""
@@ -153,30 +300,73 @@ class WarehouseStore:
         """Refill the table with ``rows``; until they are written the old rows stay."""
         self.publish(self.write(table, rows, load_id), whole=True)
 
+    # Upkeep -------------------------------------------------------------------
+
+    def tidy(self, table: str, file_bytes: int = FILE_BYTES) -> int:
+        """Merge the parts of every month that has several; returns the number of parts merged.
+
+        Rows do not change. A month in one part stays as it is, so a second run has nothing to do.
+        """
+        months: dict[str, list[Part]] = {}
+        for part in self.version(table).parts:
+            months.setdefault(part.period, []).append(part)
+        merged = [part for found in months.values() if len(found) > 1 for part in found]
+        if not merged:
+            return 0
+        size = sum(self.folders.size(f"{self.root}/{table}/{part.folder}/period={part.period}") for part in merged)
+        files = max(1, math.ceil(size / file_bytes))
+        rows = self._read_parts(table, merged)
+        if "date" in self.schema(table).fieldNames():
+            rows = rows.repartitionByRange(files, "date", "id" if "id" in rows.columns else "date").sortWithinPartitions("date")
+        else:
+            rows = rows.coalesce(files)
+        self.publish(self.write(table, rows, None), replaced=merged)
+        return len(merged)
+
+    def expire(self, table: str, retention: dt.timedelta) -> list[str]:
+        """Drop versions that were replaced longer than ``retention`` ago, with the files only they use.
+
+        What this store object wrote itself is removed. Paths that earlier runs wrote are
+        returned, for the owner of the storage to remove.
+        """
+        versions = [self.version(table, number) for number in self.versions(table)]
+        limit = time.time() - retention.total_seconds()
+        old = [version for version, later in zip(versions, versions[1:]) if later.published <= limit]
+        used = {part.folder for version in versions if version not in old for part in version.parts}
+        unused = {part.folder for version in old for part in version.parts} - used
+        outdated = [self._manifest(table, version.number) for version in old]
+        outdated += [f"{self.root}/{kind}{table}/{folder}" for folder in sorted(unused) for kind in ("", "_ids/")]
+        own = [path for path in outdated if path in self._made or path.rsplit("/", 1)[1] in self._made]
+        for path in own:
+            self.folders.remove(path)
+        return [path for path in outdated if path not in own]
+
+    # Records of loads ---------------------------------------------------------
+
     def set_aside(self, table: str, rows: DataFrame, load_id: str) -> None:
-        """Keep the rows a load could not take (they do not fit the table) under ``_set_aside/<table>``."""
-        (rows.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN)
-            .parquet(f"{self.root}/_set_aside/{table}"))
+        """Keep the rows a load could not take, as they came, in place of those of an earlier attempt."""
+        kept = f"{table}_set_aside"
+        self.schemas[kept] = SET_ASIDE
+        self.write_load(kept, rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")), load_id)
 
     def set_aside_rows(self, table: str) -> DataFrame:
-        """Rows set aside by the loads of a table (declared columns and ``load_id``)."""
-        schema = self._stored_schema(table)
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/_set_aside/{table}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        """Rows set aside by the loads of a table: the ``record`` as JSON and the ``load_id``."""
+        self.schemas[f"{table}_set_aside"] = SET_ASIDE
+        return self.read_with_load(f"{table}_set_aside")
 
     def record_checks(self, load_id: str, checks: DataFrame) -> None:
-        """Keep check results (``table_name``, ``check_name``, ``value``) for a load."""
-        (checks.select(*AUDIT.fieldNames()).withColumn(LOAD_COLUMN, F.lit(load_id)).coalesce(1)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_COLUMN).parquet(f"{self.root}/_load_checks"))
+        """Keep check results (``table_name``, ``check_name``, ``value``) for a load, in place of earlier ones."""
+        now = time.time()
+        found = [row.asDict() | {LOAD_COLUMN: load_id, "recorded": now}
+                 for row in checks.select(*AUDIT.fieldNames()).collect()]
+        self.folders.write_text(f"{self.root}/_load_checks/{uuid.uuid4().hex}.json", "\n".join(map(json.dumps, found)))
 
     def checks(self) -> DataFrame:
-        """All recorded check results."""
-        schema = T.StructType(AUDIT.fields + [T.StructField(LOAD_COLUMN, T.StringType())])
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/_load_checks")
-        except AnalysisException:
+        """The latest check results of every load."""
+        schema = T.StructType([*AUDIT.fields, T.StructField(LOAD_COLUMN, T.StringType())])
+        if not self.folders.names(f"{self.root}/_load_checks"):
             return self.spark.createDataFrame([], schema)
+        found = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("recorded", T.DoubleType())])).json(
+            f"{self.root}/_load_checks")
+        latest = found.groupBy(LOAD_COLUMN).agg(F.max("recorded").alias("recorded"))
+        return found.join(latest, [LOAD_COLUMN, "recorded"], "left_semi").select(*schema.fieldNames())

@@ -153,8 +153,13 @@ def test_rows_that_do_not_fit_are_set_aside(spark, scratch):
     store = WarehouseStore(spark, f"{scratch}/wh")
     added = warehouse.load_table("locations", raw, store, "first")
     assert [r.id for r in added.collect()] == [1]
-    aside = sorted(r.name for r in store.set_aside_rows("locations").collect())
-    assert aside == ["B" + "b" * 50, "X"]
+    aside = {json.loads(r.record)["id"]: json.loads(r.record) for r in store.set_aside_rows("locations").collect()}
+    assert aside == {2: dict(zip(raw.columns, (2, long_name, "20.1", "44.2", None))),
+                     3000000000: dict(zip(raw.columns, (3000000000, "X", None, None, None)))}
+    # A rerun that sets nothing aside clears the earlier rows, also in the load's checks.
+    warehouse.load_table("locations", raw.where("id = 1"), store, "first")
+    assert store.set_aside_rows("locations").count() == 0
+    assert [r.value for r in store.checks().where("check_name = 'rows_set_aside'").collect()] == [0]
 
 
 def test_json_landing_replaces_and_round_trips(spark, scratch):

@@ -108,5 +108,5 @@ def test_incremental_page_load_rerun_adds_nothing(spark, scratch):
     assert len(first) == 4
     assert rows_of(incremental.incremental_page_load(pages, store, "run", f"{scratch}/staged_run")) == first
     assert incremental.incremental_page_load(pages, store, "run-again", f"{scratch}/staged_again").count() == 0
-    quarantined = spark.read.parquet(f"{store.root}/_quarantined_pages").collect()
+    quarantined = store.read("quarantined_pages").collect()
     assert {r.request_url for r in quarantined} == {"c?pollen_ids=40"}
