@@ -177,3 +177,26 @@ def test_odd_pages(spark):
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
     found = {r.page_id: r.text for r in rows.select("page_id", main_text("html").alias("text")).collect()}
     assert found[0] == found[1] == found[7] == "" and found[3] == "plain" and found[5] == PROSE
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f'<div class="content-sidebar"><p>{PROSE}</p></div>', PROSE),
+    (f'<article><p class="ad">Buy<p>{PROSE}</article>', PROSE),
+    (f"<main><p>{PROSE}</p><article><p>teaser</p></article></main>", f"{PROSE} teaser"),
+    (f"<div><p>{PROSE}</p></div><article><p>teaser</p></article>", f"{PROSE} teaser"),
+    (f"<article><p>{PROSE}</p><ul><li><a>Source one</a></li><li>Second item</li></ul></article>",
+     f"{PROSE} Source one Second item"),
+    (f"<article><p>{PROSE}</p></article><article><h2>Other</h2><p>More</p></article>", f"{PROSE} Other More"),
+    (f'<div class="ad">{PROSE}</div><article><p>A short story.</p></article>', "A short story."),
+    ("", ""), ("<nav>Menu</nav>", ""),
+])
+def test_hints_of_the_layout_do_not_hide_the_article(page, expected):
+    assert extract_main_text(page) == expected
+
+
+@pytest.mark.parametrize("part", ["<!", "<a", "<b class=x>", "<p class=x><b class=y>", "<script>", "<!--", '<a b="'])
+def test_time_grows_with_the_page_only(part):
+    import time
+    started = time.process_time()
+    extract_main_text(part * 20_000 + "</div>" * 20_000)
+    assert time.process_time() - started < 3
