@@ -3,8 +3,12 @@
 Texts are compared as templates: numbers, names and units become typed slots, of
 one or more words each. Windows of template words are hash-joined between
 documents and benchmark items, and a match counts only if its slots agree: each
-value of the item stands for one value of the document throughout, and no two
-for the same one. Words may be missing or added between matching windows.
+value of the item stands for one value of the document throughout. Two values of
+the item may happen to be the same in the document. Words may be missing or added between matching windows.
+
+Many items may share a window, such as a common opening. A document that holds enough of an item
+holds at least one of its rarest windows, so these find the pairs, and
+the other windows are looked up for pairs found only.
 
 A capital at the start of a sentence may belong to a name or to any other word.
 Windows over such a word are compared in both forms.
@@ -20,7 +24,7 @@ import re
 from array import array
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroload.llm.quality import COMMON_WORDS
@@ -31,7 +35,7 @@ WINDOW = 8
 LEAST_SHARE = 0.5
 #: An item is compared by its windows if it has so many that are not mostly slots, or if half of all are not.
 FEWEST_WINDOWS = 4
-#: Template words that may be added to or missing from an item in a document, in all.
+#: Template words that may be added to or missing from an item in a document, in all; as many as its windows if more.
 MOST_SHIFT = 8
 #: Window hashes of the benchmark that are sent to every task to sort out other windows early (8 bytes each).
 MOST_BROADCAST = 2_000_000
@@ -41,8 +45,10 @@ CHUNK = 100_000
 NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen "
                          "sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety "
                          "hundred thousand million billion".split())
-UNITS = frozenset("mm cm m km in ft feet foot inch inches yard yards mile miles meter meters metre metres mg g kg lb lbs oz "
-                  "gram grams ton tons ml l liter liters litre litres gallon gallons s sec seconds minute minutes min h hr "
+UNITS = frozenset("mm cm m km in ft feet foot inch inches yard yards mile miles meter meters metre metres kilometer kilometers "
+                  "kilometre kilometres centimeter centimeters centimetre centimetres millimeter millimeters millimetre "
+                  "millimetres mg g kg lb lbs oz gram grams kilogram kilograms milligram milligrams milliliter milliliters "
+                  "millilitre millilitres ounce ounces ton tons ml l liter liters litre litres gallon gallons s sec seconds minute minutes min h hr "
                   "hour hours day days week weeks month months year years dollar dollars euro euros cent cents pound "
                   "pounds usd eur percent degrees mph kmh".split())
 #: Words that are hardly ever names where a sentence starts with them.
@@ -271,7 +277,7 @@ def best_match(matches: list[dict], most_shift: int = MOST_SHIFT) -> dict | None
         for pair in more:
             if pair["item"] and pair["document"] and slots.setdefault(pair["item"], pair["document"]) != pair["document"]:
                 return None
-        return slots if len(set(slots.values())) == len(slots) else None
+        return slots
 
     matches, best, end = sorted(matches, key=lambda match: match["shift"]), None, 0
     for i, first in enumerate(matches):
@@ -288,6 +294,17 @@ def best_match(matches: list[dict], most_shift: int = MOST_SHIFT) -> dict | None
     return best
 
 
+def _rarest(items: DataFrame, least_share: float) -> DataFrame:
+    """The windows of each item that fewest items share, so many that a document with ``least_share`` of all holds one."""
+    shared = items.groupBy("hash").agg(F.count_distinct(F.coalesce("id", F.lit(-1))).alias("shared"))
+    places = items.join(shared, "hash").groupBy("id", "at", "windows", "whole").agg(
+        F.max("shared").alias("shared"), F.collect_set("hash").alias("hashes"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("shared", "at"))
+    needed = F.when(F.col("whole") > 0, F.col("windows")).otherwise(F.ceil(F.col("windows") * least_share))
+    return places.withColumn("rank", rank).where(F.col("rank") <= F.col("windows") - needed + 1).select(
+        F.col("id").alias("item_id"), F.explode("hashes").alias("hash"))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: (doc_id, item_id, place, n_windows, share).
@@ -300,10 +317,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     and its one or two sequences count as windows. Items without words match nothing. NULL texts are empty. Rows that repeat a doc_id are searched as one document.
     """
     @F.arrow_udf("place long, n_windows long")
-    def best(groups):
+    def best(groups, windows):
         import pyarrow as pa
 
-        return pa.array([best_match(group.as_py()) for group in groups],
+        return pa.array([best_match(group.as_py(), max(MOST_SHIFT, n.as_py())) for group, n in zip(groups, windows)],
                         pa.struct([("place", pa.int64()), ("n_windows", pa.int64())]))
 
     spark = documents.sparkSession
@@ -315,10 +332,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     if hashes.count() <= MOST_BROADCAST:
         known = np.array([row.hash for row in hashes.toLocalIterator()], np.int64).view(np.uint64)
         wanted = spark.sparkContext.broadcast(np.sort(known))
-    of_documents = texts(documents, "doc_id").mapInArrow(_windows(window, wanted, sizes), WINDOWS)
+    of_documents = staged(texts(documents, "doc_id").mapInArrow(_windows(window, wanted, sizes), WINDOWS), "document-windows")
 
+    candidates = staged(_rarest(items, least_share).join(of_documents.select(F.col("id").alias("doc_id"), "hash"), "hash")
+                        .select("doc_id", "item_id").distinct(), "candidates")
     item, document = items.alias("item"), of_documents.alias("document")
-    pairs = item.join(document, F.col("item.hash") == F.col("document.hash")).select(
+    pairs = candidates.join(item, F.col("item_id").eqNullSafe(F.col("item.id"))).join(
+        document, F.col("doc_id").eqNullSafe(F.col("document.id")) & (F.col("item.hash") == F.col("document.hash"))).select(
         F.col("document.id").alias("doc_id"), F.col("item.id").alias("item_id"),
         (F.col("document.at") - F.col("item.at")).alias("shift"), F.col("item.at").alias("at"),
         (F.col("document.place") - F.col("item.place")).alias("place"), F.col("item.windows").alias("windows"),
@@ -331,7 +351,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     found = matches.where((F.col("whole") == 0) | (F.size("at") == F.col("windows"))).groupBy("doc_id", "item_id").agg(
         F.max("windows").alias("windows"),
         F.collect_list(F.struct("shift", "place", F.col("at").alias("windows"), "slots")).alias("matches")).select(
-        "doc_id", "item_id", "windows", best("matches").alias("best"))
+        "doc_id", "item_id", "windows", best("matches", "windows").alias("best"))
     return found.withColumn("share", F.col("best.n_windows") / F.col("windows")).where(
         F.col("share") >= least_share).select("doc_id", "item_id", "best.place", "best.n_windows", "share")
 

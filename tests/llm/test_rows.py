@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from aeroload.llm.decontamination import find_leaks
@@ -107,6 +108,48 @@ def test_leaks_with_other_names_at_sentence_starts(table, spark):
     assert {r.doc_id for r in find_leaks(table(rows), items).collect()} == {1, 2, 3}
 
 
+def test_leaks_where_values_coincide_or_many_words_are_added(table, spark):
+    items = spark.createDataFrame([
+        (1, "A shop sells pens for $2 each and books for $3 each, so how much would both of them cost"),
+        (2, "A car drives 60 miles in 2 hours and a train drives the same way in 5 hours, which one was faster there"),
+        (3, prose(70, 40))], "item_id long, text string")
+    words = prose(70, 40).split()
+    rows = [(1, "A shop sells pens for $2 each and books for $2 each, so how much would both of them cost"),
+            (2, "A car drives 60 miles in 60 hours and a train drives the same way in 60 hours, which one was faster there"),
+            (3, " ".join(words[:20] + prose(71, 25).split() + words[20:]))]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table(rows), items).collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
+def test_leaks_equal_a_comparison_of_all_pairs(table, spark):
+    import random
+
+    import pyarrow as pa
+    from aeroload.llm.decontamination import FEWEST_WINDOWS, _windows, best_match
+    rng = random.Random(9)
+    opening = prose(80, 14)
+    items = [(i, f"{opening} {prose(100 + i, rng.randint(10, 24))}") for i in range(25)]
+    docs = []
+    for i in range(60):
+        words = rng.choice(items)[1].split()
+        start = rng.randrange(len(words))
+        docs.append((i, f"{prose(200 + i, 9)} {' '.join(words[start // 2:start // 2 + rng.randint(8, 30)])} {prose(300 + i, 9)}"))
+    docs.append((60, opening))
+    batch = lambda rows: [pa.RecordBatch.from_pydict({"id": [i for i, _ in rows], "text": [text for _, text in rows]})]
+    cut = lambda rows, sizes: [row for out in _windows(8, None, sizes)(iter(batch(rows))) for row in out.to_pylist()]
+    expected = set()
+    for item_id, text in items:
+        own = cut([(item_id, text)], None)
+        assert own[0]["windows"] >= FEWEST_WINDOWS
+        for doc_id, other in docs:
+            matches = [{"shift": d["at"] - w["at"], "place": d["place"] - w["place"], "windows": [w["at"]], "slots": []}
+                       for w in own for d in cut([(doc_id, other)], frozenset()) if d["hash"] == w["hash"]]
+            best = best_match(matches, own[0]["windows"])
+            if best and 2 * best["n_windows"] >= own[0]["windows"]:
+                expected.add((doc_id, item_id))
+    found = find_leaks(table(docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert len(expected) > 10 and {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_leaks_of_short_items_and_of_many_numbers(table, spark):
     # Made-up questions.
     numbers = "Sort the numbers 12, 5, 9, 33, 7, 18, 21, 4, 60 and 2 in ascending order"
