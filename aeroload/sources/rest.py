@@ -9,7 +9,8 @@ HTTP inside a lazy plan would run again on every action or task retry, so
 every extract is landed once as Parquet (in the shape of the landed-pages table)
 and read back before anything else looks at it. A page that failed is recorded
 with its ``problem`` and fails the job, and only a complete extract replaces an
-earlier landing.
+earlier landing. The pages of a failed attempt are kept, and the next attempt of that run
+sends only what failed or was never sent.
 
 The transport is a picklable callable ``url -> (status, body)``; ``HttpTransport``
 uses ``urllib`` with a timeout and bounded retries, and tests pass recorded pages.
@@ -34,8 +35,10 @@ from pyspark.sql import types as T
 from aeroload import schemas as S
 from aeroload.operators import batching
 from aeroload.operators import pages as P
+from aeroload.operators.rows import latest_per_key
 from aeroload.session import ship_package
 from aeroload.sources.files import land_json, read_json
+from aeroload.sources.folders import Folders
 
 Transport = Callable[[str], tuple[int, str | None]]
 
@@ -73,9 +76,9 @@ class HttpTransport:
             except urllib.error.HTTPError as err:
                 if err.code < 500 and err.code != 429 or attempt >= self.retries:
                     return err.code, err.read().decode("utf-8", "replace") if err.fp else None
-            except (urllib.error.URLError, TimeoutError):
+            except (urllib.error.URLError, TimeoutError) as err:
                 if attempt >= self.retries:
-                    raise
+                    return 0, str(err)
             attempt += 1
             time.sleep(self.backoff * 2 ** (attempt - 1))
 
@@ -86,6 +89,8 @@ def read_page(status: int, body: str | None, content_key: str | None) -> tuple[s
     An answer must have status 200 and be JSON; a page of a paginated endpoint
     (one with a ``content_key``) must be an object that holds an array under that key.
     """
+    if status == 0:
+        return None, f"no answer: {body}"
     if status != 200:
         return None, f"status {status}"
     try:
@@ -105,14 +110,14 @@ def _page_fetcher(transport: Transport, content_key: str | None, rows_per_batch:
         out: list[dict] = []
         for batch in batches:
             for row in batch.to_pylist():
-                url, visited = row["url"], set()
+                url, visited, before = row["url"], set(), row["page_no"] - 1
                 while url is not None:
                     status, body = transport(url)
                     visited.add(url)
                     following, problem = read_page(status, body, content_key)
                     if following in visited:
                         problem = "next was already visited"
-                    out.append({"endpoint": row["endpoint"], "request_url": url, "page_no": len(visited),
+                    out.append({"endpoint": row["endpoint"], "request_url": url, "page_no": before + len(visited),
                                 "fetched_at": dt.datetime.now(dt.timezone.utc), "next": following, "body": body,
                                 "status": status, "problem": problem})
                     url = None if problem else following
@@ -132,19 +137,55 @@ def fetch_pages(urls: DataFrame, transport: Transport, max_connections: int = 10
     A chain ends at a missing or null ``next``. An error status, an unreadable
     page, one without an array under ``content_key``, and a ``next`` that was
     already visited also end it, and are named in ``problem``. Without a
-    ``content_key`` each URL is asked once.
+    ``content_key`` each URL is asked once. A column ``page_no`` of ``urls`` says where in its chain a URL stands.
     """
     ship_package(urls.sparkSession, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    spread = urls.select("endpoint", "url").repartition(max_connections)
+    page_no = F.col("page_no") if "page_no" in urls.columns else F.lit(1)
+    spread = urls.select("endpoint", "url", page_no.alias("page_no")).repartition(max_connections)
     return spread.mapInArrow(_page_fetcher(transport, content_key), FETCHED)
 
 
-def land_pages(fetched: DataFrame, landing: str, run_id: str, proceed: bool = False) -> DataFrame:
+def _unanswered(urls: DataFrame, attempted: DataFrame) -> DataFrame:
+    """What is left to ask for: planned URLs never asked, those whose latest answer was bad, and links never followed."""
+    latest = latest_per_key(attempted.select("request_url", "fetched_at", "endpoint", "page_no", "next", "problem"),
+                            ["request_url"], [F.col("fetched_at")]).checkpoint()
+    asked = latest.select(F.col("request_url").alias("url"))
+    failed = latest.where("problem IS NOT NULL").select("endpoint", F.col("request_url").alias("url"), "page_no")
+    links = latest.where("problem IS NULL AND next IS NOT NULL").groupBy(F.col("next").alias("url")).agg(
+        F.min(F.struct("endpoint", (F.col("page_no") + 1).alias("page_no"))).alias("_by")).select(
+        "_by.endpoint", "url", "_by.page_no")
+    planned = urls.select("endpoint", "url", F.lit(1).alias("page_no"))
+    return failed.unionByName(links.unionByName(planned).join(asked, "url", "left_anti").dropDuplicates(["url"]))
+
+
+def fetch_and_land(urls: DataFrame, transport: Transport, landing: str, run_id: str, max_connections: int = 10,
+                   content_key: str | None = "results", proceed: bool = False) -> DataFrame:
+    """Fetch every page of every request and land them; after failed attempts of the run, only what is missing.
+
+    Once a run has landed, fetching under its id starts afresh.
+    """
+    spark, attempts = urls.sparkSession, f"{landing}/_attempts"
+    folders = Folders(spark)
+    failed = [f"{attempts}/{name}" for name in folders.names(attempts) if name[:-13] == run_id
+              and folders.exists(f"{attempts}/{name}/_SUCCESS") and not folders.exists(f"{attempts}/{name}/_landed")]
+    if not failed:
+        return land_pages(fetch_pages(urls, transport, max_connections, content_key), landing, run_id, proceed)
+    attempted = spark.read.schema(FETCHED).parquet(*failed)
+    fetched = fetch_pages(_unanswered(urls, attempted), transport, max_connections, content_key)
+    landed = land_pages(fetched, landing, run_id, proceed, attempted.where("problem IS NULL"))
+    for attempt in failed:
+        folders.write_text(f"{attempt}/_landed", run_id)
+    return landed
+
+
+def land_pages(fetched: DataFrame, landing: str, run_id: str, proceed: bool = False,
+               earlier: DataFrame | None = None) -> DataFrame:
     """Fetch once, and land the pages under the run's folder when none of them failed.
 
     The attempt is kept in a folder of its own below ``_attempts``, so the failed
     pages can be looked at. They raise ``ExtractionError`` and leave an earlier
     landing as it was; with ``proceed`` the other pages are landed all the same.
+    ``earlier`` holds good pages of earlier attempts, which are landed too.
     """
     spark = fetched.sparkSession
     attempt = f"{landing}/_attempts/{run_id}-{uuid.uuid4().hex[:12]}"
@@ -155,9 +196,12 @@ def land_pages(fetched: DataFrame, landing: str, run_id: str, proceed: bool = Fa
     if example is not None and not proceed:
         raise ExtractionError(f"{failed.count()} pages failed, such as {example.request_url}: {example.problem}; "
                               f"all pages of this attempt are in {attempt}")
+    if earlier is not None:
+        pages = pages.unionByName(earlier)
     landed = f"{landing}/pages/run={run_id}"
     pages.where(F.col("problem").isNull()).drop("problem").write.mode("overwrite").option(
         "partitionOverwriteMode", "static").parquet(landed)
+    Folders(spark).write_text(f"{attempt}/_landed", run_id)
     return spark.read.schema(T.StructType(FETCHED.fields[:-1])).parquet(landed)
 
 
@@ -167,8 +211,8 @@ def extract_by_date(spark: SparkSession, start, end, reports_url: str, transport
     bounds = spark.createDataFrame([(start, end)], "start date, end date") \
         if not isinstance(start, DataFrame) else start
     windows = batching.date_windows(bounds, days=days)
-    return land_pages(fetch_pages(batching.window_urls(windows, reports_url), transport, max_connections),
-                      landing, run_id, proceed)
+    return fetch_and_land(batching.window_urls(windows, reports_url), transport, landing, run_id, max_connections,
+                          proceed=proceed)
 
 
 def extract_by_keys(reports: DataFrame, readings_url: str, transport: Transport, landing: str, run_id: str,
@@ -180,8 +224,8 @@ def extract_by_keys(reports: DataFrame, readings_url: str, transport: Transport,
     DataFrame columns (a remote semi-join).
     """
     batches = batching.key_batches(reports.select(key), key, size, buckets)
-    return land_pages(fetch_pages(batching.batch_urls(batches, readings_url), transport, max_connections),
-                      landing, run_id, proceed)
+    return fetch_and_land(batching.batch_urls(batches, readings_url), transport, landing, run_id, max_connections,
+                          proceed=proceed)
 
 
 def scrape_endpoint(spark: SparkSession, first_url: str | None, transport: Transport, schema: T.StructType,
@@ -192,7 +236,7 @@ def scrape_endpoint(spark: SparkSession, first_url: str | None, transport: Trans
     first URL gives no rows; any failed page fails the job.
     """
     urls = spark.createDataFrame([("scrape", first_url)], "endpoint string, url string")
-    pages = land_pages(fetch_pages(urls, transport, 1, content_key), landing, run_id)
+    pages = fetch_and_land(urls, transport, landing, run_id, 1, content_key)
     body = T.StructType([T.StructField(content_key, T.ArrayType(schema))])
     records = pages.select(F.explode(F.from_json("body", body)[content_key]).alias("_r")).select("_r.*")
     land_json(records, f"{landing}/records")

@@ -109,11 +109,9 @@ def test_bodies_as_records(spark):
 
 
 def test_http_transport_gives_up_after_its_retries():
-    import urllib.error
-
-    transport = rest.HttpTransport(timeout=1, retries=1, backoff=0)
-    with pytest.raises(urllib.error.URLError):
-        transport("bogus-scheme://nowhere/")
+    status, error = rest.HttpTransport(timeout=1, retries=1, backoff=0)("bogus-scheme://nowhere/")
+    assert status == 0 and "bogus-scheme" in error
+    assert rest.read_page(status, error, None) == (None, f"no answer: {error}")
 
 
 def test_a_cut_off_object_gives_no_row(spark):
@@ -131,3 +129,37 @@ def test_numbers_are_read_by_their_type_and_repeated_keys_do_not_lose_a_page(spa
     assert sorted(((r.id, r.value) for r in found.collect()), key=str) == \
         sorted([(1000, None), (12, 2), (None, None), (7, 1), (8, 3)], key=str)
     assert quarantine.isEmpty()
+
+
+class Logged:
+    """Made-up service of two chains that notes each request; requests for the URLs in ``down`` get no answer."""
+
+    def __init__(self, log, down=()):
+        self.log, self.down = log, down
+
+    def __call__(self, url):
+        import pathlib
+        import uuid
+        (pathlib.Path(self.log) / f"{url}-{uuid.uuid4().hex}").touch()
+        if url in self.down:
+            return 0, "connection refused"
+        following = {"a1": "a2", "a2": "a3", "b1": "b2"}.get(url)
+        return 200, json.dumps({"next": following, "results": [{"id": url}]})
+
+
+def test_a_second_attempt_sends_only_what_is_missing(spark, scratch):
+    import os
+    urls = spark.createDataFrame([("pollens", "a1"), ("pollens", "b1")], "endpoint string, url string")
+    for attempt, down in (("first", {"a2"}), ("second", ()), ("third", ())):
+        os.mkdir(f"{scratch}/{attempt}")
+        fetch = lambda: rest.fetch_and_land(urls, Logged(f"{scratch}/{attempt}", down), f"{scratch}/landing", "run", 2)
+        if down:
+            with pytest.raises(rest.ExtractionError, match="no answer: connection refused"):
+                fetch()
+        else:
+            landed = sorted((r.request_url, r.page_no) for r in fetch().collect())
+            assert landed == [("a1", 1), ("a2", 2), ("a3", 3), ("b1", 1), ("b2", 2)]
+    sent = {attempt: sorted(name.split("-")[0] for name in os.listdir(f"{scratch}/{attempt}"))
+            for attempt in ("first", "second", "third")}
+    assert sent == {"first": ["a1", "a2", "b1", "b2"], "second": ["a2", "a3"],
+                    "third": ["a1", "a2", "a3", "b1", "b2"]}  # the run had landed, so it starts afresh
