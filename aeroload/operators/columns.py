@@ -33,11 +33,6 @@ def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.drop(*list(columns))
 
 
-def project_alias(df: DataFrame, columns: Mapping[str, str | Column]) -> DataFrame:
-    """Select expressions under display names: ``{"Allergen": "name"}``."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in columns.items()])
-
-
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Fit rows to a declared table: match by name, NULL for missing columns, narrow types.
 
