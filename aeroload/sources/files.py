@@ -37,6 +37,31 @@ def land_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
+@dataclass(frozen=True)
+class RawTables:
+    """The raw extracts of one run, as the service sends them."""
+
+    allergen_types: DataFrame
+    allergens: DataFrame
+    thresholds: DataFrame
+    locations: DataFrame
+    reports: DataFrame
+    readings: DataFrame
+    pages: DataFrame
+
+
+# File names of the raw extracts inside a source folder, and their schemas.
+RAW_FILES = {
+    "allergen_types": ("pollen_types", S.RAW_ALLERGEN_TYPES),
+    "allergens": ("pollen_taxa", S.RAW_ALLERGENS),
+    "thresholds": ("pollen_limits", S.RAW_THRESHOLDS),
+    "locations": ("stations", S.RAW_LOCATIONS),
+    "reports": ("pollen_reports", S.RAW_REPORTS),
+    "readings": ("pollen_readings", S.RAW_READINGS),
+    "pages": ("api_pages", S.LANDED_PAGES),
+}
+
+
 def raw_path(folder: str, field: str) -> str:
     return f"{folder.rstrip('/')}/{RAW_FILES[field][0]}.parquet"
 
