@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from aeroload import schemas as S
 from aeroload.plans import incremental, warehouse
 from aeroload.sources.store import WarehouseStore
@@ -101,6 +103,28 @@ def test_late_reports_stream(spark, scratch):
                    21: (dt.date(2027, 1, 3) - dt.date(2024, 9, 16)).days}
 
 
+def test_late_reports_forget_old_ids(spark, scratch):
+    # Made-up reports: ten a day for four days, ten more after two months, then two of the first day again.
+    landing, days = f"{scratch}/landing", [1, 2, 3, 4, 70, 71]
+    query = None
+    for day in days:
+        ids = [10, 11] if day == 71 else range(day * 10, day * 10 + 10)
+        records = [{"id": i, "location": None if i % 2 else 1, "date": f"2024-01-0{i // 10 % 7 + 1}"} for i in ids]
+        body = json.dumps({"next": None, "results": records})
+        fetched = dt.datetime(2024, 1, 2) + dt.timedelta(days=day)
+        land(spark, [("pollens", f"p?{day}", 1, fetched, None, body)], landing, f"day{day}")
+        query = late.start_first_arrivals(page_stream(spark, landing, recursive=True), f"{scratch}/out", f"{scratch}/ck",
+                                          clock=F.col("fetched_at"))
+        query.awaitTermination()
+        kept = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        assert kept == {1: 10, 2: 20, 3: 30, 4: 40, 70: 10, 71: 12}[day]
+    # The two that were forgotten and came back keep their first arrival.
+    first = spark.read.parquet(f"{scratch}/out").groupBy("id").agg(F.min("fetched_at").alias("at"), F.count("*").alias("n"))
+    assert {r.id: (r.at.day, r.n) for r in first.where("id < 20").collect()} == \
+        {i: (3, 2 if i < 12 else 1) for i in range(10, 20)}
+    assert {r.id for r in late.late_reports(spark, f"{scratch}/out", 7).collect()} == set(range(700, 710))
+
+
 def test_incremental_page_load_rerun_adds_nothing(spark, scratch):
     store = refreshed_store(spark, scratch)
     pages = spark.createDataFrame(RUN, S.LANDED_PAGES)
