@@ -8,6 +8,7 @@ tell licences of one family apart must agree.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from pathlib import Path
 
@@ -77,27 +78,28 @@ TEMPLATES = (
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby granted, provided that the above copyright notice and this permission "
             "notice appear in all copies."),
-    ("MIT", "under the MIT License"),
-    ("Apache-2.0", "under the Apache License, Version 2.0"),
-    ("Apache-2.0", "under the Apache License 2.0"),
-    ("Apache-2.0", "under the Apache 2.0 License"),
-    ("BSD-2-Clause", "under the BSD 2-Clause License"),
-    ("BSD-3-Clause", "under the BSD 3-Clause License"),
-    ("ISC", "under the ISC License"),
-    ("MPL-2.0", "under the Mozilla Public License 2.0"),
-    ("MPL-2.0", "under the Mozilla Public License, version 2.0"),
-    ("GPL-2.0", "under the GNU General Public License, version 2"),
-    ("GPL-2.0", "under the GNU General Public License v2"),
-    ("GPL-3.0", "under the GNU General Public License, version 3"),
-    ("GPL-3.0", "under the GNU General Public License v3"),
-    ("LGPL-2.1", "under the GNU Lesser General Public License, version 2.1"),
-    ("LGPL-2.1", "under the GNU Lesser General Public License v2.1"),
-    ("LGPL-3.0", "under the GNU Lesser General Public License, version 3"),
-    ("LGPL-3.0", "under the GNU Lesser General Public License v3"),
-    ("AGPL-3.0", "under the GNU Affero General Public License, version 3"),
-    ("AGPL-3.0", "under the GNU Affero General Public License v3"),
     ("proprietary", "All rights reserved."),
 )
+#: Names that stand for a licence by themselves, in words that no other text is likely to put together.
+NAMES = {
+    "MIT": "MIT License|MIT licensed|under MIT|MIT or Apache",
+    "ISC": "ISC License|ISC licensed|under ISC",
+    "Apache-2.0": "Apache License 2.0|Apache License version 2.0|Apache License v2.0|Apache 2.0 License|"
+                  "Apache 2.0 licensed|under Apache 2.0|or Apache 2.0",
+    "BSD-2-Clause": "BSD 2 Clause|2 Clause BSD|Simplified BSD License|FreeBSD License",
+    "BSD-3-Clause": "BSD 3 Clause|3 Clause BSD|New BSD License|Modified BSD License|Revised BSD License",
+    "CC0-1.0": "CC0|CC0 1.0",
+}
+#: Licences told apart by version: short name, full name, versions.
+VERSIONED = (
+    ("GPL", "GNU General Public License", "2.0 3.0"),
+    ("LGPL", "GNU Lesser General Public License", "2.1 3.0"),
+    ("AGPL", "GNU Affero General Public License", "3.0"),
+    ("MPL", "Mozilla Public License", "1.1 2.0"),
+)
+CREATIVE_COMMONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+CREATIVE_COMMONS_KINDS = "BY BY-SA BY-NC BY-ND BY-NC-SA BY-NC-ND"
+CREATIVE_COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 WORD = re.compile(r"[^\W_]+")
 CLOSING = re.compile(r"[^\w\s]*")
 #: What tells one licence from a similar one.
@@ -107,12 +109,36 @@ TELLING = re.compile(r"\b(?:mit|apache|gnu|lesser|library general|affero|mozilla
 LONG = 100
 
 
+def short_notices() -> tuple[tuple[str, str], ...]:
+    """Names of licences with their versions, as they stand in one-line notices and SPDX tags."""
+    found = [(name, text) for name, texts in NAMES.items() for text in texts.split("|")]
+    for short, full, versions in VERSIONED:
+        for version in versions.split():
+            for number in {version, version.removesuffix(".0")}:
+                found += [(f"{short}-{version}", text) for text in (
+                    f"{short}v{number}", *(f"{name} {sign}{number}" for name in (short, full, f"{full} {short}")
+                                           for sign in ("", "v", "version ")))]
+    for kind in CREATIVE_COMMONS_KINDS.split():
+        terms = " ".join(CREATIVE_COMMONS[part] for part in kind.split("-"))
+        apart = terms.replace("ShareAlike", "Share Alike").replace("NoDerivatives", "No Derivatives")
+        for version in CREATIVE_COMMONS_VERSIONS.split():
+            found += [(f"CC-{kind}-{version}", f"{name} {version}")
+                      for name in {f"CC {kind}", f"Creative Commons {terms}", f"Creative Commons {apart}"}]
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in dict(found)]
+    return tuple(found + tags)
+
+
 def full_texts() -> tuple[tuple[str, str], ...]:
     """The long licences in full, by SPDX identifier."""
     return tuple((path.stem, path.read_text(encoding="utf-8"))
                  for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")))
 
 
+def normalised(text: str) -> list[str]:
+    """The words of a text in lower case and one spelling, without punctuation."""
+    return WORD.findall(text.lower().replace("licence", "license"))
+
+
 def bigrams(words: list[str]) -> list[tuple[str, ...]]:
     """Word pairs of a text in order; a single word stands for itself."""
     return list(zip(words, words[1:])) or [tuple(words)]
@@ -127,17 +153,19 @@ def telling(words: list[str]) -> set[str]:
 def matcher(templates: tuple[tuple[str, str], ...], least: float):
     """Finder of notices: passages with a Dice coefficient of ``least`` or more to a template, the longest first.
 
-    Only texts that hold enough of a template's word pairs close together are compared with it.
+    A template is left out early if it is too long for the text to reach ``least``, and compared only where enough
+    of its word pairs stand close together.
     """
     known, holders, single = [], {}, False
-    for name, template in templates:
-        words = WORD.findall(template.lower())
+    for name, words in sorted(((name, normalised(text)) for name, text in templates), key=lambda one: len(one[1])):
         pairs = Counter(bigrams(words))
         single |= len(words) == 1
         for pair in pairs:
             holders.setdefault(pair, []).append(len(known))
         known.append((name, pairs, pairs.total(), len(words), telling(words)))
 
+    sizes = [n for _, _, n, _, _ in known]
+
     def starts(places: list[int], n: int) -> list[int]:
         """Places from which ``n`` pairs may be similar enough; of a long template only the best of each stretch."""
         found, end = [], 0
@@ -152,12 +180,14 @@ def matcher(templates: tuple[tuple[str, str], ...], least: float):
         return [place for _, place in found]
 
     def find(text: str) -> list[dict]:
-        words = WORD.findall(text.lower())
-        pairs = list(zip(words, words[1:]))
+        words = normalised(text)
+        fitting = bisect_right(sizes, max(len(words) - 1, 1) / least)
         places: dict[int, list[int]] = {}
-        for i, pair in enumerate(pairs):
+        for i, pair in enumerate(zip(words, words[1:])):
             if pair in holders:
                 for k in holders[pair]:
+                    if k >= fitting:
+                        break
                     places.setdefault(k, []).append(i)
         for i, word in enumerate(words if single else ()):
             for k in holders.get((word,), ()):
@@ -193,9 +223,9 @@ def license_notices(text: Column | str, templates: tuple[tuple[str, str], ...] |
     """Notices in a text column: an array of (license, dice, start, length), empty for NULL or none.
 
     ``start`` and ``length`` are in characters. Text is compared in lower case
-    without punctuation. Without ``templates``, the usual notices and full texts are looked for.
+    without punctuation. Without ``templates``, the usual notices, names and full texts are looked for.
     """
-    templates = templates or TEMPLATES + full_texts()
+    templates = templates or TEMPLATES + short_notices() + full_texts()
 
     @F.arrow_udf(NOTICE)
     def scan(texts):
@@ -210,6 +240,6 @@ def license_notices(text: Column | str, templates: tuple[tuple[str, str], ...] |
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document with the licences it names and the notices themselves."""
+    """Every document with the licences it names and the notices themselves; repeated rows each have their own."""
     return read_table(spark, source_dir, "documents").select("doc_id", license_notices("text").alias("notices")).select(
         "doc_id", F.array_sort(F.array_distinct(F.col("notices.license"))).alias("licenses"), "notices")

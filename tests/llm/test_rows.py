@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aeroload.llm.decontamination import find_leaks
 from aeroload.llm.html import extract_main_text, main_text
-from aeroload.llm.licenses import TEMPLATES, full_texts, license_notices
+from aeroload.llm.licenses import TEMPLATES, full_texts, license_notices, matcher, short_notices
 from aeroload.llm.quality import jensen_shannon, rate_quality
 from aeroload.llm.sharding import jump_shard, with_slots
 from tests.llm.conftest import prose
@@ -189,6 +189,41 @@ def test_licence_notices_inside_lines_and_of_similar_licences(table):
     assert [(name, {n.license for n in found[i]}) for i, (name, _) in enumerate(rows)] == [(name, {name}) for name, _ in rows]
 
 
+@pytest.mark.parametrize("notice, names", [
+    ("Released under the terms of the MIT License.", {"MIT"}), ("MIT License", {"MIT"}), ("MIT licensed", {"MIT"}),
+    ("Licensed under GPLv3", {"GPL-3.0"}), ("SPDX-License-Identifier: Apache-2.0", {"Apache-2.0"}),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", {"MIT", "Apache-2.0"}), ("CC BY-SA 3.0", {"CC-BY-SA-3.0"}),
+    ("SPDX-License-Identifier: LGPL-2.1-or-later", {"LGPL-2.1"}), ("the GNU GPL, version 2 or later", {"GPL-2.0"}),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+    ("Creative Commons Attribution-NonCommercial-NoDerivs", set()), ("a 3-clause BSD licence", {"BSD-3-Clause"}),
+    ("GNU Lesser General Public License (LGPL) version 3", {"LGPL-3.0"}), ("Er kam mit Lizenz, general public 2.0", set()),
+    ("The Apache helicopter 2.0 and the public license office", set()), ("", set()),
+])
+def test_short_licence_notices(notice, names):
+    find = matcher(TEMPLATES + short_notices() + full_texts(), 0.8)
+    for text in (notice, f"{prose(1, 9)} {notice}\n{prose(2, 9)}"):
+        assert {found["license"] for found in find(text)} == names
+
+
+def test_licence_scan_agrees_with_comparing_every_passage():
+    # Made-up templates and texts of few words, so that many passages are nearly equal.
+    import random
+    rng = random.Random(5)
+    line = lambda n: " ".join(rng.choice("alpha beta gamma delta") for _ in range(n))
+    templates = tuple((f"T{i}", line(n)) for i, n in enumerate((2, 5, 8, 12, 30)))
+    find, bigrams = matcher(templates, 0.8), lambda words: Counter(zip(words, words[1:]))
+    for n in [*range(0, 40), 200]:
+        words, best = line(n).split(), set()
+        for name, template in templates:
+            size, pairs = len(template.split()), bigrams(template.split())
+            for start in range(len(words)):
+                here = bigrams(words[start:start + size])
+                if here and 2 * (here & pairs).total() >= 0.8 * (here.total() + pairs.total()) and here.total() == pairs.total():
+                    best.add(name)
+        found = {one["license"] for one in find(" ".join(words))}
+        assert found <= best and bool(found) == bool(best)
+
+
 PROSE = "The cat sat on the mat and it was of the best quality for a cat to sit in that place."
 
 
