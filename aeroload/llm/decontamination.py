@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from sys import getsizeof
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from aeroload.llm.quality import COMMON_WORDS
 from aeroload.llm.staging import read_table, staged
+from aeroload.llm.tokens import CACHE_BYTES, ENTRY_BYTES
 
 WINDOW = 8
 #: Share of an item's windows that a document must hold.
@@ -70,16 +72,14 @@ class Words(dict):
     """Hashes of words (their letters in lower case) and what is known of each word.
 
     Each distinct word is examined once; the dictionary maps it to its row in the
-    arrays of what was found, and starts afresh beyond ``MOST_WORDS`` words.
+    arrays of what was found, and starts afresh when it takes too much memory.
     """
 
-    MOST_WORDS = 500_000
-
     def __init__(self):
         from xxhash import xxh64_intdigest
 
         super().__init__()
-        self.hash, self.hashes, self.kinds = xxh64_intdigest, array("Q"), array("B")
+        self.hash, self.hashes, self.kinds, self.held = xxh64_intdigest, array("Q"), array("B"), 0
 
     def __missing__(self, word: str) -> int:
         core, last = (word, "") if word.isalpha() else (word[:-1], word[-1])
@@ -101,12 +101,13 @@ class Words(dict):
         self.hashes.append(self.hash(plain) | 4)  # codes up to 3 are slots
         self.kinds.append(kind)
         self[word] = at = len(self.hashes) - 1
+        self.held += getsizeof(word) + ENTRY_BYTES
         return at
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self) > self.MOST_WORDS:
+        if self.held > CACHE_BYTES:
             self.clear()
-            self.hashes, self.kinds = array("Q"), array("B")
+            self.hashes, self.kinds, self.held = array("Q"), array("B"), 0
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return np.frombuffer(self.hashes, np.uint64)[rows], np.frombuffer(self.kinds, np.uint8)[rows]
 

@@ -170,7 +170,8 @@ def near_duplicates(documents: DataFrame, radius: int = RADIUS, shingle: int = S
     labels = connected_components(near_links(distinct, radius))
     linked = distinct.join(labels, distinct["print"] == labels["node"], "left").select(
         "print", "first", F.coalesce("root", "print").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Written first, so that a group with very many fingerprints can be divided among tasks in the join.
+    smallest = staged(linked.groupBy("root").agg(F.min("first").alias("component_id")), "smallest")
     groups = linked.join(smallest, "root").select("print", "component_id")
     return rows.join(groups, "print").select("doc_id", "print", "component_id")
 

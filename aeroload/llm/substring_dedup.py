@@ -15,23 +15,27 @@ from pyspark.sql import functions as F
 
 from aeroload.llm.staging import read_table, staged
 from aeroload.llm.stretches import MOST_UNITS, joined_spans, named_parts, repeated, window_hashes, with_identity
-from aeroload.llm.tokens import by_size
+from aeroload.llm.tokens import CACHE_BYTES, ENTRY_BYTES, by_size
 
 WINDOW = 35
 
 
 class WordCodes(dict):
-    """Hashes of words, each distinct word of a batch hashed once."""
+    """Hashes of words, each distinct word hashed once while memory for it lasts."""
+
+    held = 0
 
     def __missing__(self, word: bytes) -> int:
         from xxhash import xxh64_intdigest
 
         self[word] = code = xxh64_intdigest(word)
+        self.held += len(word) + ENTRY_BYTES
         return code
 
     def __call__(self, text: str) -> array:
-        if len(self) > 500_000:
+        if self.held > CACHE_BYTES:
             self.clear()
+            self.held = 0
         # bytes.split() without arguments splits at ASCII white space only
         return array("Q", [self[word] for word in text.encode("utf-8", "surrogatepass").split()])
 

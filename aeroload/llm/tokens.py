@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 
 LONG_TEXT = 200_000
-CACHE_WORDS = 1_000_000
+#: Memory for words that are remembered, and what one takes beside its letters (bytes, about).
+CACHE_BYTES, ENTRY_BYTES = 128 << 20, 150
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: The published pre-tokenisation pattern of byte-level BPE tokenizers of this family.
 BYTE_LEVEL_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -122,6 +124,7 @@ class WordCounter:
     def __init__(self, processor):
         self.processor = processor
         self.known: dict[str, int] = {}
+        self.held = 0
         self.mark = processor.encode(self.MARK)[-1]
 
     def learn(self, words: set[str]) -> None:
@@ -137,9 +140,11 @@ class WordCounter:
     def __call__(self, texts: list[str]) -> list[int]:
         # U+2581 is the model's own sign for a space, so a cut beside it would not be safe.
         split = [words_of(text.replace("▁", " ")) for text in texts]
-        if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        self.learn(set().union(*split).difference(self.known))
+        if self.held > CACHE_BYTES:
+            self.known, self.held = {}, 0
+        new = set().union(*split).difference(self.known)
+        self.held += sum(map(sys.getsizeof, new)) + ENTRY_BYTES * len(new)
+        self.learn(new)
         return [int(sum([self.known[word] for word in words])) for words in split]
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from aeroload.llm import tokens
 from aeroload.llm.packing import pack_documents, piece_lengths
 from aeroload.llm.token_counts import default_tokenizer, token_count
 from aeroload.llm.tokens import LONG_TEXT, id_encoder, segments, token_counter
@@ -33,6 +34,14 @@ def test_ids_and_counts_equal_those_of_the_libraries():
     assert token_counter(words)(ODD) == [len(other.encode(text, add_special_tokens=False).ids) for text in ODD]
 
 
+def test_remembered_words_take_bounded_memory(monkeypatch):
+    counter = token_counter(default_tokenizer("piece_bpe_32k.model"))
+    texts = [prose(i, 50) + "字" * 3000 for i in range(20)]
+    expected = counter(texts)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 10_000)
+    assert [counter([text])[0] for text in texts] == expected and len(counter.known) <= 50
+
+
 def test_long_texts_are_cut_where_tokens_end():
     text = prose(1, LONG_TEXT // 5)
     assert len(list(segments(text))) > 1 and "".join(segments(text)) == text
