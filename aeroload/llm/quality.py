@@ -4,7 +4,7 @@ A document is compared with the other documents of its language: the shares of
 character classes and of common words in its text against the language's median
 shares, by Jensen-Shannon distance. Short texts vary by chance, so each
 comparison applies from a least length on, and that of words allows more to short texts. Medians keep the references free of
-junk as long as it is under half of a language's documents.
+junk as long as it is under half of a language's documents; beyond that, characters are compared with plain prose.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur au plus pas",
     "es": "de la que el en y a los se del las un por con no una su para es al",
 }
+#: Shares of the character classes in plain prose: small letters, capitals, white space, symbols, digits, others.
+PROSE_CHARACTERS = (0.79, 0.03, 0.16, 0.0, 0.002, 0.018)
+#: A language's medians stand for its texts if small (or uncased) letters are so much of all but white space, and
+#: symbols at most so much of all. Otherwise its documents are mostly junk, and plain prose is the reference.
+LEAST_LETTERS, MOST_SYMBOLS = 0.6, 0.02
 #: Least length for a comparison (characters; words), and the largest distance that passes.
 CHARACTER_GUARD, CHARACTER_LIMIT = 200, 0.15
 #: The same for characters with digits as a class of their own; good texts may hold some long numbers.
@@ -130,14 +135,24 @@ def jensen_shannon(left: Column, right: Column) -> Column:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """Median shares of each language's documents that pass the base rules, one row per language."""
+    """Median shares of each language's documents that pass the base rules, one row per language.
+
+    Where these are not the characters of a text, as when a language has one document and that is junk, the
+    shares of plain prose take their place.
+    """
     def medians(column: str, size: int) -> Column:
         return shares(F.array(*[F.coalesce(F.percentile_approx(F.get(column, F.lit(i)), 0.5, 1000), F.lit(0.0))
                                 for i in range(size)]))
 
+    def or_prose(usual: Column) -> Column:
+        share = lambda i: F.get(usual, F.lit(i))
+        readable = (share(0) >= LEAST_LETTERS * (1 - share(2))) & (share(3) <= MOST_SYMBOLS)
+        return F.when(readable, usual).otherwise(F.array(*map(F.lit, PROSE_CHARACTERS)))
+
     classes, common = 6, max(len(listed.split()) for listed in COMMON_WORDS.values()) + 1
     return measured.where(~F.col("base_failed")).groupBy("lang").agg(
-        medians("characters", classes).alias("usual_characters"), medians("common", common).alias("usual_common"))
+        medians("characters", classes).alias("usual_characters"),
+        medians("common", common).alias("usual_common")).withColumn("usual_characters", or_prose(F.col("usual_characters")))
 
 
 def rate_quality(documents: DataFrame, *keep: str) -> DataFrame:

@@ -64,6 +64,15 @@ def test_numbers_and_lists_without_common_words_fail(table):
     assert {r.doc_id for r in rate_quality(table(rows)).where("kept").collect()} == set(range(9))
 
 
+def test_junk_is_no_reference_for_itself(table):
+    # Made-up texts, each the only one of its language or without one: symbols, capitals, numbers, then prose.
+    texts = {"aa": " $$$ ".join(prose(8, 90).split()), "bb": prose(9, 90).upper(), None: "#*% 12 " * 9 + " $1 ".join(prose(4, 99).split()),
+             "cc": " ".join(str(1000003 * i % 999983) for i in range(200)), "dd": prose(5, 90).capitalize() + ".",
+             "zh": " ".join("天地玄黃宇宙洪荒"[i % 8:] + "，日月盈昃"[i // 8 % 5:] + chr(0x4e00 + i) for i in range(120))}
+    rows = table(list(enumerate(texts.values()))).withColumn("lang", F.get(F.array(*map(F.lit, texts)), F.col("doc_id").cast("int")))
+    assert [r.lang for r in rate_quality(rows).where("kept").orderBy("lang").collect()] == ["dd", "zh"]
+
+
 def test_jensen_shannon(spark):
     row = spark.sql("SELECT array(1D, 0D) a, array(0D, 1D) b, array(0.5D, 0.5D) c")
     got = row.select(jensen_shannon(F.col("a"), F.col("b")), jensen_shannon(F.col("a"), F.col("a")),
