@@ -40,10 +40,11 @@ def measurement_changes(store: WarehouseStore, older: int, newer: int) -> DataFr
     Whether a version holds an id is looked up in the id index of the ranges that changed.
     """
     changed = changed_rows(store, older, newer).checkpoint()
-    held = changed
+    held, ids = changed, changed.select(F.col("id").alias("_id")).distinct()
     for name, version in (("older", older), ("newer", newer)):
-        ids = store.find_ids("measurements", changed, version=version).select(F.col("id").alias("_id")).distinct()
-        held = held.join(ids.withColumn(f"_in_{name}", F.lit(True)), F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
+        stored = store.find_ids("measurements", changed, version=version).select("id")
+        found = ids.join(stored, F.col("_id").eqNullSafe(F.col("id")), "left_semi").withColumn(f"_in_{name}", F.lit(True))
+        held = held.join(found.hint("merge"), F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
     change = F.when(F.col("_in_older").isNull(), "inserted").when(F.col("_in_newer").isNull(), "removed").when(
         F.col("change") < 0, "before").otherwise("after")
     return held.select(change.alias("change"), *COLUMNS)

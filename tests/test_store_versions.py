@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import types as T
@@ -110,3 +111,14 @@ def test_levels_follow_revisions_up_and_down(spark, scratch, facts):
     assert {(r.change, r.id, r.concentration) for r in feed.collect()} == {
         ("before", 1, 500), ("after", 1, 0), ("removed", 3, 0), ("inserted", 4, 500)}
     assert changes.measurement_changes(store, older, older).count() == 0
+
+
+def test_stored_ids_are_not_broadcast_however_small_their_files(spark, scratch, facts, capsys):
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    older = store.publish(store.write("measurements", facts([(i, DAY, i, 1, 3) for i in range(50)]), "a"))
+    newer = store.publish(store.write("measurements", facts([(7, DAY, 0, 1, 3), (99, DAY, 1, 1, 3)]), "b"))
+    feed = changes.measurement_changes(store, older, newer)
+    capsys.readouterr()
+    feed.explain()
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)) == {"folder"}
+    assert rows_of(feed) == [("after", 7, DAY, 0, 1, 3), ("inserted", 99, DAY, 1, 1, 3)]
