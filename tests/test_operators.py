@@ -147,3 +147,10 @@ def test_approx_quantiles_rank_error_within_one_percent(spark):
         for p, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert got in values
             assert abs(values.index(got) + 1 - p * len(values)) <= 0.01 * len(values) + 1
+
+
+def test_tasks_that_group_rows_follow_their_number(spark):
+    readings = spark.range(40).selectExpr("id % 20 AS id", "1 AS value")
+    many = rows.distinct_rows(rows.spread_by(readings, "id", 30 * rows.ROWS_PER_TASK))
+    assert many.rdd.getNumPartitions() == 30 and many.count() == 20
+    assert rows.spread_by(readings, "id", 1000) is readings
