@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroload import schemas as S
 from aeroload.operators import pages as P
 from aeroload.plans.warehouse import refresh_warehouse
 from aeroload.sources import rest
@@ -31,7 +33,10 @@ def refresh_from_service(spark: SparkSession, urls: Mapping[str, str], transport
     reports = P.report_records(P.parse_page_bodies(report_pages)[0])
     reading_pages = rest.extract_by_keys(reports.where("id IS NOT NULL"), urls["readings"], transport,
                                          f"{landing}/readings", run_id, max_connections=max_connections)
-    readings = P.reading_records(P.parse_page_bodies(reading_pages)[0])
+    # The loads read the readings several times, so their pages are parsed once.
+    parsed = f"{landing}/parsed_readings/{uuid.uuid4().hex}"
+    P.reading_records(P.parse_page_bodies(reading_pages)[0]).write.parquet(parsed)
+    readings = spark.read.schema(S.RAW_READINGS).parquet(parsed)
     raw = RawTables(**dimensions, thresholds=thresholds, reports=reports, readings=readings, pages=report_pages)
     refresh_warehouse(raw, store, run_id, f"{landing}/staged")
     return store.read("measurements")
