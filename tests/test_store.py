@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +135,18 @@ def test_a_heavy_day_is_written_by_several_tasks(spark, scratch):
     assert rows_of(daily.read_by_day(spark, f"{scratch}/heavy")) == rows_of(rows)
 
 
+def test_tasks_that_join_readings_follow_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr("aeroload.operators.rows.ROWS_PER_TASK", 1)
+    readings = [(i, i % 20, 1, 5) for i in range(40)] + [(40, None, 1, 5)]
+    reports = [(i, 1, "2024-09-04", []) for i in range(20)] * 2
+    raw = golden.raw_tables(spark, readings=readings, reports=reports)
+    measurements = warehouse.build_warehouse(raw).measurements
+    assert re.search(r"hashpartitioning\(pollen#\d+L, 41\)", measurements._jdf.queryExecution().executedPlan().toString())
+    assert measurements.count() == 40
+    staged, counts = warehouse.assemble_measurements(raw.reports, raw.readings, f"{scratch}/staged", proceed=True)
+    assert staged.count() == 40 and (counts["orphans"], counts["fanned_out"]) == (1, 0)
+
+
 def test_plans_stay_in_the_jvm_and_batch_windows_are_bucketed(spark):
     wh = warehouse.build_warehouse(golden.raw_tables(spark))
     for df in (reports.location_loads(wh, "2024-09-04"), reports.worst_level_per_location_day(wh),
