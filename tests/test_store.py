@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from aeroload import schemas as S
 from aeroload.operators import batching
+from aeroload.operators.rows import ROWS_PER_TASK
 from aeroload.plans import daily, incremental, reports, warehouse
 from aeroload.sources.store import WarehouseStore
 from tests import golden
@@ -135,6 +136,14 @@ def test_a_heavy_day_is_written_by_several_tasks(spark, scratch):
     assert rows_of(daily.read_by_day(spark, f"{scratch}/heavy")) == rows_of(rows)
 
 
+def test_tasks_that_write_days_follow_the_number_of_rows(spark, scratch):
+    rows = spark.range(4000).selectExpr("int(id) AS id", "DATE'2024-03-01' AS date", "10 AS concentration",
+                                        "1 AS location_id", "1 AS allergen_id")
+    daily.write_by_day(rows, f"{scratch}/many", rows=30 * ROWS_PER_TASK)
+    files = [f for f in os.listdir(f"{scratch}/many/date=2024-03-01") if f.endswith(".parquet")]
+    assert len(files) > 20 and daily.read_by_day(spark, f"{scratch}/many").count() == 4000
+
+
 def test_tasks_that_join_readings_follow_their_number(spark, scratch, monkeypatch):
     monkeypatch.setattr("aeroload.operators.rows.ROWS_PER_TASK", 1)
     readings = [(i, i % 20, 1, 5) for i in range(40)] + [(40, None, 1, 5)]
