@@ -156,6 +156,29 @@ def test_tasks_that_join_readings_follow_their_number(spark, scratch, monkeypatc
     assert staged.count() == 40 and (counts["orphans"], counts["fanned_out"]) == (1, 0)
 
 
+def test_many_new_rows_are_shuffled_once_for_their_write(spark, scratch, monkeypatch):
+    rows = [(i, 1, f"2024-{1 + i % 3:02d}-04", 1, 5) for i in range(30)] * 2 + [(None, 1, None, 1, 5)] * 2
+    staged = spark.createDataFrame(rows, "id long, location long, date string, allergen long, value long")
+    expected = warehouse.load_table("measurements", staged, WarehouseStore(spark, f"{scratch}/few"), "daily")
+    assert expected.count() == 31
+    plans = []
+
+    class Watched(WarehouseStore):
+        """Keeps the plans of the measurements it writes."""
+
+        def write(self, table, rows, load_id, cluster_by=()):
+            if table == "measurements":
+                plans.append(rows._jdf.queryExecution().executedPlan().toString() + str(cluster_by))
+            return super().write(table, rows, load_id, cluster_by)
+
+    monkeypatch.setattr("aeroload.operators.rows.ROWS_PER_TASK", 1)
+    store = Watched(spark, f"{scratch}/many")
+    for load_id in ("daily", "daily", "next-day"):
+        warehouse.load_table("measurements", staged.where("id IS NOT NULL") if load_id == "next-day" else staged, store, load_id)
+    assert sorted(map(str, store.read("measurements").collect())) == sorted(map(str, expected.collect()))
+    assert plans[0].count("Exchange ") == 1 and "rangepartitioning(date" in plans[0] and plans[0].endswith("()")
+
+
 def test_plans_stay_in_the_jvm_and_batch_windows_are_bucketed(spark):
     wh = warehouse.build_warehouse(golden.raw_tables(spark))
     for df in (reports.location_loads(wh, "2024-09-04"), reports.worst_level_per_location_day(wh),
