@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from aeroload import schemas as S
 from aeroload.functions import parse_date
 from aeroload.operators import pages as P
-from aeroload.operators.rows import distinct_rows
+from aeroload.operators.rows import distinct_rows, spread_by
 from aeroload.plans.loads import SPECS
 from aeroload.plans.warehouse import assemble_measurements, load_table
 from aeroload.session import shared_root
-from aeroload.sources.store import LOAD_COLUMN, WarehouseStore
+from aeroload.sources.store import LOAD_COLUMN, WarehouseStore, by_month
 
 #: The stored table of pages that could not be read.
 QUARANTINE = "quarantined_pages"
@@ -88,18 +88,22 @@ def upsert_revised_readings(pages: DataFrame, store: WarehouseStore, load_id: st
     winners = incoming.where(fits).select("fetched_at", *narrow).groupBy("id").agg(F.max(order).alias("_w")).select(
         "id", *[F.col(f"_w.{c}").alias(c) for c in MEASUREMENT_COLUMNS[1:]]).checkpoint()
 
+    # The parts that are held against the run can be most of the table, so the joins' tasks follow their rows.
     held = store.rows_of_parts("measurements", store.parts_with_ids("measurements", winners))
+    winning = spread_by(winners.select("id"), "id", held.count())
     # Winners that equal the only stored row of their id change nothing.
-    same = held.join(winners.select("id"), "id", "left_semi").groupBy("id").agg(
+    same = held.join(winning, "id", "left_semi").groupBy("id").agg(
         F.count("*").alias("_rows"), *[F.first(c).alias(c) for c in MEASUREMENT_COLUMNS[1:]]).where("_rows = 1")
     changed = winners.exceptAll(same.select(*MEASUREMENT_COLUMNS)).checkpoint()
     touched = store.parts_with_ids("measurements", changed)
     held = store.rows_of_parts("measurements", touched)
-    earliest = held.join(changed.select("id"), "id", "left_semi").groupBy("id").agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
+    count = held.count()
+    changing = spread_by(changed.select("id"), "id", count)
+    earliest = held.join(changing, "id", "left_semi").groupBy("id").agg(F.min(LOAD_COLUMN).alias(LOAD_COLUMN))
     placed = changed.join(earliest, "id", "left").withColumn(LOAD_COLUMN, F.coalesce(LOAD_COLUMN, F.lit(load_id)))
-    untouched = held.join(changed.select("id"), "id", "left_anti")
+    untouched = held.join(changing, "id", "left_anti")
     if not changed.isEmpty():
-        written = store.write("measurements", untouched.unionByName(placed), None, spec.cluster_by)
+        written = store.write("measurements", by_month(untouched.unionByName(placed), count), None)
         store.publish(written, replaced=touched, load_ids=[load_id])
     return store.read("measurements")
 

@@ -11,7 +11,7 @@ from aeroload import schemas as S
 from aeroload.operators import batching
 from aeroload.operators.rows import ROWS_PER_TASK
 from aeroload.plans import daily, incremental, reports, warehouse
-from aeroload.sources.store import WarehouseStore
+from aeroload.sources.store import WarehouseStore, by_month
 from tests import golden
 
 
@@ -191,6 +191,25 @@ def test_plans_stay_in_the_jvm_and_batch_windows_are_bucketed(spark):
     assert sorted(len(r.ids) for r in batching.key_batches(keys, buckets=4).collect()) == [20] * 5
 
 
+def test_tasks_that_merge_a_run_follow_the_number_of_stored_rows(spark, scratch, monkeypatch):
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    rows = spark.range(4000).selectExpr("CAST(id AS long) AS id", "date_add(DATE'2024-01-01', CAST(id % 90 AS int)) AS date",
+                                        "1 AS concentration", "1 AS location_id", "1 AS allergen_id")
+    store.write_load("measurements", by_month(rows.select(*S.MEASUREMENTS.fieldNames()), 4000), "few")
+    monkeypatch.setattr("aeroload.operators.rows.ROWS_PER_TASK", 100)
+    wanted = spark.range(5, 3000, 90).toDF("id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that tasks are not put together
+    try:
+        left = wanted.join(store.find_ids("measurements", wanted).select("id"), "id", "left_anti")
+        assert left.rdd.getNumPartitions() == 40 and left.count() == 0
+        assert by_month(rows, 4000).rdd.getNumPartitions() == 40
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert {part.period for part in store.parts_with_ids("measurements", wanted)} == {"2024-01"}
+    store.write_load("measurements", by_month(store.read("measurements"), 4000), "few")
+    assert rows_of(store.read("measurements")) == rows_of(rows.select(*S.MEASUREMENTS.fieldNames()))
+
+
 def test_rows_that_do_not_fit_are_set_aside(spark, scratch):
     long_name = "Б" * 51
     raw = spark.createDataFrame([(1, "ОК", "20.1", "44.2", None), (2, long_name, "20.1", "44.2", None),
